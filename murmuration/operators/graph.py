@@ -74,21 +74,20 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500,
-             checkpoint_every: int = 10) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500) -> DataFrame:
     """``(node, rank)``: weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
     Power iteration until the L1 change of the rank vector falls below ``tol``.
     The remaining error is at most ``damping/(1-damping)`` times that change,
     so the result is within about ``6 * tol`` (L1) of the unique fixed point.
-    Each iteration's ranks are persisted; every ``checkpoint_every`` iterations
-    they are checkpointed, so recovery after a lost executor replays at most
-    that many iterations.
+    An iteration reads the previous ranks three times (flow, dangling mass and
+    the update itself), so each iteration's ranks are checkpointed: the plan
+    stays one iteration deep, and a lost executor costs one iteration.
     """
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
-    out_w = e.groupBy("u").agg(F.sum("w").alias("W"))
+    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("wt"))
+    out_w = e.groupBy("u").agg(F.sum("wt").alias("out_wt"))
     # normalized transition weights, computed once
-    trans = reliable_checkpoint(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("W")).alias("p")))
+    trans = reliable_checkpoint(e.join(out_w, "u").select("u", "v", (F.col("wt") / F.col("out_wt")).alias("p")))
     nodes = reliable_checkpoint(
         e.select(F.col("u").alias("n")).union(e.select(F.col("v").alias("n"))).distinct()
     )
@@ -102,7 +101,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         )
     )
     base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         dangling = ranks.where(~F.col("has_out")).agg(
             F.lit(0).alias("_k"), F.coalesce(F.sum("r"), F.lit(0.0)).alias("d")
         )
@@ -120,9 +119,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                 (F.lit(base) + damping * (F.coalesce("in_r", F.lit(0.0)) + F.col("d") / n)).alias("r"),
             )
         )
-        new = reliable_checkpoint(new) if i % checkpoint_every == 0 else new.persist()
+        new = reliable_checkpoint(new)
         delta = new.agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0]
-        ranks.unpersist()
         ranks = new.drop("old")
         if delta is None or delta < tol:
             break

@@ -119,19 +119,24 @@ def wide_columns(include_seq: bool = True) -> list[Column]:
     ]
 
 
-def document_columns() -> list[Column]:
-    """A document-store row: ``_id``, ``tweet_handle``, ``retweet`` and the JSON ``doc``.
+def document_json() -> Column:
+    """The record object as JSON with ``_id``, ``tweet_handle`` and ``retweet`` set.
 
-    ``doc`` is the record object with those three members set (``retweet`` as
-    JSON null when the tweet has none), every other member unchanged.
+    ``retweet`` is JSON null when the tweet has none; every other member keeps
+    its value.
     """
+    return J.set_members({
+        "_id": F.col("id"),
+        "tweet_handle": F.col("screen_name"),
+        "retweet": F.col("retweeted"),
+    })
+
+
+def document_columns() -> list[Column]:
+    """A document-store row: ``_id``, ``tweet_handle``, ``retweet`` and the JSON ``doc``."""
     return [
         F.col("id").alias("_id"),
         F.col("screen_name").alias("tweet_handle"),
         F.col("retweeted").alias("retweet"),
-        J.set_members({
-            "_id": F.col("id"),
-            "tweet_handle": F.col("screen_name"),
-            "retweet": F.col("retweeted"),
-        }).alias("doc"),
+        document_json().alias("doc"),
     ]
