@@ -6,9 +6,12 @@ does this.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 import re
 
+import pyarrow.parquet as _pq
+
 MAX_BIGINT = 2**63 - 1
 MAX_EPOCH_MS = 253402300799999
 _DIGITS = re.compile(r"[0-9]+")
@@ -84,9 +87,91 @@ def classify(value):
     return "kept", obj
 
 
-def records(rows):
-    """Distinct-seq records as {seq: (value, arrived_at)} from (seq, value, arrived_at) rows."""
+# ---------------------------------------------------------------- table-level oracles
+
+EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+
+
+def read_rows(root, name, columns=None):
+    return _pq.read_table(f"{root}/{name}.parquet", columns=columns).to_pylist()
+
+
+def epoch_ms(ts):
+    """Epoch milliseconds (truncated) of a timezone-aware datetime."""
+    delta = ts - EPOCH
+    return (delta.days * 86_400_000_000 + delta.seconds * 1_000_000 + delta.microseconds) // 1000
+
+
+def utc_parts(ms):
+    d = EPOCH + _dt.timedelta(milliseconds=ms)
+    return d.year, d.month, d.day, d.hour
+
+
+def utc_day(ms):
+    return (EPOCH + _dt.timedelta(milliseconds=ms)).date()
+
+
+def topic(root):
+    """{seq: row} with one row per distinct seq."""
+    out = {}
+    for r in read_rows(root, "topic_log"):
+        out[r["seq"]] = r
+    return out
+
+
+def parse_topic(root):
+    """Every record: dict with seq, value, arrived_ms, outcome and, when valid, typed fields."""
+    recs = []
+    for seq, r in topic(root).items():
+        outcome, obj = classify(r["value"])
+        rec = {"seq": seq, "value": r["value"], "arrived_ms": epoch_ms(r["arrived_at"]),
+               "outcome": outcome, "obj": obj}
+        if outcome in ("reply", "kept"):
+            user = obj["user"]
+            rt = obj.get("retweeted")
+            rec.update(
+                id=as_id(obj["id"]), timestamp_ms=as_id(obj["timestamp_ms"], MAX_EPOCH_MS),
+                created_at=obj["created_at"], text=obj["text"], screen_name=user["screen_name"],
+                user_id=as_int(user.get("id")), reply=outcome == "reply",
+                retweeted=rt if isinstance(rt, bool) else None,
+                is_retweet=obj.get("retweeted_status") is not None,
+            )
+        recs.append(rec)
+    return recs
+
+
+def latest_by_id(recs, outcomes=("kept",)):
+    out = {}
+    for r in recs:
+        if r["outcome"] in outcomes and (r["id"] not in out or r["seq"] > out[r["id"]]["seq"]):
+            out[r["id"]] = r
+    return out
+
+
+def earliest_by_id(recs, outcomes=("kept",)):
     out = {}
-    for seq, value, arrived in rows:
-        out[seq] = (value, arrived)
+    for r in recs:
+        if r["outcome"] in outcomes and (r["id"] not in out or r["seq"] < out[r["id"]]["seq"]):
+            out[r["id"]] = r
     return out
+
+
+def tags(obj):
+    ents = obj.get("entities")
+    items = ents.get("hashtags") if isinstance(ents, dict) else None
+    if not isinstance(items, list):
+        return []
+    found = {h["text"].lower() for h in items if isinstance(h, dict) and isinstance(h.get("text"), str)}
+    return sorted(found)
+
+
+def mentions(obj):
+    ents = obj.get("entities")
+    items = ents.get("user_mentions") if isinstance(ents, dict) else None
+    if not isinstance(items, list):
+        return set()
+    return {m["id"] for m in items if isinstance(m, dict) and is_int(m.get("id"))}
+
+
+def compact(x):
+    return json.dumps(x, separators=(",", ":"), ensure_ascii=False)
