@@ -37,6 +37,22 @@ def parse_once(df: DataFrame, value: str = "value") -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(wrapped.alias(PARSED)))))
 
 
+def extract_once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Append ``fields`` (expressions over ``_parsed``), each evaluated once per row.
+
+    Like :func:`parse_once`, the expressions sit in a Generate node, so later
+    predicates and CASE branches that read them reuse the values instead of
+    navigating the VARIANT again.
+    """
+    packed = F.struct(*[c.alias(n) for n, c in fields.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
+def raw_text(path: str) -> Column:
+    """The value at ``path`` cast to text (numbers, strings and booleans alike)."""
+    return F.expr(f"try_variant_get({PARSED}, '{_path(path)}', 'string')")
+
+
 def is_single_object(value: str = "value") -> Column:
     """True when ``value`` is exactly one JSON object, white space around it allowed."""
     v = F.col(value)
@@ -97,12 +113,12 @@ def id_member(path: str, max_value: int | None = None) -> Column:
     """A non-negative BIGINT sent either as a JSON integer or as a string of ASCII digits.
 
     NULL when missing, null, negative, fractional, of another type or beyond
-    BIGINT (or beyond ``max_value`` when given).
+    BIGINT (or beyond ``max_value`` when given).  Only those two forms render
+    as digit-only text: floats keep a point or exponent, booleans, objects and
+    arrays never consist of digits.
     """
-    t = type_of(path)
-    text = F.expr(f"try_variant_get({PARSED}, '{_path(path)}', 'string')")
-    numeric_ok = (t == "BIGINT") | t.rlike("^DECIMAL\\([0-9]+,0\\)$") | (t == "STRING")
-    as_long = F.when(numeric_ok & text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    text = raw_text(path)
+    as_long = F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
     if max_value is not None:
         as_long = F.when(as_long <= F.lit(max_value), as_long)
     return as_long

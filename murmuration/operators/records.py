@@ -40,37 +40,69 @@ def _outcome(ok_json: Column, id_: Column, ts: Column, created: Column, text: Co
     )
 
 
+_DIGITS = "^[0-9]+$"
+
+
+def _digits_to_long(text: Column, max_value: int | None = None) -> Column:
+    # a digit-only text comes from a non-negative JSON integer or a string of
+    # ASCII digits; floats ("1.0"), booleans, objects and signs never match
+    value = F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+    return value if max_value is None else F.when(value <= F.lit(max_value), value)
+
+
 def parse_records(topic: DataFrame, value: str = "value") -> DataFrame:
     """Add the outcome and the typed tweet fields to every row of ``topic``.
 
     Adds: ``outcome``, ``id``, ``timestamp_ms``, ``created_at``, ``text``,
     ``screen_name``, ``user_id``, ``reply``, ``retweeted``, ``is_retweet`` and
     keeps the parsed VARIANT (``_parsed``) for further field access.  The parse
-    runs once per row.  Rows repeating a seq stay; callers that count records
-    narrow their columns first and then call :func:`distinct_records`.
+    runs once per row, and so does every field lookup (see
+    :func:`murmuration.functions.json.extract_once`).  Rows repeating a seq
+    stay; callers that count records narrow their columns first and then call
+    :func:`distinct_records`.
     """
     df = J.parse_once(topic, value)
-    ok_json = F.coalesce(J.is_single_object(value), F.lit(False))
-    rt_type = J.type_of("retweeted")
-    retweeted_ok = J.member("retweeted").isNull() | rt_type.isin("BOOLEAN", "VOID")
-    reply = J.present_not_null("in_reply_to_status_id")
+    df = J.extract_once(df, {
+        "_ok": F.coalesce(J.is_single_object(value), F.lit(False)),
+        "_id_txt": J.raw_text("id"),
+        "_ts_txt": J.raw_text("timestamp_ms"),
+        "_created_t": J.type_of("created_at"),
+        "_created": J.raw_text("created_at"),
+        "_text_t": J.type_of("text"),
+        "_text": J.raw_text("text"),
+        "_handle_t": J.type_of("user.screen_name"),
+        "_handle": J.raw_text("user.screen_name"),
+        "_uid_t": J.type_of("user.id"),
+        "_uid": F.expr(f"try_variant_get({J.PARSED}, '$[0].user.id', 'bigint')"),
+        "_rt_t": J.type_of("retweeted"),
+        "_rt": F.expr(f"try_variant_get({J.PARSED}, '$[0].retweeted', 'boolean')"),
+        "_marker_t": J.type_of("in_reply_to_status_id"),
+        "is_retweet": J.present_not_null("retweeted_status"),
+    })
+    def is_string(t: str) -> Column:
+        return F.col(t) == "STRING"
+
     fields = {
-        "id": J.id_member("id"),
-        "timestamp_ms": J.id_member("timestamp_ms", J.MAX_EPOCH_MS),
-        "created_at": J.string_member("created_at"),
-        "text": J.string_member("text"),
-        "screen_name": J.string_member("user.screen_name"),
+        "id": _digits_to_long(F.col("_id_txt")),
+        "timestamp_ms": _digits_to_long(F.col("_ts_txt"), J.MAX_EPOCH_MS),
+        "created_at": F.when(is_string("_created_t"), F.col("_created")),
+        "text": F.when(is_string("_text_t"), F.col("_text")),
+        "screen_name": F.when(is_string("_handle_t"), F.col("_handle")),
     }
-    outcome = _outcome(ok_json, fields["id"], fields["timestamp_ms"], fields["created_at"],
+    retweeted_ok = F.col("_rt_t").isNull() | F.col("_rt_t").isin("BOOLEAN", "VOID")
+    reply = F.col("_marker_t").isNotNull() & (F.col("_marker_t") != "VOID")
+    outcome = _outcome(F.col("_ok"), fields["id"], fields["timestamp_ms"], fields["created_at"],
                        fields["text"], fields["screen_name"], retweeted_ok, reply)
-    return df.select(
-        "*",
+    integer_uid = (F.col("_uid_t") == "BIGINT") | F.col("_uid_t").rlike("^DECIMAL\\([0-9]+,0\\)$")
+    out = df.select(
+        *topic.columns, J.PARSED, "is_retweet",
         outcome.alias("outcome"),
         *[c.alias(n) for n, c in fields.items()],
-        J.integer_member("user.id").alias("user_id"),
-        (outcome == REPLY).alias("reply"),
-        J.boolean_member("retweeted").alias("retweeted"),
-        J.present_not_null("retweeted_status").alias("is_retweet"),
+        F.when(integer_uid, F.col("_uid")).alias("user_id"),
+        F.when(F.col("_rt_t") == "BOOLEAN", F.col("_rt")).alias("retweeted"),
+    )
+    return out.withColumn("reply", F.col("outcome") == REPLY).select(
+        *topic.columns, J.PARSED, "outcome", *fields, "user_id", "reply", "retweeted", "is_retweet"
     )
 
 
@@ -119,17 +151,39 @@ def wide_columns(include_seq: bool = True) -> list[Column]:
     ]
 
 
-def document_json() -> Column:
+_DOC_MEMBERS = ("_id", "tweet_handle", "retweet")
+
+
+def document_json(value: str = "value") -> Column:
     """The record object as JSON with ``_id``, ``tweet_handle`` and ``retweet`` set.
 
     ``retweet`` is JSON null when the tweet has none; every other member keeps
-    its value.
+    its value.  When none of the three names occurs anywhere in the record as
+    a quoted string, no member can carry them, so the members are appended to
+    the record's own text (whose numbers and escapes stay as sent).  Otherwise
+    the object is rebuilt from its parsed form without the old members.
     """
-    return J.set_members({
+    v = F.col(value)
+    clean = None
+    for name in _DOC_MEMBERS:
+        absent = ~v.contains(f'"{name}"')
+        clean = absent if clean is None else clean & absent
+    # JSON white space, spelled as Spark SQL string escapes
+    trimmed = f"trim(TRAILING ' \\t\\n\\r' FROM `{value}`)"
+    appended = F.concat(
+        # the record without its closing brace
+        F.expr(f"substring({trimmed}, 1, length({trimmed}) - 1)"),
+        F.lit(',"_id":'), F.col("id").cast("string"),
+        F.lit(',"tweet_handle":'), F.to_json(F.col("screen_name").cast("variant")),
+        F.lit(',"retweet":'), F.coalesce(F.col("retweeted").cast("string"), F.lit("null")),
+        F.lit("}"),
+    )
+    rebuilt = J.set_members({
         "_id": F.col("id"),
         "tweet_handle": F.col("screen_name"),
         "retweet": F.col("retweeted"),
     })
+    return F.when(clean, appended).otherwise(rebuilt)
 
 
 def document_columns() -> list[Column]:

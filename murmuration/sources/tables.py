@@ -37,9 +37,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A topic folder of a few large single-row-group files would otherwise parse
+    on a few cores.  Scans that already have at least as many partitions as
+    cores, the normal case for large inputs, are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def topic_log(spark: SparkSession, root: str) -> DataFrame:
     """The topic's retained backlog as ``(seq, value, arrived_at)`` rows, copies included."""
-    return read_table(spark, root, "topic_log").select(*TOPIC_COLUMNS)
+    return spread(read_table(spark, root, "topic_log").select(*TOPIC_COLUMNS))
 
 
 def kafka_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:

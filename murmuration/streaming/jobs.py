@@ -98,7 +98,7 @@ def seed_docs(store: InsertOnlyTable, docs: DataFrame) -> None:
 
 def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog, hook: Hook):
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = R.parse_records(batch)
+        parsed = R.parse_records(tables.spread(batch))
         is_kept = F.col("outcome") == R.KEPT
         narrow = parsed.select(
             "outcome",
@@ -208,7 +208,7 @@ def consume_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def _recover_batch(wide: KeyedTable, metrics: BatchLog, lo: int, hi: int):
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = tables.spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             metrics.write(recovery_counts_of(batch, lo, hi), batch_id)
             # the cheap substring test runs before the parse

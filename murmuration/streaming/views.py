@@ -137,7 +137,7 @@ def current_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def _maintain_current(table: KeyedTable):
     def process(batch: DataFrame, batch_id: int) -> None:
-        kept = R.kept(R.parse_records(batch)).select(
+        kept = R.kept(R.parse_records(tables.spread(batch))).select(
             F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).cast("int").alias("bucket"),
             "id", "seq", "timestamp_ms", "user_id", "screen_name", E.hashtags().alias("tags"),
         )
