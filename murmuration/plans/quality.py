@@ -19,6 +19,14 @@ from murmuration.sources import tables
 
 NOTICE_KINDS = ["delete", "limit", "info", "scrub_geo"]
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+EXACT_DUPLICATE_RECORDS_SQL = """
+SELECT min(seq) AS first_seq, count(*) AS copies
+FROM (SELECT DISTINCT seq, value FROM topic_log WHERE value IS NOT NULL)
+GROUP BY value
+HAVING count(*) >= 2
+"""
+
 
 def _digest(col: str):
     return F.sha2(F.col(col), 256)

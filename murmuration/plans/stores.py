@@ -17,6 +17,31 @@ from murmuration.sources import tables
 MALFORMED = "malformed"
 NO_TIMESTAMP = "no_timestamp"
 
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# store reports that plain SQL states exactly.
+WIDE_PARTITION_SIZES_SQL = """
+SELECT year, month, date, count(*) AS rows, count(DISTINCT id) AS ids
+FROM wide_tweets
+GROUP BY year, month, date
+"""
+
+STORE_RECONCILIATION_SQL = """
+WITH w AS (SELECT id, count(*) AS wide_rows FROM wide_tweets GROUP BY id),
+d AS (
+  SELECT _id AS id,
+         CASE WHEN json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc, '$.text') = 'VARCHAR'
+              THEN json_extract_string(doc, '$.text') END AS dtext
+  FROM tweet_docs
+),
+ids AS (SELECT id FROM w UNION SELECT id FROM d)
+SELECT ids.id,
+       coalesce(w.wide_rows, 0) AS wide_rows,
+       d.id IS NOT NULL AS in_docs,
+       CASE WHEN w.id IS NOT NULL AND d.id IS NOT NULL AND d.dtext IS NOT NULL
+            THEN EXISTS (SELECT 1 FROM wide_tweets x WHERE x.id = ids.id AND x.text = d.dtext) END AS text_equal
+FROM ids LEFT JOIN w ON w.id = ids.id LEFT JOIN d ON d.id = ids.id
+"""
+
 
 def _parse_raw(wide: DataFrame) -> DataFrame:
     df = J.parse_once(wide, "raw_tweet")

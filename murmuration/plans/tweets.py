@@ -19,6 +19,9 @@ from murmuration.sources import tables
 
 BATCH_MS = 10_000
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+TOPIC_REWIND_SQL = "SELECT DISTINCT seq, value, arrived_at FROM topic_log"
+
 
 def parsed_topic(spark: SparkSession, root: str) -> DataFrame:
     """Every topic row with its outcome and typed fields (copies of a seq included)."""
