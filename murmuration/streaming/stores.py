@@ -64,6 +64,25 @@ class KeyedTable:
         seeded = rows.withColumn(self.order, F.lit(None).cast("bigint")).select(*cols)
         seeded.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path)
 
+    def touched(self, incoming: DataFrame) -> list:
+        """The partition values of ``incoming``: one small row per partition it writes.
+
+        Their number is bounded by the table's partitions (days), not by the
+        number of rows, so they are brought to the driver and turned into a
+        literal partition filter, which Spark applies to the directory listing.
+        """
+        return incoming.select(*self.partition_by).distinct().collect()
+
+    def _stored_in(self, touched: list) -> DataFrame:
+        stored = self.read()
+        types = {f.name: f.dataType for f in stored.schema.fields}
+        key = F.struct(*[F.col(c) for c in self.partition_by])
+        values = [
+            F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(self.partition_by, row)])
+            for row in touched
+        ]
+        return stored.where(key.isin(*values))
+
     def upsert(self, incoming: DataFrame) -> None:
         """Merge ``incoming`` (any number of rows per key) into the table."""
         cols = [c.split()[0] for c in self.schema.split(", ")]
@@ -71,9 +90,10 @@ class KeyedTable:
         if not self.exists():
             merged = dedupe.latest_per_key(incoming, self.key, self.order)
         else:
-            touched = incoming.select(*self.partition_by).distinct()
-            # the join on partition columns lets Spark prune stored partitions at run time
-            stored = self.read().join(touched, self.partition_by, "left_semi")
+            touched = self.touched(incoming)
+            if not touched:
+                return
+            stored = self._stored_in(touched)
             ranked = stored.unionByName(incoming).withColumn(
                 "_rank", F.coalesce(F.col(self.order), F.lit(-(2**63)))
             )
