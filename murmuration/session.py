@@ -13,8 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings the jobs are designed for; apply them when building the session.
+# RocksDB keeps the unbounded state of the event-time views off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -110,30 +110,75 @@ class KeyedTable:
 
 
 class InsertOnlyTable:
-    """A Parquet table where the first stored row of a key is never replaced."""
+    """A Parquet table where the first stored row of a key is never replaced.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+    Rows are partitioned by a range of the key (``key >> range_bits``).  Tweet
+    ids grow with time, so a micro-batch's ids fall in a few ranges and the
+    insert reads only the stored keys of those ranges, not the whole store.
+    Any other key still maps to a fixed range, so the result stays exact.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, range_bits: int = 48):
         self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self.range_bits = range_bits
+        self.columns = [c.split()[0] for c in schema.split(", ")]
 
     def exists(self) -> bool:
         return _exists(self.spark, self.path)
 
+    def _with_range(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("key_range", F.shiftright(F.col(self.key), self.range_bits))
+
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema + ", key_range BIGINT").parquet(self.path).select(*self.columns)
 
     def seed(self, rows: DataFrame) -> None:
-        cols = [c.split()[0] for c in self.schema.split(", ")]
-        rows.select(*cols).write.mode("overwrite").parquet(self.path)
+        (
+            self._with_range(rows.select(*self.columns))
+            .write.mode("overwrite").partitionBy("key_range").parquet(self.path)
+        )
 
     def insert_new(self, incoming: DataFrame) -> None:
         """Append rows whose key is not stored yet (``incoming`` must hold one row per key)."""
-        cols = [c.split()[0] for c in self.schema.split(", ")]
-        new = incoming.select(*cols)
+        new = self._with_range(incoming.select(*self.columns))
         if self.exists():
-            new = dedupe.absent_keys(new, self.read(), self.key)
-        new.write.mode("append").parquet(self.path)
+            # key ranges of the batch: few rows, bounded by the key space, not the data
+            ranges = [r[0] for r in new.select("key_range").distinct().collect()]
+            if not ranges:
+                return
+            stored = (
+                self.spark.read.schema(self.schema + ", key_range BIGINT").parquet(self.path)
+                .where(F.col("key_range").isin(ranges))
+                .select(self.key)
+            )
+            new = dedupe.absent_keys(new, stored, self.key)
+        new.write.mode("append").partitionBy("key_range").parquet(self.path)
+
+
+class ConnectorTable:
+    """A store reached through a Spark connector whose writes upsert by primary key.
+
+    Wide-column stores overwrite a row on a primary-key write, so an upsert is a
+    plain append of the batch's latest row per key.  Needs the connector on the
+    classpath (for example ``org.apache.spark.sql.cassandra`` with ``keyspace``
+    and ``table`` options); not exercised by the tests.
+    """
+
+    def __init__(self, spark: SparkSession, fmt: str, options: dict[str, str], key: Sequence[str],
+                 order: str = "seq", columns: Sequence[str] | None = None):
+        self.spark, self.fmt, self.options = spark, fmt, dict(options)
+        self.key, self.order, self.columns = list(key), order, list(columns) if columns else None
+
+    def read(self) -> DataFrame:
+        return self.spark.read.format(self.fmt).options(**self.options).load()
+
+    def upsert(self, incoming: DataFrame) -> None:
+        latest = dedupe.latest_per_key(incoming, self.key, self.order)
+        if self.columns:
+            latest = latest.select(*self.columns)
+        latest.write.format(self.fmt).options(**self.options).mode("append").save()
 
 
 class BatchLog:
