@@ -144,13 +144,20 @@ class InsertOnlyTable:
         """Append rows whose key is not stored yet (``incoming`` must hold one row per key)."""
         new = self._with_range(incoming.select(*self.columns))
         if self.exists():
-            # key ranges of the batch: few rows, bounded by the key space, not the data
-            ranges = [r[0] for r in new.select("key_range").distinct().collect()]
-            if not ranges:
+            # per key range of the batch, its smallest and largest key: few rows,
+            # bounded by the key space, not by the data
+            bounds = new.groupBy("key_range").agg(F.min(self.key).alias("lo"), F.max(self.key).alias("hi")).collect()
+            if not bounds:
                 return
+            # the range column prunes partitions; the key bounds let Parquet
+            # statistics skip files and row groups inside them
+            wanted = None
+            for b in bounds:
+                term = (F.col("key_range") == b["key_range"]) & F.col(self.key).between(b["lo"], b["hi"])
+                wanted = term if wanted is None else wanted | term
             stored = (
                 self.spark.read.schema(self.schema + ", key_range BIGINT").parquet(self.path)
-                .where(F.col("key_range").isin(ranges))
+                .where(wanted)
                 .select(self.key)
             )
             new = dedupe.absent_keys(new, stored, self.key)
