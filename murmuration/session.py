@@ -2,8 +2,9 @@
 
 Jobs that keep state on disk (stream checkpoints, store folders of a run,
 checkpointed intermediate results) live under the cluster's shared checkpoint
-folder, read from ``spark.checkpoint.dir``.  A folder is created only when the
-session names none, which is the case in local tests.
+folder, read from ``spark.checkpoint.dir``.  A local folder is created only
+when a local-mode session names none, as in tests; a cluster session without
+the setting is refused.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        # a machine-local folder would not survive the loss of this host
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="murmuration-")
     sc.setCheckpointDir(local)
     return local
