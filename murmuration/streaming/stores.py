@@ -62,7 +62,10 @@ class KeyedTable:
         """Initialize the table from existing rows (one per key), with a NULL order."""
         cols = [c.split()[0] for c in self.schema.split(", ")]
         seeded = rows.withColumn(self.order, F.lit(None).cast("bigint")).select(*cols)
-        seeded.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path)
+        (
+            seeded.hint("rebalance", *self.partition_by)
+            .write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path)
+        )
 
     def touched(self, incoming: DataFrame) -> list:
         """The partition values of ``incoming``: one small row per partition it writes.
@@ -102,6 +105,9 @@ class KeyedTable:
             ).drop("_rank")
         (
             merged.select(*cols)
+            # adaptive execution sizes the write tasks per partition value: a
+            # day's rows are grouped into few files, a skewed day is split
+            .hint("rebalance", *self.partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by)
@@ -136,7 +142,7 @@ class InsertOnlyTable:
 
     def seed(self, rows: DataFrame) -> None:
         (
-            self._with_range(rows.select(*self.columns))
+            self._with_range(rows.select(*self.columns)).hint("rebalance", "key_range")
             .write.mode("overwrite").partitionBy("key_range").parquet(self.path)
         )
 
@@ -161,7 +167,7 @@ class InsertOnlyTable:
                 .select(self.key)
             )
             new = dedupe.absent_keys(new, stored, self.key)
-        new.write.mode("append").partitionBy("key_range").parquet(self.path)
+        new.hint("rebalance", "key_range").write.mode("append").partitionBy("key_range").parquet(self.path)
 
 
 class ConnectorTable:
