@@ -9,9 +9,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ from murmuration.operators import records as R
 from murmuration.plans.engagement import tweet_tags
 from murmuration.plans.tweets import current_tweets_with, parsed_topic
 
+# The summary function runs in Python workers; shipping this module with the
+# job lets it run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # relative standard deviation asked of HyperLogLog++: 0.5% keeps a 2% bound at
 # about four standard deviations
 DISTINCT_RSD = 0.005

@@ -10,13 +10,19 @@ response yields no lines at all rather than a silently shortened slice.
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The decoding functions run in Python workers; shipping this module with the
+# job lets them run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # a line ends at LF, CRLF or a lone CR
 _LINE_END = re.compile(r"\r\n|\r|\n")
 
