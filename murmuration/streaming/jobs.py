@@ -96,7 +96,11 @@ def seed_docs(store: InsertOnlyTable, docs: DataFrame) -> None:
 # ---------------------------------------------------------------- consume
 
 
-def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog, hook: Hook):
+BATCH_COUNTS_SCHEMA = "records BIGINT, quarantined BIGINT, replies BIGINT, kept BIGINT"
+
+
+def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog, hook: Hook,
+                   counts: BatchLog | None = None):
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = R.parse_records(tables.spread(batch))
         is_kept = F.col("outcome") == R.KEPT
@@ -113,6 +117,14 @@ def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog
                 "seq", F.col("raw_tweet").alias("value"), F.col("outcome").alias("reason")
             )
             quarantine.write(R.distinct_records(bad), batch_id)
+            if counts is not None:
+                o = F.col("outcome")
+                counts.write(narrow.select("seq", "outcome").distinct().agg(
+                    F.count("*").alias("records"),
+                    F.count_if(o.isin(R.MALFORMED, R.INVALID)).alias("quarantined"),
+                    F.count_if(o == R.REPLY).alias("replies"),
+                    F.count_if(o == R.KEPT).alias("kept"),
+                ), batch_id)
             kept = narrow.where(F.col("outcome") == R.KEPT)
             if kept.isEmpty():
                 hook(batch_id, "empty")
@@ -143,18 +155,20 @@ def _saved_start_seq(spark: SparkSession, topic: DataFrame, checkpoint: str) ->
 def start_consume(spark: SparkSession, topic_path: str, wide: KeyedTable, docs: InsertOnlyTable,
                   quarantine: BatchLog, checkpoint: str, *, from_latest: bool = False,
                   available_now: bool = False, max_files_per_trigger: int | None = None,
-                  hook: Hook = _no_hook) -> StreamingQuery:
+                  hook: Hook = _no_hook, counts: BatchLog | None = None) -> StreamingQuery:
     """Start the consume job on a topic folder.
 
     With ``from_latest``, records present at the first start are skipped; the
-    bound is saved beside the checkpoint so a restart keeps it.
+    bound is saved beside the checkpoint so a restart keeps it.  With
+    ``counts``, every micro-batch reports its records, quarantined records,
+    replies and kept tweets (repeated deliveries counted each time).
     """
     opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
     stream = stream_source(spark, topic_path, TOPIC_SCHEMA, **opts)
     if from_latest:
         start_seq = _saved_start_seq(spark, spark.read.schema(TOPIC_SCHEMA).parquet(topic_path), checkpoint)
         stream = stream.where(F.col("seq") > F.lit(start_seq))
-    return _start(stream, _consume_batch(wide, docs, quarantine, hook), checkpoint, available_now)
+    return _start(stream, _consume_batch(wide, docs, quarantine, hook, counts), checkpoint, available_now)
 
 
 class ConsumeRun:
@@ -166,11 +180,15 @@ class ConsumeRun:
         self.wide = wide_store(spark, f"{folder}/wide")
         self.docs = doc_store(spark, f"{folder}/docs")
         self.quarantine = BatchLog(spark, f"{folder}/quarantine")
+        self.counts = BatchLog(spark, f"{folder}/batch_counts")
         self.checkpoint = f"{folder}/checkpoint"
 
     def start(self, topic_path: str, **kwargs) -> StreamingQuery:
         return start_consume(self.spark, topic_path, self.wide, self.docs, self.quarantine,
-                             self.checkpoint, **kwargs)
+                             self.checkpoint, counts=self.counts, **kwargs)
+
+    def batch_counts(self) -> DataFrame:
+        return self.counts.read(BATCH_COUNTS_SCHEMA)
 
     def wide_rows(self) -> DataFrame:
         return self.wide.read().select(*tables.WIDE_COLUMNS)

@@ -111,3 +111,15 @@ def test_upsert_rejects_key_without_partition(spark):
     except ValueError:
         return
     raise AssertionError("a partition column outside the key must be refused")
+
+
+def test_consume_reports_batch_counts(spark, root):
+    run = jobs.consume_topic(spark, root)
+    recs = brute.parse_topic(root)
+    row = run.batch_counts().groupBy().sum("records", "quarantined", "replies", "kept").first()
+    assert tuple(row) == (
+        len(recs),
+        sum(r["outcome"] in ("malformed", "invalid") for r in recs),
+        sum(r["outcome"] == "reply" for r in recs),
+        sum(r["outcome"] == "kept" for r in recs),
+    )
