@@ -214,3 +214,24 @@ class BatchLog:
         if schema:
             reader = reader.schema(schema + ", batch_id BIGINT")
         return reader.parquet(self.path)
+
+
+class KafkaTopicSink:
+    """Publishes each batch's ``value`` column, unkeyed, to a Kafka topic.
+
+    Delivery is at least once: a replayed batch is published again, and the
+    consumer's keyed stores absorb the repeats.  Needs the Kafka connector on
+    the classpath; not exercised by the tests.
+    """
+
+    def __init__(self, servers: str, topic: str):
+        self.servers, self.topic = servers, topic
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        (
+            rows.select(F.col("value").cast("string").alias("value"))
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", self.servers)
+            .option("topic", self.topic)
+            .save()
+        )
