@@ -1,12 +1,13 @@
 """Command-line entry: run one of the pipeline's jobs on a Spark cluster.
 
-    spark-submit -m murmuration ingest  --feed DIR --out DIR [--once]
-    spark-submit -m murmuration replay  --url TEMPLATE --from YYYYmmddHHMM --to YYYYmmddHHMM --out DIR
-    spark-submit -m murmuration consume --topic DIR --out DIR [--from-latest] [--once]
-    spark-submit -m murmuration recover --topic DIR --wide DIR --checkpoint DIR --lo MS --hi MS
-    spark-submit -m murmuration migrate --wide DIR --out DIR --rejects DIR
+    python -m murmuration ingest  --feed DIR --out DIR [--once]
+    python -m murmuration replay  --url TEMPLATE --from YYYYmmddHHMM --to YYYYmmddHHMM --out DIR
+    python -m murmuration consume --topic DIR --out DIR [--from-latest] [--once]
+    python -m murmuration recover --topic DIR --wide DIR --checkpoint DIR --lo MS --hi MS
+    python -m murmuration migrate --wide DIR --out DIR --rejects DIR
 
-(or ``python -m murmuration ...`` with PySpark installed).  Streaming jobs run
+On a cluster, submit ``murmuration/__main__.py`` with ``spark-submit`` and the
+package on ``--py-files``, followed by the same arguments.  Streaming jobs run
 in 10-second micro-batches until stopped, or drain what is there and stop
 with ``--once``.
 """
