@@ -36,9 +36,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     for _ in range(max_rounds):
         large = _large_star(e)
         small = reliable_checkpoint(_small_star(large))
+        # any edge in one round's set but not the other's means not converged
+        before = e.select("u", "v", F.lit(True).alias("_old"))
+        after = small.select("u", "v", F.lit(True).alias("_new"))
         changed = (
-            small.join(e, ["u", "v"], "left_anti").limit(1).count()
-            + e.join(small, ["u", "v"], "left_anti").limit(1).count()
+            before.join(after, ["u", "v"], "full_outer")
+            .where(F.col("_old").isNull() | F.col("_new").isNull())
+            .limit(1).count()
         )
         e = small
         if changed == 0:
