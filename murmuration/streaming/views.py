@@ -8,7 +8,7 @@ Two shapes:
   Event-time counts use no watermark, so late records of any age still count;
   arrival-time buckets use a watermark on ``arrived_at``, which only grows.
 * **Views of the current-tweets table**: a stream keeps one row per tweet id
-  (the latest kept delivery) in a keyed table bucketed by id; sliding hashtag
+  (the latest kept delivery) in a keyed table partitioned by id range; sliding hashtag
   windows, handle sessions and first-seen accounts are computed from that
   table's final state.
 """
@@ -28,7 +28,6 @@ from murmuration.sources import tables
 from murmuration.streaming.jobs import TOPIC_SCHEMA, stream_source
 from murmuration.streaming.stores import KeyedTable
 
-ID_BUCKETS = 16
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
@@ -59,9 +58,12 @@ def _run_update_stream(stream: DataFrame, table: KeyedTable, checkpoint: str) ->
 
 def hourly_counts_stream(topic_stream: DataFrame) -> DataFrame:
     """Per (one-hour event-time window, tweet id): kept records, as a streaming aggregation."""
-    kept = R.kept(R.parse_records(topic_stream)).select("seq", "id", "timestamp_ms")
+    kept = R.kept(R.parse_records(topic_stream)).select("seq", "arrived_at", "id", "timestamp_ms")
     return (
-        kept.dropDuplicates(["seq"])
+        # copies of a record share seq and arrival time; the arrival watermark
+        # only lets Spark forget seqs it has seen, no event is ever late for it
+        kept.withWatermark("arrived_at", "1 hour")
+        .dropDuplicates(["seq", "arrived_at"])
         .groupBy(F.window(_event_time(), "1 hour").alias("w"), "id")
         .agg(F.count("*").alias("records"))
         .select(
@@ -125,20 +127,23 @@ def stream_batch_outcomes(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ current-tweets table
 
 CURRENT_SCHEMA = (
-    "bucket INT, id BIGINT, seq BIGINT, timestamp_ms BIGINT, user_id BIGINT, "
+    "id_range BIGINT, id BIGINT, seq BIGINT, timestamp_ms BIGINT, user_id BIGINT, "
     "screen_name STRING, tags ARRAY<STRING>"
 )
+# tweet ids grow with time; 2^48 of them span a few days, so a micro-batch of
+# new tweets touches one or two ranges and only those are rewritten
+ID_RANGE_BITS = 48
 
 
 def current_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per tweet id, the latest kept delivery; partitioned by a hash bucket of the id."""
-    return KeyedTable(spark, path, CURRENT_SCHEMA, key=["bucket", "id"], partition_by=["bucket"])
+    """One row per tweet id, the latest kept delivery; partitioned by id range."""
+    return KeyedTable(spark, path, CURRENT_SCHEMA, key=["id_range", "id"], partition_by=["id_range"])
 
 
 def _maintain_current(table: KeyedTable):
     def process(batch: DataFrame, batch_id: int) -> None:
         kept = R.kept(R.parse_records(tables.spread(batch))).select(
-            F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).cast("int").alias("bucket"),
+            F.shiftright(F.col("id"), ID_RANGE_BITS).alias("id_range"),
             "id", "seq", "timestamp_ms", "user_id", "screen_name", E.hashtags().alias("tags"),
         )
         if not kept.isEmpty():
