@@ -35,6 +35,7 @@ HEAVY_COUNTERS = 2_000
 
 
 def approx_distinct_users_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct posting accounts per UTC day of current tweets (HyperLogLog++)."""
     cur = current_tweets_with(spark, root, fields=["id", "seq", "timestamp_ms", "user_id"])
     return (
         cur.where(F.col("user_id").isNotNull())
@@ -44,11 +45,13 @@ def approx_distinct_users_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct tweet ids among valid records, to size deduplication (HyperLogLog++)."""
     v = R.valid(parsed_topic(spark, root)).select("id")
     return v.agg(F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("ids"))
 
 
 def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: kept deliveries and the estimated median, 90th and 99th percentile of arrival lag."""
     k = R.distinct_records(
         R.kept(parsed_topic(spark, root)).select(
             "seq", "timestamp_ms", (epoch_ms(F.col("arrived_at")) - F.col("timestamp_ms")).alias("lag_ms")

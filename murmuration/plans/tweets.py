@@ -152,6 +152,7 @@ RECOVERY_HI = 1479282255000
 
 
 def recovery_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The whole backlog's record count and how many records the recovery range selects."""
     return recovery_counts_of(tables.topic_log(spark, root), RECOVERY_LO, RECOVERY_HI)
 
 
