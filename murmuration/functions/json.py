@@ -101,10 +101,14 @@ def boolean_member(path: str) -> Column:
 
 
 def integer_member(path: str) -> Column:
-    """A JSON integer at ``path`` as BIGINT; NULL when missing, not an integer or out of range."""
-    t = type_of(path)
+    """A JSON integer at ``path`` as BIGINT; NULL when missing, not an integer or out of range.
+
+    Spark's VARIANT parser types every integer literal within BIGINT as BIGINT;
+    DECIMAL(p,0) only comes from larger integers or from floats with a zero
+    fraction (``5.0``), neither of which is a BIGINT integer.
+    """
     return F.when(
-        (t == "BIGINT") | t.rlike("^DECIMAL\\([0-9]+,0\\)$"),
+        type_of(path) == "BIGINT",
         F.expr(f"try_variant_get({PARSED}, '{_path(path)}', 'bigint')"),
     )
 
@@ -113,12 +117,11 @@ def id_member(path: str, max_value: int | None = None) -> Column:
     """A non-negative BIGINT sent either as a JSON integer or as a string of ASCII digits.
 
     NULL when missing, null, negative, fractional, of another type or beyond
-    BIGINT (or beyond ``max_value`` when given).  Only those two forms render
-    as digit-only text: floats keep a point or exponent, booleans, objects and
-    arrays never consist of digits.
+    BIGINT (or beyond ``max_value`` when given).
     """
     text = raw_text(path)
-    as_long = F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    usable = type_of(path).isin("BIGINT", "STRING") & text.rlike("^[0-9]+$")
+    as_long = F.when(usable, text.try_cast("bigint"))
     if max_value is not None:
         as_long = F.when(as_long <= F.lit(max_value), as_long)
     return as_long

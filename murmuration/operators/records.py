@@ -43,10 +43,12 @@ def _outcome(ok_json: Column, id_: Column, ts: Column, created: Column, text: Co
 _DIGITS = "^[0-9]+$"
 
 
-def _digits_to_long(text: Column, max_value: int | None = None) -> Column:
-    # a digit-only text comes from a non-negative JSON integer or a string of
-    # ASCII digits; floats ("1.0"), booleans, objects and signs never match
-    value = F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+def _digits_to_long(kind: Column, text: Column, max_value: int | None = None) -> Column:
+    # a JSON integer within BIGINT parses as BIGINT; a float with a zero
+    # fraction (5.0, -0.0) parses as DECIMAL(p,0), like integers beyond BIGINT,
+    # and is no integer literal; strings must be ASCII digits
+    usable = kind.isin("BIGINT", "STRING") & text.rlike(_DIGITS)
+    value = F.when(usable, text.try_cast("bigint"))
     return value if max_value is None else F.when(value <= F.lit(max_value), value)
 
 
@@ -64,7 +66,9 @@ def parse_records(topic: DataFrame, value: str = "value") -> DataFrame:
     df = J.parse_once(topic, value)
     df = J.extract_once(df, {
         "_ok": F.coalesce(J.is_single_object(value), F.lit(False)),
+        "_id_t": J.type_of("id"),
         "_id_txt": J.raw_text("id"),
+        "_ts_t": J.type_of("timestamp_ms"),
         "_ts_txt": J.raw_text("timestamp_ms"),
         "_created_t": J.type_of("created_at"),
         "_created": J.raw_text("created_at"),
@@ -83,8 +87,8 @@ def parse_records(topic: DataFrame, value: str = "value") -> DataFrame:
         return F.col(t) == "STRING"
 
     fields = {
-        "id": _digits_to_long(F.col("_id_txt")),
-        "timestamp_ms": _digits_to_long(F.col("_ts_txt"), J.MAX_EPOCH_MS),
+        "id": _digits_to_long(F.col("_id_t"), F.col("_id_txt")),
+        "timestamp_ms": _digits_to_long(F.col("_ts_t"), F.col("_ts_txt"), J.MAX_EPOCH_MS),
         "created_at": F.when(is_string("_created_t"), F.col("_created")),
         "text": F.when(is_string("_text_t"), F.col("_text")),
         "screen_name": F.when(is_string("_handle_t"), F.col("_handle")),
@@ -93,7 +97,7 @@ def parse_records(topic: DataFrame, value: str = "value") -> DataFrame:
     reply = F.col("_marker_t").isNotNull() & (F.col("_marker_t") != "VOID")
     outcome = _outcome(F.col("_ok"), fields["id"], fields["timestamp_ms"], fields["created_at"],
                        fields["text"], fields["screen_name"], retweeted_ok, reply)
-    integer_uid = (F.col("_uid_t") == "BIGINT") | F.col("_uid_t").rlike("^DECIMAL\\([0-9]+,0\\)$")
+    integer_uid = F.col("_uid_t") == "BIGINT"
     out = df.select(
         *topic.columns, J.PARSED, "is_retweet",
         outcome.alias("outcome"),
