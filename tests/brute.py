@@ -170,7 +170,7 @@ def mentions(obj):
     items = ents.get("user_mentions") if isinstance(ents, dict) else None
     if not isinstance(items, list):
         return set()
-    return {m["id"] for m in items if isinstance(m, dict) and is_int(m.get("id"))}
+    return {m["id"] for m in items if isinstance(m, dict) and as_int(m.get("id")) is not None}
 
 
 def compact(x):
