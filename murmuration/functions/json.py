@@ -80,6 +80,7 @@ def type_of(path: str) -> Column:
 
 
 def present_not_null(path: str) -> Column:
+    """True when ``path`` exists and holds something other than JSON null."""
     m = member(path)
     return m.isNotNull() & ~F.expr(f"is_variant_null(variant_get({PARSED}, '{_path(path)}'))")
 
@@ -133,6 +134,7 @@ def compact_member(path: str) -> Column:
 
 
 def has_top_level_member(name: str) -> Column:
+    """True when the record object has a member ``name`` (any value, null included)."""
     return member(name).isNotNull()
 
 

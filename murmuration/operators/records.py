@@ -121,10 +121,12 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 
 def valid(df: DataFrame) -> DataFrame:
+    """Records that are tweets: replies and kept ones."""
     return df.where(F.col("outcome").isin(*VALID_OUTCOMES))
 
 
 def kept(df: DataFrame) -> DataFrame:
+    """Records the stores take: valid tweets that are not replies."""
     return df.where(F.col("outcome") == KEPT)
 
 

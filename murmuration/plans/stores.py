@@ -104,6 +104,7 @@ def migrated_rows(outcomes: DataFrame) -> DataFrame:
 
 
 def rejected_rows(outcomes: DataFrame) -> DataFrame:
+    """Stored key and reason of every row the migration cannot convert (replies excluded)."""
     return outcomes.where(F.col("_status").isin(MALFORMED, NO_TIMESTAMP)).select(
         *tables.WIDE_KEY, F.col("_status").alias("reason")
     )

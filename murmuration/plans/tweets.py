@@ -115,6 +115,7 @@ def stream_batch_outcomes_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outcome_counts(recs: DataFrame) -> DataFrame:
+    """Records per 10-second arrival bucket, split by outcome (``recs`` one row per seq)."""
     o = F.col("outcome")
     return (
         recs.groupBy(bucket_start(epoch_ms(F.col("arrived_at")), BATCH_MS).alias("batch_start"))
@@ -156,10 +157,6 @@ def recovery_counts(spark: SparkSession, root: str) -> DataFrame:
     return recovery_counts_of(tables.topic_log(spark, root), RECOVERY_LO, RECOVERY_HI)
 
 
-def late_lag(df: DataFrame) -> Column:
-    return epoch_ms(F.col("arrived_at")) - F.col("timestamp_ms")
-
-
 def watermark_late_records(spark: SparkSession, root: str) -> DataFrame:
     """Kept records a one-hour event-time watermark would have dropped.
 

@@ -150,4 +150,5 @@ class FeedReplaySource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Make ``spark.read.format("feed_replay")`` available in this session."""
     spark.dataSource.register(FeedReplaySource)

@@ -81,6 +81,7 @@ def wide_store(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def doc_store(spark: SparkSession, path: str) -> InsertOnlyTable:
+    """The document store keyed by ``_id``: a stored document is never replaced."""
     return InsertOnlyTable(spark, path, DOC_STORE_SCHEMA, "_id")
 
 
@@ -90,6 +91,7 @@ def seed_wide(store: KeyedTable, wide: DataFrame) -> None:
 
 
 def seed_docs(store: InsertOnlyTable, docs: DataFrame) -> None:
+    """Start the document store from stored documents."""
     store.seed(docs.withColumn("seq", F.lit(None).cast("bigint")))
 
 
@@ -198,6 +200,7 @@ class ConsumeRun:
 
 
 def seeded_consume_run(spark: SparkSession, root: str) -> ConsumeRun:
+    """A consume run in a fresh folder whose stores start from the stored tables under ``root``."""
     run = ConsumeRun(spark, run_folder(spark, "consume"))
     seed_wide(run.wide, tables.wide_tweets(spark, root))
     seed_docs(run.docs, tables.tweet_docs(spark, root))
