@@ -14,7 +14,7 @@ from murmuration.functions import json as J
 from murmuration.functions.calendar import MS_PER_HOUR, epoch_ms, utc_day
 from murmuration.operators import dedupe
 from murmuration.operators import records as R
-from murmuration.plans.tweets import parsed_topic
+from murmuration.plans.tweets import current_tweets_with, parsed_topic
 from murmuration.sources import tables
 
 NOTICE_KINDS = ["delete", "limit", "info", "scrub_geo"]
@@ -179,3 +179,36 @@ def handle_history(spark: SparkSession, root: str) -> DataFrame:
         F.min("timestamp_ms").alias("first_ms"),
         F.max("timestamp_ms").alias("last_ms"),
     )
+
+
+def redelivery_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC arrival day: valid records, how many repeat an id delivered before, and their share.
+
+    A record is a redelivery when a valid record of the same id has a smaller
+    seq.  The first seq per id is a grouped ``min`` (combined map-side); the
+    join back is on the id, one narrow row per record.
+    """
+    v = R.distinct_records(R.valid(parsed_topic(spark, root)).select("seq", "id", "arrived_at"))
+    first = v.groupBy("id").agg(F.min("seq").alias("first_seq"))
+    flagged = v.join(first, "id").select(
+        utc_day(epoch_ms(F.col("arrived_at"))).alias("day"), (F.col("seq") > F.col("first_seq")).alias("again")
+    )
+    return flagged.groupBy("day").agg(
+        F.count("*").alias("records"), F.count_if("again").alias("redeliveries")
+    ).withColumn("share", (F.col("redeliveries") / F.col("records")).cast("double"))
+
+
+def doc_text_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored documents whose text differs from the current tweet of the same id.
+
+    First write wins in the document store, so a later edit of a tweet never
+    reaches it; this lists those ids with both texts.  Documents without a
+    string text compare as NULL and are listed when the current text exists.
+    """
+    cur = current_tweets_with(spark, root, fields=["id", "seq", "text"]).select(
+        "id", F.col("text").alias("current_text"))
+    docs = J.parse_once(tables.tweet_docs(spark, root), "doc")
+    stored_text = F.when(F.coalesce(J.is_single_object("doc"), F.lit(False)), J.string_member("text"))
+    docs = docs.select(F.col("_id").alias("id"), stored_text.alias("stored_text"))
+    return docs.join(cur, "id").where(~F.col("stored_text").eqNullSafe(F.col("current_text"))).select(
+        "id", "stored_text", "current_text")

@@ -228,3 +228,29 @@ def test_lag_quantiles_rank_bound(spark, root):
             lo = sum(x < v for x in lags) / len(lags)
             hi = sum(x <= v for x in lags) / len(lags)
             assert lo - 0.01 <= q <= hi + 0.01 or abs(hi - q) <= 0.01
+
+
+def test_redelivery_rate_daily(spark, root):
+    valid = [r for r in brute.parse_topic(root) if r["outcome"] in ("reply", "kept")]
+    first = {}
+    for r in valid:
+        first[r["id"]] = min(first.get(r["id"], r["seq"]), r["seq"])
+    days = defaultdict(lambda: [0, 0])
+    for r in valid:
+        d = days[brute.utc_day(r["arrived_ms"])]
+        d[0] += 1
+        d[1] += r["seq"] > first[r["id"]]
+    expected = {(d, n, k, k / n) for d, (n, k) in days.items()}
+    assert _rows(quality.redelivery_rate_daily(spark, root)) == expected
+
+
+def test_doc_text_drift(spark, root):
+    cur = brute.latest_by_id(brute.parse_topic(root))
+    expected = set()
+    for r in brute.read_rows(root, "tweet_docs"):
+        if r["_id"] in cur:
+            obj = brute.strict_object(r["doc"])
+            stored = obj.get("text") if obj is not None and isinstance(obj.get("text"), str) else None
+            if stored != cur[r["_id"]]["text"]:
+                expected.add((r["_id"], stored, cur[r["_id"]]["text"]))
+    assert _rows(quality.doc_text_drift(spark, root)) == expected
