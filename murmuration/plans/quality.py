@@ -7,7 +7,7 @@ digest, so shuffles carry 64 hex characters instead of whole records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.functions import json as J
@@ -185,16 +185,20 @@ def redelivery_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC arrival day: valid records, how many repeat an id delivered before, and their share.
 
     A record is a redelivery when a valid record of the same id has a smaller
-    seq.  The first seq per id is a grouped ``min`` (combined map-side); the
-    join back is on the id, one narrow row per record.
+    seq.  Records are first counted per (id, arrival day), combining map-side;
+    a window over each id's days (bounded by the calendar, not by how often
+    a tweet was delivered) finds the day of the first delivery, whose count
+    loses that one record.  One parse, no self-join.
     """
     v = R.distinct_records(R.valid(parsed_topic(spark, root)).select("seq", "id", "arrived_at"))
-    first = v.groupBy("id").agg(F.min("seq").alias("first_seq"))
-    flagged = v.join(first, "id").select(
-        utc_day(epoch_ms(F.col("arrived_at"))).alias("day"), (F.col("seq") > F.col("first_seq")).alias("again")
-    )
+    per_day = v.groupBy("id", utc_day(epoch_ms(F.col("arrived_at"))).alias("day")).agg(
+        F.count("*").alias("n"), F.min("seq").alias("first_seq"))
+    by_id = Window.partitionBy("id")
+    first_of_id = F.min("first_seq").over(by_id)
+    flagged = per_day.select(
+        "day", "n", (F.col("n") - (F.col("first_seq") == first_of_id).cast("long")).alias("again"))
     return flagged.groupBy("day").agg(
-        F.count("*").alias("records"), F.count_if("again").alias("redeliveries")
+        F.sum("n").alias("records"), F.sum("again").alias("redeliveries")
     ).withColumn("share", (F.col("redeliveries") / F.col("records")).cast("double"))
 
 
