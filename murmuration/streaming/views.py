@@ -35,6 +35,10 @@ def _event_time(ms: str = "timestamp_ms"):
     return F.timestamp_millis(F.col(ms))
 
 
+def _trigger_opts(max_files_per_trigger: int | None) -> dict[str, str]:
+    return {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+
+
 def _upsert_updates(table: KeyedTable):
     def process(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.withColumn(table.order, F.lit(batch_id).cast("bigint")))
@@ -73,21 +77,26 @@ def hourly_counts_stream(topic_stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Kept records and distinct tweets per one-hour event-time window, late records included."""
-    folder = run_folder(spark, "hourly_counts")
+def hourly_counts(spark: SparkSession, topic_path: str, folder: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the hourly-count stream over a topic folder; return records and tweets per window."""
     table = KeyedTable(
         spark, f"{folder}/state",
         "window_start TIMESTAMP, window_end TIMESTAMP, day DATE, id BIGINT, records BIGINT, batch BIGINT",
         key=["day", "window_start", "id"], partition_by=["day"], order="batch",
     )
-    stream = stream_source(spark, tables.table_path(root, "topic_log"), TOPIC_SCHEMA)
+    stream = stream_source(spark, topic_path, TOPIC_SCHEMA, **_trigger_opts(max_files_per_trigger))
     _run_update_stream(hourly_counts_stream(stream), table, f"{folder}/checkpoint")
     return table.read().groupBy("window_start", "window_end").agg(
         F.sum("records").cast("bigint").alias("records"), F.count("*").alias("tweets")
     )
 
 
+def stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Kept records and distinct tweets per one-hour event-time window, late records included."""
+    return hourly_counts(spark, tables.table_path(root, "topic_log"), run_folder(spark, "hourly_counts"))
+
+
 def batch_outcomes_stream(topic_stream: DataFrame) -> DataFrame:
     """Per 10-second arrival bucket: records by outcome, as a streaming aggregation."""
     recs = R.parse_records(topic_stream).select("seq", "arrived_at", "outcome")
@@ -110,20 +119,25 @@ def batch_outcomes_stream(topic_stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_batch_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Per 10-second arrival micro-batch: records and their split by outcome."""
-    folder = run_folder(spark, "batch_outcomes")
+def batch_outcomes(spark: SparkSession, topic_path: str, folder: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the per-arrival-bucket outcome stream over a topic folder; return its final counts."""
     table = KeyedTable(
         spark, f"{folder}/state",
         "batch_start TIMESTAMP, day DATE, records BIGINT, malformed BIGINT, invalid BIGINT, "
         "replies BIGINT, kept BIGINT, batch BIGINT",
         key=["day", "batch_start"], partition_by=["day"], order="batch",
     )
-    stream = stream_source(spark, tables.table_path(root, "topic_log"), TOPIC_SCHEMA)
+    stream = stream_source(spark, topic_path, TOPIC_SCHEMA, **_trigger_opts(max_files_per_trigger))
     _run_update_stream(batch_outcomes_stream(stream), table, f"{folder}/checkpoint")
     return table.read().select("batch_start", "records", "malformed", "invalid", "replies", "kept")
 
 
+def stream_batch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per 10-second arrival micro-batch: records and their split by outcome."""
+    return batch_outcomes(spark, tables.table_path(root, "topic_log"), run_folder(spark, "batch_outcomes"))
+
+
 # ------------------------------------------------------------ current-tweets table
 
 CURRENT_SCHEMA = (
@@ -152,11 +166,11 @@ def _maintain_current(table: KeyedTable):
     return process
 
 
-def current_tweets_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the stream that maintains the current-tweets table; return its final state."""
-    folder = run_folder(spark, "current_tweets")
+def current_tweets_table(spark: SparkSession, topic_path: str, folder: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream that maintains the current-tweets table over a topic folder; return its state."""
     table = current_table(spark, f"{folder}/current")
-    stream = stream_source(spark, tables.table_path(root, "topic_log"), TOPIC_SCHEMA)
+    stream = stream_source(spark, topic_path, TOPIC_SCHEMA, **_trigger_opts(max_files_per_trigger))
     (
         stream.writeStream.foreachBatch(_maintain_current(table))
         .option("checkpointLocation", f"{folder}/checkpoint")
@@ -167,6 +181,11 @@ def current_tweets_stream(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def current_tweets_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The current-tweets table after streaming the whole topic under ``root``."""
+    return current_tweets_table(spark, tables.table_path(root, "topic_log"), run_folder(spark, "current_tweets"))
+
+
 def stream_hashtag_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Current tweets per (one-hour window sliding by 15 minutes, lower-cased tag)."""
     cur = current_tweets_stream(spark, root)
