@@ -174,9 +174,9 @@ class ConnectorTable:
     """A store reached through a Spark connector whose writes upsert by primary key.
 
     Wide-column stores overwrite a row on a primary-key write, so an upsert is a
-    plain append of the batch's latest row per key.  Needs the connector on the
-    classpath (for example ``org.apache.spark.sql.cassandra`` with ``keyspace``
-    and ``table`` options); not exercised by the tests.
+    plain append of the batch's latest row per key.  ``fmt`` and ``options``
+    name the store's connector and table; the connector must be on the
+    classpath.  Not exercised by the tests.
     """
 
     def __init__(self, spark: SparkSession, fmt: str, options: dict[str, str], key: Sequence[str],
