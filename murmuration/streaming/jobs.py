@@ -20,7 +20,7 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,7 +42,14 @@ FEED_SCHEMA = (
 WIDE_STORE_SCHEMA = tables.WIDE_SCHEMA + ", seq BIGINT"
 DOC_STORE_SCHEMA = tables.DOC_SCHEMA + ", seq BIGINT"
 QUARANTINE_SCHEMA = "seq BIGINT, value STRING, reason STRING"
-PUBLISHED_SCHEMA = "fetch_id BIGINT, line_no BIGINT, value STRING, slice_from TIMESTAMP, slice_to TIMESTAMP"
+PUBLISHED_SCHEMA = (
+    "fetch_id BIGINT, line_no BIGINT, value STRING, slice_from TIMESTAMP, slice_to TIMESTAMP, "
+    "seq BIGINT, arrived_at TIMESTAMP"
+)
+# Topic order of a published line: micro-batch, then the fetch's rank in the
+# batch by fetch time, then the line number.  Limits: 2^16 fetches per
+# micro-batch and 2^24 lines per response.
+FETCH_RANK_SHIFT, BATCH_SHIFT = 24, 40
 DAY_PARTITIONS = ["year", "month", "date"]
 MICRO_BATCH = "10 seconds"
 
@@ -145,8 +152,8 @@ def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog
 
 
 def _saved_start_seq(spark: SparkSession, topic: DataFrame, checkpoint: str) -> int:
-    """The largest seq present at the consumer's first start, saved beside its checkpoint."""
-    path = checkpoint.rstrip("/") + "_start_seq"
+    """The largest seq present at the consumer's first start, saved in its checkpoint folder."""
+    path = checkpoint.rstrip("/") + "/start_seq"
     if _exists(spark, path):
         return spark.read.parquet(path).first()[0]
     start = topic.agg(F.coalesce(F.max("seq"), F.lit(-(2**63))).alias("start_seq"))
@@ -161,7 +168,7 @@ def start_consume(spark: SparkSession, topic_path: str, wide: KeyedTable, docs:
     """Start the consume job on a topic folder.
 
     With ``from_latest``, records present at the first start are skipped; the
-    bound is saved beside the checkpoint so a restart keeps it.  With
+    bound is saved in the checkpoint folder so a restart keeps it.  With
     ``counts``, every micro-batch reports its records, quarantined records,
     replies and kept tweets (repeated deliveries counted each time).
     """
@@ -312,11 +319,23 @@ def _ingest_batch(topic: BatchLog, unserved: BatchLog, hook: Hook):
                 served = topic.read(PUBLISHED_SCHEMA).where(F.col("batch_id") != batch_id).select(
                     *feed_plans.SLICE).distinct()
                 chosen = chosen.join(served, feed_plans.SLICE, "left_anti")
-            picks = live.select("fetch_id", F.lit(None).cast("timestamp").alias("slice_from"),
-                                F.lit(None).cast("timestamp").alias("slice_to")).unionByName(chosen)
+            picks = live.select("fetch_id", "fetched_at", F.lit(None).cast("timestamp").alias("slice_from"),
+                                F.lit(None).cast("timestamp").alias("slice_to")).unionByName(
+                chosen.join(outcomes.select("fetch_id", "fetched_at"), "fetch_id"))
+            # one row per chosen response: ranking them orders the batch's lines;
+            # their number bounds the broadcast below and the seq encoding
+            if picks.count() > 2 ** (BATCH_SHIFT - FETCH_RANK_SHIFT):
+                raise ValueError("too many responses in one micro-batch; lower maxFilesPerTrigger")
+            picks = picks.withColumn(
+                "rank", F.row_number().over(Window.orderBy("fetched_at", "fetch_id")) - 1)
             lines = FS.lines_of(feed.join(picks.select("fetch_id"), "fetch_id", "left_semi"))
-            published = lines.where(F.col("value") != "").join(picks, "fetch_id")
-            topic.write(published.select("fetch_id", "line_no", "value", *feed_plans.SLICE), batch_id)
+            published = lines.where(F.col("value") != "").join(F.broadcast(picks), "fetch_id").select(
+                "fetch_id", "line_no", "value", *feed_plans.SLICE,
+                (F.lit(batch_id).cast("bigint") * (2 ** BATCH_SHIFT)
+                 + F.col("rank").cast("bigint") * (2 ** FETCH_RANK_SHIFT) + F.col("line_no")).alias("seq"),
+                F.current_timestamp().alias("arrived_at"),
+            )
+            topic.write(published, batch_id)
             hook(batch_id, "published")
             gaps = outcomes.where(F.lower("stream_mode") == "replay").groupBy(*feed_plans.SLICE).agg(
                 F.bool_or("decodable").alias("served")).where(~F.col("served")).select(*feed_plans.SLICE)
@@ -343,6 +362,10 @@ class IngestRun:
         stream = stream_source(self.spark, feed_path, FEED_SCHEMA, **opts)
         return _start(stream, _ingest_batch(self.topic, self.unserved, hook), self.checkpoint, available_now)
 
+    def topic_path(self) -> str:
+        """The published topic folder; the consume job reads it as its topic."""
+        return self.topic.path
+
     def published(self) -> DataFrame:
         if not _exists(self.spark, self.topic.path):
             return self.spark.createDataFrame([], "fetch_id BIGINT, line_no BIGINT, value STRING")

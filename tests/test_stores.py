@@ -123,3 +123,27 @@ def test_consume_reports_batch_counts(spark, root):
         sum(r["outcome"] == "reply" for r in recs),
         sum(r["outcome"] == "kept" for r in recs),
     )
+
+
+def test_feed_reaches_both_stores(spark, data_dir):
+    """Gzip feed responses -> ingest -> topic folder -> consume -> wide table and documents."""
+    root = f"{data_dir}/sf0.1"
+    ingest = jobs.IngestRun(spark, run_folder(spark, "e2e-ingest"))
+    ingest.start(f"{root}/feed_slices.parquet").awaitTermination()
+    topic = ingest.topic.read(jobs.PUBLISHED_SCHEMA).select("seq", "value", "fetch_id", "line_no").collect()
+    assert len({r.seq for r in topic}) == len(topic)
+    run = jobs.ConsumeRun(spark, run_folder(spark, "e2e-consume"))
+    run.start(ingest.topic_path(), available_now=True).awaitTermination()
+    best, first = {}, {}
+    for r in sorted(topic, key=lambda r: r.seq):
+        outcome, obj = brute.classify(r.value)
+        if outcome != "kept":
+            continue
+        rec = {"value": r.value, "obj": obj, "id": brute.as_id(obj["id"]), "text": obj["text"],
+               "timestamp_ms": brute.as_id(obj["timestamp_ms"]), "created_at": obj["created_at"],
+               "screen_name": obj["user"]["screen_name"]}
+        row = _wide_row(rec)
+        best[row[:5]] = row
+        first.setdefault(rec["id"], rec)
+    assert {_norm(r) for r in run.wide_rows().collect()} == {_norm(v) for v in best.values()}
+    assert {r._id for r in run.documents().collect()} == set(first)
