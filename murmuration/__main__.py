@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--feed", required=True, help="folder of feed responses (Parquet)")
     ing.add_argument("--out", required=True, help="folder for the topic, report and checkpoint")
     ing.add_argument("--once", action="store_true")
+    ing.add_argument("--live-since", help="UTC start yyyyMMddHHmm: skip live responses older than it minus 5 minutes")
     rep = sub.add_parser("replay", help="fetch a past interval slice by slice and publish its lines")
     rep.add_argument("--url", required=True, help="URL template with {from} and {to}")
     rep.add_argument("--from", dest="start", required=True)
@@ -68,7 +69,8 @@ def main(argv: list[str] | None = None) -> None:
     )
     if args.job == "ingest":
         run = jobs.IngestRun(spark, args.out)
-        run.start(args.feed, available_now=args.once).awaitTermination()
+        since = replay.parse_time(args.live_since) if args.live_since else None
+        run.start(args.feed, available_now=args.once, live_since=since).awaitTermination()
     elif args.job == "replay":
         replay.register(spark)
         reader = (

@@ -61,7 +61,8 @@ def slices(start: dt.datetime, end: dt.datetime, minutes: int) -> list[tuple[dt.
     return out
 
 
-def _parse_time(text: str) -> dt.datetime:
+def parse_time(text: str) -> dt.datetime:
+    """A UTC ``yyyyMMddHHmm`` time, the feed's replay format."""
     return dt.datetime.strptime(text, TIME_FORMAT).replace(tzinfo=dt.timezone.utc)
 
 
@@ -113,8 +114,8 @@ class _Slice(InputPartition):
 class _ReplayReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.url = options["url"]
-        self.start = _parse_time(options["from"])
-        self.end = _parse_time(options["to"])
+        self.start = parse_time(options["from"])
+        self.end = parse_time(options["to"])
         self.minutes = int(options.get("sliceMinutes", "10"))
         self.attempts = int(options.get("attempts", "5"))
         self.backoff_s = float(options.get("backoffSeconds", "1"))

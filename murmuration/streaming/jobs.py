@@ -283,6 +283,7 @@ def migrate(wide: DataFrame, target_path: str, rejects_path: str) -> None:
     try:
         (
             store_plans.migrated_rows(outcomes)
+            .hint("rebalance", *DAY_PARTITIONS)
             .write.mode("overwrite").partitionBy(*DAY_PARTITIONS).parquet(target_path)
         )
         store_plans.rejected_rows(outcomes).write.mode("overwrite").parquet(rejects_path)
@@ -307,8 +308,12 @@ def migrate_wide_table(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
-def _ingest_batch(topic: BatchLog, unserved: BatchLog, hook: Hook):
+def _ingest_batch(topic: BatchLog, unserved: BatchLog, hook: Hook, live_since=None):
     def process(batch: DataFrame, batch_id: int) -> None:
+        if live_since is not None:
+            # live mode from a start time, taking the backfill before it
+            since = F.lit(live_since) - F.expr(f"INTERVAL {feed_plans.BACKFILL_MINUTES} MINUTES")
+            batch = batch.where((F.lower("stream_mode") != "live") | (F.col("slice_from") >= since))
         feed = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             outcomes = feed_plans.fetch_outcomes(feed).persist(StorageLevel.MEMORY_AND_DISK)
@@ -357,10 +362,12 @@ class IngestRun:
         self.checkpoint = f"{folder}/checkpoint"
 
     def start(self, feed_path: str, available_now: bool = True, max_files_per_trigger: int | None = None,
-              hook: Hook = _no_hook) -> StreamingQuery:
+              hook: Hook = _no_hook, live_since=None) -> StreamingQuery:
+        """Start ingesting; with ``live_since``, live responses connected before it minus the backfill are skipped."""
         opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
         stream = stream_source(self.spark, feed_path, FEED_SCHEMA, **opts)
-        return _start(stream, _ingest_batch(self.topic, self.unserved, hook), self.checkpoint, available_now)
+        process = _ingest_batch(self.topic, self.unserved, hook, live_since)
+        return _start(stream, process, self.checkpoint, available_now)
 
     def topic_path(self) -> str:
         """The published topic folder; the consume job reads it as its topic."""

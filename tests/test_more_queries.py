@@ -70,3 +70,23 @@ def test_account_clusters(spark, root):
     assert {r.cluster for r in rows} <= set(range(4))
     flagged = {r.cluster for r in rows if r.automated}
     assert len(flagged) == 1
+
+
+def test_streaming_ingest_live_start(spark, root):
+    import datetime as dt
+
+    from murmuration.session import run_folder
+    from murmuration.streaming import jobs
+
+    rows, decoded, chosen, _ = _oracle(root)
+    live = [r for r in rows if r["stream_mode"].lower() == "live"]
+    if not live:
+        return
+    start = sorted(r["slice_from"] for r in live)[len(live) // 2]
+    since = start - dt.timedelta(minutes=5)
+    keep = {r["fetch_id"] for r in live if r["fetch_id"] in decoded and r["slice_from"] >= since}
+    keep |= {f for _, f in chosen.values()}
+    expected = {(f, i + 1, v) for f in keep for i, v in enumerate(decoded[f]) if v != ""}
+    run = jobs.IngestRun(spark, run_folder(spark, "live-since"))
+    run.start(f"{root}/feed_slices.parquet", live_since=start).awaitTermination()
+    assert {tuple(r) for r in run.published().collect()} == expected
