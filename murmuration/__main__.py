@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     con.add_argument("--out", required=True, help="folder for stores, quarantine and checkpoint")
     con.add_argument("--from-latest", action="store_true")
     con.add_argument("--once", action="store_true")
+    con.add_argument("--hourly", action="store_true", help="partition the wide table by hour within each day")
     rec = sub.add_parser("recover", help="rewrite wide rows of tweets stamped in (lo, hi)")
     rec.add_argument("--topic", required=True)
     rec.add_argument("--wide", required=True, help="wide-table folder to upsert into")
@@ -86,7 +87,7 @@ def main(argv: list[str] | None = None) -> None:
         unserved = outcomes.groupBy(*feed_plans.SLICE).agg(F.bool_or("decodable").alias("served"))
         unserved.where(~F.col("served")).drop("served").write.mode("append").parquet(f"{args.out}/unserved_slices")
     elif args.job == "consume":
-        run = jobs.ConsumeRun(spark, args.out)
+        run = jobs.ConsumeRun(spark, args.out, hourly=args.hourly)
         run.start(args.topic, from_latest=args.from_latest, available_now=args.once).awaitTermination()
     elif args.job == "recover":
         wide = jobs.wide_store(spark, args.wide)

@@ -82,9 +82,17 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool) ->
 # ---------------------------------------------------------------- stores
 
 
-def wide_store(spark: SparkSession, path: str) -> KeyedTable:
-    """The time-bucketed wide table keyed by (year, month, date, hour, id), partitioned by day."""
-    return KeyedTable(spark, path, WIDE_STORE_SCHEMA, tables.WIDE_KEY, DAY_PARTITIONS)
+HOUR_PARTITIONS = DAY_PARTITIONS + ["hour"]
+
+
+def wide_store(spark: SparkSession, path: str, hourly: bool = False) -> KeyedTable:
+    """The time-bucketed wide table keyed by (year, month, date, hour, id), partitioned by day.
+
+    With ``hourly``, day partitions are split by hour as well, so a micro-batch
+    rewrites only the hours it touches: the layout for high volumes, where a
+    day of tweets is too large to rewrite every few seconds.
+    """
+    return KeyedTable(spark, path, WIDE_STORE_SCHEMA, tables.WIDE_KEY, HOUR_PARTITIONS if hourly else DAY_PARTITIONS)
 
 
 def doc_store(spark: SparkSession, path: str) -> InsertOnlyTable:
@@ -183,10 +191,10 @@ def start_consume(spark: SparkSession, topic_path: str, wide: KeyedTable, docs:
 class ConsumeRun:
     """Folders of one consume run: stores, quarantine and checkpoint."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, hourly: bool = False):
         self.spark = spark
         self.folder = folder
-        self.wide = wide_store(spark, f"{folder}/wide")
+        self.wide = wide_store(spark, f"{folder}/wide", hourly)
         self.docs = doc_store(spark, f"{folder}/docs")
         self.quarantine = BatchLog(spark, f"{folder}/quarantine")
         self.counts = BatchLog(spark, f"{folder}/batch_counts")

@@ -147,3 +147,13 @@ def test_feed_reaches_both_stores(spark, data_dir):
         first.setdefault(rec["id"], rec)
     assert {_norm(r) for r in run.wide_rows().collect()} == {_norm(v) for v in best.values()}
     assert {r._id for r in run.documents().collect()} == set(first)
+
+
+def test_hourly_layout_gives_the_same_table(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    run = jobs.ConsumeRun(spark, run_folder(spark, "hourly"), hourly=True)
+    jobs.seed_wide(run.wide, jobs.tables.wide_tweets(spark, root))
+    jobs.seed_docs(run.docs, jobs.tables.tweet_docs(spark, root))
+    run.start(f"{root}/topic_log.parquet", available_now=True).awaitTermination()
+    assert sorted(tuple(r) for r in run.wide_rows().collect()) == sorted(
+        tuple(r) for r in jobs.consume_wide_table(spark, root).collect())
