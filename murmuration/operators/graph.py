@@ -9,7 +9,7 @@ stays short and a lost executor costs one iteration, not the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from murmuration.session import reliable_checkpoint
@@ -123,8 +123,10 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                 (F.lit(base) + damping * (F.coalesce("in_r", F.lit(0.0)) + F.col("d") / n)).alias("r"),
             )
         )
-        new = reliable_checkpoint(new)
-        delta = new.agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0]
+        # the L1 change is observed while the checkpoint is written: one job per iteration
+        change = Observation()
+        new = reliable_checkpoint(new.observe(change, F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta")))
+        delta = change.get["delta"]
         ranks = new.drop("old")
         if delta is None or delta < tol:
             break
