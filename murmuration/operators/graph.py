@@ -155,9 +155,12 @@ def follow_pointers(links: DataFrame, node: str = "node", parent: str = "parent"
             (F.col("d") + F.coalesce("d2", F.lit(0))).alias("d"),
             F.col("t2").isNotNull().alias("open"),
         )
-        nxt = reliable_checkpoint(nxt)
-        # chains still open after their depth exceeds the node count must loop
-        pending = nxt.where(F.col("open") & (F.col("d") <= size)).limit(1).count()
+        # chains still open after their depth exceeds the node count must loop;
+        # the open ones are counted while the round's checkpoint is written
+        still = Observation()
+        nxt = reliable_checkpoint(
+            nxt.observe(still, F.count_if(F.col("open") & (F.col("d") <= size)).alias("pending")))
+        pending = still.get["pending"]
         ptr = nxt
         if pending == 0:
             break
