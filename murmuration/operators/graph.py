@@ -27,25 +27,26 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
     nodes = e.select(F.col("u").alias("n")).union(e.select(F.col("v").alias("n"))).distinct()
-    # every node starts linked to itself, so isolated and self-loop nodes survive
-    e = reliable_checkpoint(
+    # self-loops link nothing; nodes seen only in them come back from ``nodes``
+    e, shape = _checkpoint_edges(
         e.where(F.col("u") != F.col("v"))
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .distinct()
     )
     for _ in range(max_rounds):
-        large = _large_star(e)
-        small = reliable_checkpoint(_small_star(large))
-        # any edge in one round's set but not the other's means not converged
-        before = e.select("u", "v", F.lit(True).alias("_old"))
-        after = small.select("u", "v", F.lit(True).alias("_new"))
-        changed = (
-            before.join(after, ["u", "v"], "full_outer")
-            .where(F.col("_old").isNull() | F.col("_new").isNull())
-            .limit(1).count()
-        )
-        e = small
-        if changed == 0:
+        small, new_shape = _checkpoint_edges(_small_star(_large_star(e)))
+        changed = new_shape != shape
+        if not changed:
+            # equal size and checksum: confirm exactly that the edge set is unchanged
+            before = e.select("u", "v", F.lit(True).alias("_old"))
+            after = small.select("u", "v", F.lit(True).alias("_new"))
+            changed = (
+                before.join(after, ["u", "v"], "full_outer")
+                .where(F.col("_old").isNull() | F.col("_new").isNull())
+                .limit(1).count() > 0
+            )
+        e, shape = small, new_shape
+        if not changed:
             break
     # after convergence every non-root node points to its component's minimum
     labels = e.select(F.col("u").alias("n"), F.col("v").alias("component"))
@@ -54,6 +55,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     )
 
 
+def _checkpoint_edges(e: DataFrame) -> tuple[DataFrame, tuple]:
+    """Checkpoint an edge set, observing its size and an order-free checksum on the way."""
+    shape = Observation()
+    e = reliable_checkpoint(e.observe(
+        shape, F.count("*").alias("n"),
+        F.coalesce(F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")), F.lit(0)).alias("h"),
+    ))
+    got = shape.get
+    return e, (got["n"], got["h"])
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node of u's closed neighbourhood."""
     sym = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
