@@ -120,6 +120,22 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def unique_records(topic: DataFrame) -> DataFrame:
+    """The topic with one row per seq, moving only the rows whose seq repeats.
+
+    Copies of a record are rare (reconnect repeats), so instead of shuffling
+    every record to deduplicate it, a pass over the seq column alone finds
+    the repeated seqs; records with a unique seq go straight through an
+    anti-join, which adaptive execution broadcasts when the repeated set is
+    small and shuffles otherwise, and only the repeated records are
+    deduplicated.
+    """
+    repeated = topic.groupBy("seq").count().where(F.col("count") > 1).select("seq")
+    singles = topic.join(repeated, "seq", "left_anti")
+    copies = topic.join(repeated, "seq", "left_semi").distinct()
+    return singles.unionByName(copies)
+
+
 def valid(df: DataFrame) -> DataFrame:
     """Records that are tweets: replies and kept ones."""
     return df.where(F.col("outcome").isin(*VALID_OUTCOMES))

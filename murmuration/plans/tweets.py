@@ -28,9 +28,14 @@ def parsed_topic(spark: SparkSession, root: str) -> DataFrame:
     return R.parse_records(tables.topic_log(spark, root))
 
 
+def unique_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The topic with one row per seq (copies of a record removed)."""
+    return tables.spread(R.unique_records(tables.topic_log(spark, root, balanced=False)))
+
+
 def topic_rewind(spark: SparkSession, root: str) -> DataFrame:
     """The whole retained topic from its earliest record, one row per seq."""
-    return R.distinct_records(tables.topic_log(spark, root))
+    return unique_topic(spark, root)
 
 
 def record_classification(spark: SparkSession, root: str) -> DataFrame:
@@ -40,8 +45,8 @@ def record_classification(spark: SparkSession, root: str) -> DataFrame:
 
 def consume_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Malformed and invalid records with the reason, value unchanged."""
-    bad = parsed_topic(spark, root).where(F.col("outcome").isin(R.MALFORMED, R.INVALID))
-    return R.distinct_records(bad.select("seq", "value", F.col("outcome").alias("reason")))
+    bad = R.parse_records(unique_topic(spark, root)).where(F.col("outcome").isin(R.MALFORMED, R.INVALID))
+    return bad.select("seq", "value", F.col("outcome").alias("reason"))
 
 
 TWEET_FIELDS = ["seq", "id", "timestamp_ms", "created_at", "text", "screen_name", "user_id",
@@ -50,12 +55,12 @@ TWEET_FIELDS = ["seq", "id", "timestamp_ms", "created_at", "text", "screen_name"
 
 def tweets_parsed(spark: SparkSession, root: str) -> DataFrame:
     """Typed tweet fields of every valid record (reply or kept), one row per delivery."""
-    return R.distinct_records(R.valid(parsed_topic(spark, root)).select(*TWEET_FIELDS))
+    return R.valid(R.parse_records(unique_topic(spark, root))).select(*TWEET_FIELDS)
 
 
 def tweet_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Each kept record as seq plus the 14 wide-table columns, before deduplication."""
-    return R.distinct_records(R.kept(parsed_topic(spark, root)).select(*R.wide_columns()))
+    return R.kept(R.parse_records(unique_topic(spark, root))).select(*R.wide_columns())
 
 
 CURRENT_FIELDS = ["id", "seq", "timestamp_ms", "user_id", "screen_name", "text", "is_retweet"]
@@ -88,8 +93,7 @@ def first_per_id(spark: SparkSession, root: str) -> DataFrame:
 
 def document_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Each kept record as a store document with ``_id``, ``tweet_handle`` and ``retweet`` set."""
-    docs = R.kept(parsed_topic(spark, root)).select("seq", *R.document_columns())
-    return R.distinct_records(docs)
+    return R.kept(R.parse_records(unique_topic(spark, root))).select("seq", *R.document_columns())
 
 
 def new_document_ids(spark: SparkSession, root: str) -> DataFrame:

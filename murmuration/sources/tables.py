@@ -50,9 +50,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def topic_log(spark: SparkSession, root: str) -> DataFrame:
-    """The topic's retained backlog as ``(seq, value, arrived_at)`` rows, copies included."""
-    return spread(read_table(spark, root, "topic_log").select(*TOPIC_COLUMNS))
+def topic_log(spark: SparkSession, root: str, balanced: bool = True) -> DataFrame:
+    """The topic's retained backlog as ``(seq, value, arrived_at)`` rows, copies included.
+
+    ``balanced`` spreads a scan with fewer partitions than cores (see :func:`spread`).
+    """
+    scan = read_table(spark, root, "topic_log").select(*TOPIC_COLUMNS)
+    return spread(scan) if balanced else scan
 
 
 def kafka_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
