@@ -116,6 +116,40 @@ def seed_docs(store: InsertOnlyTable, docs: DataFrame) -> None:
 BATCH_COUNTS_SCHEMA = "records BIGINT, quarantined BIGINT, replies BIGINT, kept BIGINT"
 
 
+def _batch_summary(narrow: DataFrame, kept: DataFrame, wide: KeyedTable, docs: InsertOnlyTable) -> dict:
+    """Everything the writes of a batch need to know, from one small job.
+
+    The batch's counts by outcome (records are distinct seqs), the wide
+    partitions its kept tweets touch and the document key ranges with their
+    bounds, unioned into one narrow result and collected together.
+    """
+    o = F.col("outcome")
+    slots = ["a", "b", "c", "d"]
+
+    def shaped(kind: str, cols: list) -> DataFrame:
+        padded = cols + [F.lit(None)] * (len(slots) - len(cols))
+        return [F.lit(kind).alias("kind")] + [c.cast("bigint").alias(n) for c, n in zip(padded, slots)]
+
+    per_seq = narrow.select("seq", "outcome").distinct().agg(
+        F.count("*").alias("records"),
+        F.count_if(o.isin(R.MALFORMED, R.INVALID)).alias("quarantined"),
+        F.count_if(o == R.REPLY).alias("replies"),
+        F.count_if(o == R.KEPT).alias("kept"),
+    )
+    parts = kept.select(*wide.partition_by).distinct()
+    ranges = docs.key_bounds(kept.select(F.col("id").alias(docs.key)))
+    summary = (
+        per_seq.select(*shaped("counts", [F.col(c) for c in per_seq.columns]))
+        .unionByName(parts.select(*shaped("partition", [F.col(c) for c in wide.partition_by])))
+        .unionByName(ranges.select(*shaped("range", [F.col("key_range"), F.col("lo"), F.col("hi")])))
+    )
+    out: dict = {"counts": [], "partition": [], "range": []}
+    width = {"counts": 4, "partition": len(wide.partition_by), "range": 3}
+    for row in summary.collect():
+        out[row["kind"]].append(tuple(row[n] for n in slots[: width[row["kind"]]]))
+    return out
+
+
 def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog, hook: Hook,
                    counts: BatchLog | None = None):
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -134,24 +168,20 @@ def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog
                 "seq", F.col("raw_tweet").alias("value"), F.col("outcome").alias("reason")
             )
             quarantine.write(R.distinct_records(bad), batch_id)
-            if counts is not None:
-                o = F.col("outcome")
-                counts.write(narrow.select("seq", "outcome").distinct().agg(
-                    F.count("*").alias("records"),
-                    F.count_if(o.isin(R.MALFORMED, R.INVALID)).alias("quarantined"),
-                    F.count_if(o == R.REPLY).alias("replies"),
-                    F.count_if(o == R.KEPT).alias("kept"),
-                ), batch_id)
             kept = narrow.where(F.col("outcome") == R.KEPT)
-            if kept.isEmpty():
+            summary = _batch_summary(narrow, kept, wide, docs)
+            numbers = summary["counts"][0]
+            if counts is not None:
+                counts.write(narrow.sparkSession.createDataFrame([numbers], BATCH_COUNTS_SCHEMA), batch_id)
+            if numbers[3] == 0:
                 hook(batch_id, "empty")
                 return
-            wide.upsert(kept.select("seq", *tables.WIDE_COLUMNS))
+            wide.upsert(kept.select("seq", *tables.WIDE_COLUMNS), touched=summary["partition"])
             hook(batch_id, "wide")
             firsts = dedupe.earliest_per_key(
                 kept.select(F.col("id").alias("_id"), "seq", "tweet_handle", "retweet", "doc"), ["_id"]
             )
-            docs.insert_new(firsts)
+            docs.insert_new(firsts, bounds=summary["range"])
             hook(batch_id, "docs")
         finally:
             narrow.unpersist()

@@ -86,14 +86,18 @@ class KeyedTable:
         ]
         return stored.where(key.isin(*values))
 
-    def upsert(self, incoming: DataFrame) -> None:
-        """Merge ``incoming`` (any number of rows per key) into the table."""
+    def upsert(self, incoming: DataFrame, touched: list | None = None) -> None:
+        """Merge ``incoming`` (any number of rows per key) into the table.
+
+        ``touched``, the partition values of ``incoming`` when the caller has
+        them already, saves a job.
+        """
         cols = [c.split()[0] for c in self.schema.split(", ")]
         incoming = incoming.select(*cols)
         if not self.exists():
             merged = dedupe.latest_per_key(incoming, self.key, self.order)
         else:
-            touched = self.touched(incoming)
+            touched = self.touched(incoming) if touched is None else touched
             if not touched:
                 return
             stored = self._stored_in(touched)
@@ -146,20 +150,28 @@ class InsertOnlyTable:
             .write.mode("overwrite").partitionBy("key_range").parquet(self.path)
         )
 
-    def insert_new(self, incoming: DataFrame) -> None:
-        """Append rows whose key is not stored yet (``incoming`` must hold one row per key)."""
+    def key_bounds(self, incoming: DataFrame) -> DataFrame:
+        """Per key range of ``incoming``: ``(key_range, lo, hi)``, its smallest and largest key."""
+        return incoming.groupBy(F.shiftright(F.col(self.key), self.range_bits).alias("key_range")).agg(
+            F.min(self.key).alias("lo"), F.max(self.key).alias("hi"))
+
+    def insert_new(self, incoming: DataFrame, bounds: list | None = None) -> None:
+        """Append rows whose key is not stored yet (``incoming`` must hold one row per key).
+
+        ``bounds``, the rows of :meth:`key_bounds` when the caller has them
+        already, saves a job.
+        """
         new = self._with_range(incoming.select(*self.columns))
         if self.exists():
-            # per key range of the batch, its smallest and largest key: few rows,
-            # bounded by the key space, not by the data
-            bounds = new.groupBy("key_range").agg(F.min(self.key).alias("lo"), F.max(self.key).alias("hi")).collect()
+            # few rows, bounded by the key space, not by the data
+            bounds = self.key_bounds(incoming).collect() if bounds is None else bounds
             if not bounds:
                 return
             # the range column prunes partitions; the key bounds let Parquet
             # statistics skip files and row groups inside them
             wanted = None
-            for b in bounds:
-                term = (F.col("key_range") == b["key_range"]) & F.col(self.key).between(b["lo"], b["hi"])
+            for key_range, lo, hi in bounds:
+                term = (F.col("key_range") == key_range) & F.col(self.key).between(lo, hi)
                 wanted = term if wanted is None else wanted | term
             stored = (
                 self.spark.read.schema(self.schema + ", key_range BIGINT").parquet(self.path)
