@@ -127,14 +127,16 @@ def store_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     puts a wide row and a document with equal text in the same group - and then
     by id.  Two aggregations, no join.
     """
+    # texts are compared through their SHA-256 digests, so the shuffles move
+    # 64 characters per row instead of whole texts
     wide = tables.wide_tweets(spark, root).select(
-        "id", F.col("text").alias("t"), F.lit(1).alias("w"), F.lit(False).alias("d"),
+        "id", F.sha2(F.col("text"), 256).alias("t"), F.lit(1).alias("w"), F.lit(False).alias("d"),
         F.lit(False).alias("dt"),
     )
     docs = J.parse_once(tables.tweet_docs(spark, root), "doc")
     doc_text = F.when(F.coalesce(J.is_single_object("doc"), F.lit(False)), J.string_member("text"))
     docs = docs.select(
-        F.col("_id").alias("id"), doc_text.alias("t"), F.lit(0).alias("w"), F.lit(True).alias("d"),
+        F.col("_id").alias("id"), F.sha2(doc_text, 256).alias("t"), F.lit(0).alias("w"), F.lit(True).alias("d"),
         doc_text.isNotNull().alias("dt"),
     )
     by_text = wide.unionByName(docs).groupBy("id", "t").agg(
