@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--feed", required=True, help="folder of feed responses (Parquet)")
     ing.add_argument("--out", required=True, help="folder for the topic, report and checkpoint")
     ing.add_argument("--once", action="store_true")
+    ing.add_argument("--max-files-per-trigger", type=int, help="cap each micro-batch at this many new files")
     ing.add_argument("--live-since", help="UTC start yyyyMMddHHmm: skip live responses older than it minus 5 minutes")
     rep = sub.add_parser("replay", help="fetch a past interval slice by slice and publish its lines")
     rep.add_argument("--url", required=True, help="URL template with {from} and {to}")
@@ -46,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     con.add_argument("--out", required=True, help="folder for stores, quarantine and checkpoint")
     con.add_argument("--from-latest", action="store_true")
     con.add_argument("--once", action="store_true")
+    con.add_argument("--max-files-per-trigger", type=int, help="cap each micro-batch at this many new files")
     con.add_argument("--hourly", action="store_true", help="partition the wide table by hour within each day")
     rec = sub.add_parser("recover", help="rewrite wide rows of tweets stamped in (lo, hi)")
     rec.add_argument("--topic", required=True)
@@ -71,7 +73,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "ingest":
         run = jobs.IngestRun(spark, args.out)
         since = replay.parse_time(args.live_since) if args.live_since else None
-        run.start(args.feed, available_now=args.once, live_since=since).awaitTermination()
+        run.start(args.feed, available_now=args.once, live_since=since,
+                  max_files_per_trigger=args.max_files_per_trigger).awaitTermination()
     elif args.job == "replay":
         replay.register(spark)
         reader = (
@@ -88,7 +91,8 @@ def main(argv: list[str] | None = None) -> None:
         unserved.where(~F.col("served")).drop("served").write.mode("append").parquet(f"{args.out}/unserved_slices")
     elif args.job == "consume":
         run = jobs.ConsumeRun(spark, args.out, hourly=args.hourly)
-        run.start(args.topic, from_latest=args.from_latest, available_now=args.once).awaitTermination()
+        run.start(args.topic, from_latest=args.from_latest, available_now=args.once,
+                  max_files_per_trigger=args.max_files_per_trigger).awaitTermination()
     elif args.job == "recover":
         wide = jobs.wide_store(spark, args.wide)
         metrics = BatchLog(spark, f"{args.checkpoint}_recovery_counts")
