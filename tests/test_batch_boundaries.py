@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+import brute
+from murmuration.plans.tweets import RECOVERY_HI, RECOVERY_LO
 from murmuration.session import run_folder
 from murmuration.streaming import jobs, views
+from murmuration.streaming.stores import BatchLog
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +50,32 @@ def test_consume_equals_single_batch(spark, landed):
     assert _rows(run.wide_rows()) == _rows(jobs.consume_wide_table(spark, root))
     assert _rows(run.documents()) == _rows(jobs.consume_documents(spark, root))
     assert run.batch_counts().count() == 4
+
+
+def test_recovery_after_a_gap_equals_an_uninterrupted_run(spark, data_dir):
+    """The consumer misses the middle third of the topic; recovery of a time range repairs that range."""
+    root = f"{data_dir}/sf0.01"
+    topic = spark.read.parquet(f"{root}/topic_log.parquet")
+    lo_seq, hi_seq = topic.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)
+    gapped = run_folder(spark, "gapped") + "/topic"
+    topic.where((F.col("seq") <= lo_seq) | (F.col("seq") > hi_seq)).coalesce(1).write.parquet(gapped)
+
+    outage = jobs.ConsumeRun(spark, run_folder(spark, "outage"))
+    outage.start(gapped, available_now=True).awaitTermination()
+    folder = run_folder(spark, "repair")
+    jobs.start_recover(spark, f"{root}/topic_log.parquet", outage.wide, BatchLog(spark, f"{folder}/counts"),
+                       f"{folder}/checkpoint", RECOVERY_LO, RECOVERY_HI).awaitTermination()
+
+    steady = jobs.ConsumeRun(spark, run_folder(spark, "steady"))
+    steady.start(f"{root}/topic_log.parquet", available_now=True).awaitTermination()
+
+    in_range = set()
+    for r in brute.parse_topic(root):
+        if r["outcome"] == "kept" and RECOVERY_LO < r["timestamp_ms"] < RECOVERY_HI:
+            in_range.add((*brute.utc_parts(r["timestamp_ms"]), r["id"]))
+
+    def rows(run):
+        return {tuple(r) for r in run.wide_rows().collect() if tuple(r[:5]) in in_range}
+
+    repaired, expected = rows(outage), rows(steady)
+    assert repaired == expected and len(expected) == len(in_range)
