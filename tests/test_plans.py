@@ -40,3 +40,13 @@ def test_upsert_reads_only_touched_partitions(spark, data_dir):
     plan = _plan(store._stored_in(store.touched(batch)))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "PartitionFilters: [" in scan and " IN (" in scan
+
+
+def test_spread_only_touches_under_partitioned_scans(spark):
+    from murmuration.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
