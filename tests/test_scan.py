@@ -1,4 +1,4 @@
-"""The distributed running maximum equals a sequential scan, whatever the chunking."""
+"""Chunked scans (running maximum, sessions) equal their sequential versions, whatever the chunking."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import random
 import pytest
 
 from murmuration.operators.scan import running_max_before
+from murmuration.operators.sessions import sessionize
 
 
 @pytest.mark.parametrize("chunks", [1, 3, 16])
@@ -23,3 +24,24 @@ def test_running_max_before_matches_sequential(spark, chunks):
         if v is not None:
             best = v if best is None else max(best, v)
     assert got == expected
+
+
+@pytest.mark.parametrize("chunk_ms", [7, 100, 10**9])
+def test_sessions_match_sequential_split(spark, chunk_ms):
+    rnd = random.Random(chunk_ms)
+    gap = 30
+    # made-up event times for a few keys, one of them busy; ties and exact gaps included
+    events = [(rnd.choice(["hot"] * 6 + ["a", "b"]), rnd.choice([rnd.randint(0, 2000), 300, 330])) for _ in range(400)]
+    got = {tuple(r) for r in sessionize(spark.createDataFrame(events, "k STRING, t BIGINT"), "k", "t", gap, chunk_ms).collect()}
+    expected = set()
+    for key in {k for k, _ in events}:
+        ts = sorted(t for k, t in events if k == key)
+        start = prev = ts[0]
+        n = 0
+        for t in ts:
+            if t - prev >= gap:
+                expected.add((key, start, prev, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        expected.add((key, start, prev, n))
+    assert got == expected
