@@ -1,13 +1,17 @@
-"""Chunked scans (running maximum, sessions) equal their sequential versions, whatever the chunking."""
+"""Chunked scans and summaries: running maximum and sessions equal their sequential versions
+whatever the chunking, and the heavy-hitter summary keeps its error bound."""
 
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import pandas as pd
 import pytest
 
 from murmuration.operators.scan import running_max_before
 from murmuration.operators.sessions import sessionize
+from murmuration.plans.approx import _misra_gries
 
 
 @pytest.mark.parametrize("chunks", [1, 3, 16])
@@ -45,3 +49,18 @@ def test_sessions_match_sequential_split(spark, chunk_ms):
             prev, n = t, n + 1
         expected.add((key, start, prev, n))
     assert got == expected
+
+
+def test_heavy_hitter_summary_error_bound():
+    rnd = random.Random(5)
+    # a made-up skewed stream: a few heavy tags over a long tail, in several batches
+    tags = [f"t{min(int(rnd.paretovariate(1.1)), 5000)}" for _ in range(60_000)]
+    batches = [pd.DataFrame({"tag": tags[i:i + 7_000]}) for i in range(0, len(tags), 7_000)]
+    k = 50
+    out = next(_misra_gries(k)(iter(batches)))
+    est = {t: n for t, n in zip(out["tag"], out["est"]) if t is not None}
+    total = int(out.loc[out["tag"].isna(), "est"].iloc[0])
+    exact = Counter(tags)
+    assert total == len(tags) and len(est) <= k
+    for t, n in exact.items():
+        assert 0 <= n - est.get(t, 0) <= len(tags) / (k + 1)
