@@ -34,7 +34,7 @@ _INDEX_BITS = np.uint64(28)
 _INDEX = np.uint64((1 << 28) - 1)
 
 
-def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
+def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     span = 1
     while 2 * span <= size:
         values = np.minimum(values[:-span], values[span:])
@@ -53,7 +53,7 @@ def stretches(words: text.Words, window: int) -> tuple[np.ndarray, ...]:
     runs = text.range_hash(text.mix(words.hashes), at, at + run)
     # of equal hashes the first run is chosen, which is the same one in equal windows
     keys = text.mix(runs, 3) & ~_INDEX | at.astype(np.uint64)
-    chosen = (_sliding_min(keys, window - run + 1) & _INDEX).astype(np.int64)[starts]
+    chosen = (sliding_min(keys, window - run + 1) & _INDEX).astype(np.int64)[starts]
     begins = np.flatnonzero(np.concatenate(([True], (chosen[1:] != chosen[:-1]) | (starts[1:] != starts[:-1] + 1))))
     many = np.diff(np.append(begins, len(starts)))
     first = starts[begins]
