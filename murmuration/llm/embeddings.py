@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmuration.llm.tables import stored
 from murmuration.operators.graph import connected_components
 
 SIMILAR = 0.98
@@ -66,8 +66,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     usable = F.col("label").isNotNull() & F.coalesce(
         F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False)
     ) & F.coalesce(F.exists("v", lambda x: x != 0), F.lit(False))
-    distinct = rows.where(usable).groupBy("label", "v").agg(
-        F.min("id").alias("first"), F.count("*").alias("copies")).persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = stored(rows.where(usable).groupBy("label", "v").agg(
+        F.min("id").alias("first"), F.count("*").alias("copies")), "vectors")
     shape = distinct.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width")).first()
     width = shape["width"] or 1
     sample = np.zeros((1, width))
@@ -92,9 +92,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
             ], ["first", "copies", "size", "label", "unit", "code", "keys"])
 
     label_type = distinct.schema["label"].dataType.simpleString()
-    coded = distinct.select("v", "first", "copies", F.size("v").alias("size"), "label").mapInArrow(
+    coded = stored(distinct.select("v", "first", "copies", F.size("v").alias("size"), "label").mapInArrow(
         encode, f"first bigint, copies bigint, size int, label {label_type}, unit binary, code bigint,"
-                " keys array<bigint>").persist(StorageLevel.MEMORY_AND_DISK)
+                " keys array<bigint>"), "codes")
     entry = ["label", "size", "table", "key"]
     filed = coded.select("first", "label", "size", F.posexplode("keys").alias("table", "key"))
     blocks = filed.groupBy(*entry).agg(F.count("*").alias("n")).where("n > 1").withColumn(
@@ -119,14 +119,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         if held is not None:
             yield from _compare_meetings(held, masks, threshold)
 
-    found = together.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
-        compare, "first bigint, linked bigint, root bigint").persist(StorageLevel.MEMORY_AND_DISK)
+    found = stored(together.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
+        compare, "first bigint, linked bigint, root bigint"), "links")
     linked = found.groupBy("first").agg(F.sum("linked").alias("linked"))
     groups = connected_components(found.where("first != root"), "first", "root").select(
         F.col("node").alias("first"), "component")
     classes = distinct.join(linked, "first", "left").join(groups, "first", "left").select(
-        F.col("label").alias("l"), F.col("v").alias("w"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n"),
-        F.coalesce("component", "first").alias("c"))
+        F.col("label").alias("l"), F.col("v").alias("w"), F.coalesce("component", "first").alias("c"),
+        (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n"))
     return rows.join(classes, (F.col("label") == F.col("l")) & (F.col("v") == F.col("w")), "left").select(
         F.col("id").alias(id_col), F.coalesce("n", F.lit(0)).alias("n_links"),
         F.coalesce("c", "id").alias("component_id"), (F.coalesce("c", "id") == F.col("id")).alias("kept"))

@@ -18,12 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.llm import text
 from murmuration.llm.quality import is_held_out
+from murmuration.llm.tables import stored
 
 DEPTH = 5
 FREQUENT_CONTEXT = 2e-5  # share of the training text; at most 50,000 contexts of each length reach it
@@ -190,7 +190,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     counting as one; ``score`` is the model's log10 probability.  Null texts are empty.  Without
     training text every byte is equally likely.
     """
-    counts = count_training_text(training.select(F.col(text_col).alias("text"))).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = stored(count_training_text(training.select(F.col(text_col).alias("text"))), "counts")
     words = counts.where("kind = 0").select("key", "n")
     sums = {r["kind"]: (r["n"], r["v"]) for r in counts.groupBy("kind").agg(
         F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
@@ -233,10 +233,10 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 ], ["id", "n_tokens", "base", "score", "rare"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+    scored = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         score, f"id {id_type}, n_tokens bigint, base double, score double,"
                " rare array<struct<key:bigint,spelled:float,last:boolean>>",
-    ).withColumn("row", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    ).withColumn("row", F.monotonically_increasing_id()), "scored")
     # words too rare for the tasks' own table meet their counts in a join
     share = (F.coalesce("n", F.lit(0)) + 0.1) / size
     mixed = (F.pow(F.lit(10.0), "spelled") + share * F.when(F.col("last"), float(end_share)).otherwise(1.0)) / 2

@@ -22,11 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.llm import text
+from murmuration.llm.tables import stored
 from murmuration.operators.graph import connected_components
 
 SHINGLE = 5
@@ -103,7 +103,7 @@ def _prefixes(representatives: DataFrame) -> DataFrame:
         F.array(*[prefix(seed) for seed in range(ORDERS)]).alias("orders"))
 
 
-def _linked(pairs: DataFrame, prefixes: DataFrame, docs: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, prefixes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(x, y)`` that pass all orders and whose texts overlap enough."""
     side = prefixes.select("id", "orders")
     passing = pairs.join(side.toDF("x", "of_x"), "x").join(side.toDF("y", "of_y"), "y").where(
@@ -121,7 +121,7 @@ def _linked(pairs: DataFrame, prefixes: DataFrame, docs: DataFrame) -> DataFrame
                     linked.append(100 * both >= 80 * (len(mine) + len(theirs) - both))
                 yield pa.RecordBatch.from_arrays(part.columns[:2], ["x", "y"]).filter(pa.array(linked))
 
-    return passing.join(docs.toDF("x", "text_x"), "x").join(docs.toDF("y", "text_y"), "y").select(
+    return passing.join(texts.toDF("x", "text_x"), "x").join(texts.toDF("y", "text_y"), "y").select(
         "x", "y", "text_x", "text_y").mapInArrow(verify, "x bigint, y bigint")
 
 
@@ -138,10 +138,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     docs = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    profile = _profile(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    profile = stored(_profile(docs), "shingles")
     same = profile.where("size > 0").groupBy("size", "a", "b").agg(F.min("id").alias("class"))
     representatives = profile.join(same.select(F.col("class").alias("id")).distinct(), "id", "left_semi")
-    prefixes = _prefixes(representatives.dropDuplicates(["id"])).persist(StorageLevel.MEMORY_AND_DISK)
+    prefixes = stored(_prefixes(representatives.dropDuplicates(["id"])), "prefixes")
 
     # who meets: one row per document and token of its first prefix
     meeting = prefixes.select("id", "size", "odd", F.explode(F.col("orders")[0]).alias("token"))
@@ -149,8 +149,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     similar_size = (5 * F.col("size") >= 4 * F.col("p.size")) & (5 * F.col("p.size") >= 4 * F.col("size"))
     pairs = meeting.join(typical, "token").where((F.col("id") != F.col("p.id")) & similar_size).select(
         F.col("id").alias("x"), F.col("p.id").alias("y")).distinct()
-    links = _linked(pairs, prefixes, docs).persist(StorageLevel.MEMORY_AND_DISK)
-    groups = connected_components(links, "x", "y").select(F.col("node").alias("id"), "component")
+    # few documents can have a partner; only their texts move again
+    texts = stored(docs.join(prefixes.select("id"), "id", "left_semi"), "texts")
+    links = stored(_linked(pairs, prefixes, texts), "links")
+    groups = stored(connected_components(links, "x", "y"), "groups").select(F.col("node").alias("id"), "component")
 
     # what still meets in different groups is compared in full
     grouped = meeting.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -164,9 +166,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "component_x != component_y and (component_y = main or id_x < id_y)"
         " and 5 * size_x >= 4 * size_y and 5 * size_y >= 4 * size_x").select(
         F.col("id_x").alias("x"), F.col("id_y").alias("y")).distinct().join(pairs, ["x", "y"], "left_anti")
-    late = _linked(left, prefixes, docs)
-    all_links = links.unionByName(late)
-    groups = connected_components(all_links, "x", "y").select(F.col("node").alias("class"), "component")
+    late = stored(_linked(left, prefixes, texts), "links")
+    groups = connected_components(stored(links.unionByName(late), "links"), "x", "y").select(
+        F.col("node").alias("class"), "component")
     classes = same.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
     return profile.join(classes, ["size", "a", "b"], "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),

@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.llm import text
+from murmuration.llm.tables import stored
 
 WINDOW = 35
 RUN = 16  # words of the run a window is filed under
@@ -81,7 +81,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     found = docs.mapInArrow(find, "id bigint, first int, many int, run bigint, whole bigint")
     again = found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
-    filed = found.join(again, "run").persist(StorageLevel.MEMORY_AND_DISK)
+    filed = stored(found.join(again, "run"), "stretches")
     different = filed.groupBy("run", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "first", "many")).alias("one"))
     mixed = different.groupBy("run").agg(F.count("*").alias("kinds")).where("kinds > 1").select("run")

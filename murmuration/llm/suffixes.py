@@ -16,12 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.llm import text
 from murmuration.llm.repeats import sliding_min
+from murmuration.llm.tables import stored
 
 SHORTEST = 35  # words of the shortest repeat that is reported
 FOUND = 50  # repeats of so many words are always found
@@ -66,8 +67,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     pa.array((first - words.first[owner]).astype(np.int32)),
                 ], ["head", "key", "id", "at"])
 
-    suffixes = docs.mapInArrow(keep, "head bigint, key bigint, id bigint, at int").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    suffixes = stored(docs.mapInArrow(keep, "head bigint, key bigint, id bigint, at int"), "suffixes")
     order = ["head", "key", "id", "at"]
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,9 +89,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         if last is not None:
             yield _pairs([last[1]], [last[2]], [None], [None], [last[0]], 2 * part + 1)
 
-    found = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        neighbours, "x bigint, at_x int, y bigint, at_y int, key bigint, edge int").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    found = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        neighbours, "x bigint, at_x int, y bigint, at_y int, key bigint, edge int"), "neighbours")
     # two rows per partition: equal suffixes may stand on both sides of a border
     edges = Window.orderBy("edge")
     across = found.where("edge >= 0").select(
