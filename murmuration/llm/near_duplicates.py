@@ -3,12 +3,11 @@
 Two such documents share so many shingles that they must meet in a short prefix of
 their shingles under *every* global order.  The join uses several orders:
 
-1. By a hash.  Only the lowest third of each document's shingles leaves its task, and
-   only those are counted over the corpus.
+1. By a hash.  Only the lowest third of each document's shingles leaves its task.  Most
+   documents share too few of them with any other and drop out; the shingles of the rest
+   are then counted in full, which tells how similar a document can be to any other.
 2. By how many documents have the shingle, rarest first, with ties broken by different
-   hashes for each further order.  Shingles no other document has can't connect
-   anything, so most documents drop out here, and passages that very many documents
-   share come last.
+   hashes for each further order.  Passages that very many documents share come last.
 
 Exact copies are joined to one representative first.  Documents that meet are compared
 with the most typical document of their meeting point, not with each other; only what
@@ -81,17 +80,39 @@ def _profile(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, size bigint, a bigint, b bigint, low array<bigint>")
 
 
-def _prefixes(representatives: DataFrame) -> DataFrame:
-    """``(id, size, odd, orders)``: each document's prefix under every order by rarity.
+def _unshared(tokens: DataFrame) -> DataFrame:
+    """``(id, odd)``: how many of each document's ``token`` rows no other document has."""
+    return tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy(
+        "id").agg(F.count("*").alias("odd"))
 
-    ``odd`` counts the shingles in ``low`` that no other document has.  Documents that can't have a
-    partner are left out.
-    """
+
+def _all_shingles(docs: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text.slices(batch.column(1)):
+                hashes, first = shingle_sets(data, offsets)
+                owner = np.repeat(np.arange(end - row), np.diff(first))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row).take(pa.array(owner)),
+                                                  pa.array(hashes.view(np.int64))], ["id", "token"])
+
+    return docs.select("id", "text").mapInArrow(run, "id bigint, token bigint")
+
+
+def _can_link(x: str, y: str) -> str:
+    """SQL: whether two documents could overlap enough if they shared all that others have of them too."""
+    most = f"least(size_{x} - odd_{x}, size_{y} - odd_{y})"
+    return f"100 * {most} >= 80 * (size_{x} + size_{y} - {most})"
+
+
+LEAST_IN_LOW = "1 + floor(floor((4 * size + 4) / 5) / 10)"  # what partners share within ``low``, see _profile
+
+
+def _prefixes(representatives: DataFrame) -> DataFrame:
+    """``(id, size, odd, orders)``: each document's prefix under every order by rarity."""
     tokens = representatives.select("id", F.explode("low").alias("token"))
     known = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     shared = tokens.join(known, "token").groupBy("id").agg(F.collect_list(F.struct("df", "token")).alias("shared"))
-    least = 1 + F.floor(F.floor((4 * F.col("size") + 4) / 5) / 10)  # common within ``low``, see _profile
-    length = F.size("shared") - least + 1
+    length = F.size("shared") - F.expr(LEAST_IN_LOW) + 1
 
     def prefix(seed: int) -> Column:
         ranked = F.array_sort(F.transform("shared", lambda s: F.struct(
@@ -99,7 +120,7 @@ def _prefixes(representatives: DataFrame) -> DataFrame:
         return F.slice(ranked, F.lit(1), length.cast("int"))["token"]
 
     return representatives.join(shared, "id").where(length > 0).select(
-        "id", "size", (F.size("low") - F.size("shared")).alias("odd"),
+        "id", "size", "odd",
         F.array(*[prefix(seed) for seed in range(ORDERS)]).alias("orders"))
 
 
@@ -140,17 +161,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     profile = stored(_profile(docs), "shingles")
     same = profile.where("size > 0").groupBy("size", "a", "b").agg(F.min("id").alias("class"))
-    representatives = profile.join(same.select(F.col("class").alias("id")).distinct(), "id", "left_semi")
-    prefixes = stored(_prefixes(representatives.dropDuplicates(["id"])), "prefixes")
+    one_each = profile.join(same.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    odd = _unshared(one_each.select("id", F.explode("low").alias("token")))
+    close = one_each.join(odd, "id", "left").where(
+        f"size(low) - coalesce(odd, 0) >= {LEAST_IN_LOW}").drop("odd", "a", "b")
+    # few documents are left; only their texts move
+    texts = stored(docs.join(close, "id").dropDuplicates(["id"]), "texts")
+    odd = _unshared(_all_shingles(texts))
+    close = texts.drop("text").join(odd, "id", "left").withColumn("odd", F.coalesce("odd", F.lit(0))).where(
+        "5 * (size - odd) >= 4 * size")
+    prefixes = stored(_prefixes(close), "prefixes")
+    texts = texts.select("id", "text")
 
     # who meets: one row per document and token of its first prefix
     meeting = prefixes.select("id", "size", "odd", F.explode(F.col("orders")[0]).alias("token"))
-    typical = meeting.groupBy("token").agg(F.min(F.struct("odd", "id", "size")).alias("p"))
-    similar_size = (5 * F.col("size") >= 4 * F.col("p.size")) & (5 * F.col("p.size") >= 4 * F.col("size"))
-    pairs = meeting.join(typical, "token").where((F.col("id") != F.col("p.id")) & similar_size).select(
-        F.col("id").alias("x"), F.col("p.id").alias("y")).distinct()
-    # few documents can have a partner; only their texts move again
-    texts = stored(docs.join(prefixes.select("id"), "id", "left_semi"), "texts")
+    typical = meeting.groupBy("token").agg(F.min(F.struct("odd", "id", "size")).alias("p")).select(
+        "token", F.col("p.id").alias("id_y"), F.col("p.size").alias("size_y"), F.col("p.odd").alias("odd_y"))
+    pairs = meeting.toDF("id_x", "size_x", "odd_x", "token").join(typical, "token").where(
+        "id_x != id_y and " + _can_link("x", "y")).select(F.col("id_x").alias("x"), F.col("id_y").alias("y")).distinct()
     links = stored(_linked(pairs, prefixes, texts), "links")
     groups = stored(connected_components(links, "x", "y"), "groups").select(F.col("node").alias("id"), "component")
 
@@ -158,13 +186,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     grouped = meeting.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("token").agg(
         F.min(F.struct("odd", "id", "component")).alias("p"), F.min("component").alias("low"),
-        F.max("component").alias("high")).where("low < high").select("token", F.col("p.component").alias("main"))
+        F.max("component").alias("high")).where("low < high").select(
+        "token", F.col("p.component").alias("main"), F.col("p.odd").alias("fewest"))
     rest = grouped.join(mixed, "token")
-    x, y = (rest.select("token", "main", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "component")])
-            for s in "xy")
-    left = x.where("component_x != main").drop("main").join(y, "token").where(
-        "component_x != component_y and (component_y = main or id_x < id_y)"
-        " and 5 * size_x >= 4 * size_y and 5 * size_y >= 4 * size_x").select(
+    x, y = (rest.select("token", "main", "fewest", *[F.col(c).alias(f"{c}_{s}") for c in (
+        "id", "size", "odd", "component")]) for s in "xy")
+    # a document that can't link even with the most typical one of its meeting point needs no comparison
+    open_ = x.where("component_x != main and 100 * (size_x - odd_x) >= 80 * (size_x + fewest)").drop("main", "fewest")
+    left = open_.join(y, "token").where(
+        "component_x != component_y and (component_y = main or id_x < id_y) and " + _can_link("x", "y")).select(
         F.col("id_x").alias("x"), F.col("id_y").alias("y")).distinct().join(pairs, ["x", "y"], "left_anti")
     late = stored(_linked(left, prefixes, texts), "links")
     groups = connected_components(stored(links.unionByName(late), "links"), "x", "y").select(
