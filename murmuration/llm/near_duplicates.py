@@ -10,9 +10,9 @@ their shingles under *every* global order.  The join uses several orders:
    hashes for each further order.  Passages that very many documents share come last.
 
 Exact copies are joined to one representative first.  Documents that meet are compared
-with the most typical document of their meeting point, not with each other; only what
-stays unconnected after that is compared pairwise.  So a large group of copies costs
-one comparison per document, and no link that connects two groups is missed.
+with two documents of their meeting point, not with each other; only what stays
+unconnected after that is compared pairwise.  So a large group of copies costs a few
+comparisons per document, and no link that connects two groups is missed.
 """
 
 from __future__ import annotations
@@ -175,7 +175,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # who meets: one row per document and token of its first prefix
     meeting = prefixes.select("id", "size", "odd", F.explode(F.col("orders")[0]).alias("token"))
-    typical = meeting.groupBy("token").agg(F.min(F.struct("odd", "id", "size")).alias("p")).select(
+    # the most typical document of each meeting point, and one that differs from point to point
+    typical = meeting.groupBy("token").agg(
+        F.min(F.struct("odd", "id", "size")).alias("p"),
+        F.min(F.struct(F.xxhash64("token", "id"), "odd", "id", "size")).alias("q")).select(
+        "token", F.explode(F.array("p", F.struct("q.odd", "q.id", "q.size"))).alias("p")).select(
         "token", F.col("p.id").alias("id_y"), F.col("p.size").alias("size_y"), F.col("p.odd").alias("odd_y"))
     pairs = meeting.toDF("id_x", "size_x", "odd_x", "token").join(typical, "token").where(
         "id_x != id_y and " + _can_link("x", "y")).select(F.col("id_x").alias("x"), F.col("id_y").alias("y")).distinct()
