@@ -27,13 +27,16 @@ _JSON_WS = "[ \\t\\n\\r]*"
 
 
 def parse_once(df: DataFrame, value: str = "value") -> DataFrame:
-    """Append the parsed ``[value]`` VARIANT as column ``_parsed``.
+    """Append the parsed ``[value, hash of value]`` VARIANT as column ``_parsed``.
+
+    The parser ignores what follows the first closing bracket; a record that closes it
+    early loses the hash, which tells such records apart.
 
     The parse sits in a Generate node, which Catalyst never inlines into later
     filters or projections, so each record is parsed once however many fields
     and predicates read it.
     """
-    wrapped = F.expr(f"try_parse_json(concat('[', `{value}`, ']'))")
+    wrapped = F.expr(f"try_parse_json(concat('[', `{value}`, ',', xxhash64(`{value}`), ']'))")
     return df.select("*", F.inline(F.array(F.struct(wrapped.alias(PARSED)))))
 
 
@@ -58,7 +61,7 @@ def is_single_object(value: str = "value") -> Column:
     v = F.col(value)
     return (
         F.col(PARSED).isNotNull()
-        & F.expr(f"variant_get({PARSED}, '$[1]')").isNull()
+        & F.coalesce(F.expr(f"try_variant_get({PARSED}, '$[1]', 'bigint') = xxhash64(`{value}`)"), F.lit(False))
         & v.rlike("^" + _JSON_WS + "\\{")
         & v.rlike("\\}" + _JSON_WS + "$")
     )
@@ -114,6 +117,11 @@ def integer_member(path: str) -> Column:
     )
 
 
+def only_digits(text: Column) -> Column:
+    """True for a non-empty string of ASCII digits; ``$`` would also accept a final newline."""
+    return (text != "") & ~text.rlike("[^0-9]")
+
+
 def id_member(path: str, max_value: int | None = None) -> Column:
     """A non-negative BIGINT sent either as a JSON integer or as a string of ASCII digits.
 
@@ -121,7 +129,7 @@ def id_member(path: str, max_value: int | None = None) -> Column:
     BIGINT (or beyond ``max_value`` when given).
     """
     text = raw_text(path)
-    usable = type_of(path).isin("BIGINT", "STRING") & text.rlike("^[0-9]+$")
+    usable = type_of(path).isin("BIGINT", "STRING") & only_digits(text)
     as_long = F.when(usable, text.try_cast("bigint"))
     if max_value is not None:
         as_long = F.when(as_long <= F.lit(max_value), as_long)

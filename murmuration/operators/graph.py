@@ -48,6 +48,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         e, shape = small, new_shape
         if not changed:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     # after convergence every non-root node points to its component's minimum
     labels = e.select(F.col("u").alias("n"), F.col("v").alias("component"))
     return nodes.join(labels, "n", "left").select(

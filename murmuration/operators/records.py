@@ -40,14 +40,11 @@ def _outcome(ok_json: Column, id_: Column, ts: Column, created: Column, text: Co
     )
 
 
-_DIGITS = "^[0-9]+$"
-
-
 def _digits_to_long(kind: Column, text: Column, max_value: int | None = None) -> Column:
     # a JSON integer within BIGINT parses as BIGINT; a float with a zero
     # fraction (5.0, -0.0) parses as DECIMAL(p,0), like integers beyond BIGINT,
     # and is no integer literal; strings must be ASCII digits
-    usable = kind.isin("BIGINT", "STRING") & text.rlike(_DIGITS)
+    usable = kind.isin("BIGINT", "STRING") & J.only_digits(text)
     value = F.when(usable, text.try_cast("bigint"))
     return value if max_value is None else F.when(value <= F.lit(max_value), value)
 
@@ -182,14 +179,14 @@ def document_json(value: str = "value") -> Column:
     ``retweet`` is JSON null when the tweet has none; every other member keeps
     its value.  When none of the three names occurs anywhere in the record as
     a quoted string, no member can carry them, so the members are appended to
-    the record's own text (whose numbers and escapes stay as sent).  Otherwise
+    the record's own text (whose numbers and escapes stay as sent), unless escaped
+    letters could spell a name in another way.  Otherwise
     the object is rebuilt from its parsed form without the old members.
     """
     v = F.col(value)
-    clean = None
+    clean = ~v.rlike(r"\\u00[567]")
     for name in _DOC_MEMBERS:
-        absent = ~v.contains(f'"{name}"')
-        clean = absent if clean is None else clean & absent
+        clean = clean & ~v.contains(f'"{name}"')
     # JSON white space, spelled as Spark SQL string escapes
     trimmed = f"trim(TRAILING ' \\t\\n\\r' FROM `{value}`)"
     appended = F.concat(

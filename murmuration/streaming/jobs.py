@@ -322,7 +322,8 @@ def migrate(wide: DataFrame, target_path: str, rejects_path: str) -> None:
         (
             store_plans.migrated_rows(outcomes)
             .hint("rebalance", *DAY_PARTITIONS)
-            .write.mode("overwrite").partitionBy(*DAY_PARTITIONS).parquet(target_path)
+            .write.mode("overwrite").option("partitionOverwriteMode", "static")
+            .partitionBy(*DAY_PARTITIONS).parquet(target_path)
         )
         store_plans.rejected_rows(outcomes).write.mode("overwrite").parquet(rejects_path)
     finally:

@@ -64,7 +64,8 @@ class KeyedTable:
         seeded = rows.withColumn(self.order, F.lit(None).cast("bigint")).select(*cols)
         (
             seeded.hint("rebalance", *self.partition_by)
-            .write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path)
+            .write.mode("overwrite").option("partitionOverwriteMode", "static")
+            .partitionBy(*self.partition_by).parquet(self.path)
         )
 
     def touched(self, incoming: DataFrame) -> list:
@@ -147,7 +148,8 @@ class InsertOnlyTable:
     def seed(self, rows: DataFrame) -> None:
         (
             self._with_range(rows.select(*self.columns)).hint("rebalance", "key_range")
-            .write.mode("overwrite").partitionBy("key_range").parquet(self.path)
+            .write.mode("overwrite").option("partitionOverwriteMode", "static")
+            .partitionBy("key_range").parquet(self.path)
         )
 
     def key_bounds(self, incoming: DataFrame) -> DataFrame:

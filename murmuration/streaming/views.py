@@ -64,10 +64,8 @@ def hourly_counts_stream(topic_stream: DataFrame) -> DataFrame:
     """Per (one-hour event-time window, tweet id): kept records, as a streaming aggregation."""
     kept = R.kept(R.parse_records(topic_stream)).select("seq", "arrived_at", "id", "timestamp_ms")
     return (
-        # copies of a record share seq and arrival time; the arrival watermark
-        # only lets Spark forget seqs it has seen, no event is ever late for it
-        kept.withWatermark("arrived_at", "1 hour")
-        .dropDuplicates(["seq", "arrived_at"])
+        # files may land in any order of arrival times, so no watermark may forget or drop a record
+        kept.dropDuplicates(["seq", "arrived_at"])
         .groupBy(F.window(_event_time(), "1 hour").alias("w"), "id")
         .agg(F.count("*").alias("records"))
         .select(
@@ -102,8 +100,7 @@ def batch_outcomes_stream(topic_stream: DataFrame) -> DataFrame:
     recs = R.parse_records(topic_stream).select("seq", "arrived_at", "outcome")
     o = F.col("outcome")
     return (
-        recs.withWatermark("arrived_at", "1 hour")
-        .dropDuplicates(["seq", "arrived_at"])
+        recs.dropDuplicates(["seq", "arrived_at"])
         .groupBy(F.window("arrived_at", f"{BATCH_MS // 1000} seconds").alias("w"))
         .agg(
             F.count("*").alias("records"),

@@ -40,6 +40,12 @@ EDGE_ROWS = [
     (24, '{"id":24,"timestamp_ms":"253402300800000","created_at":"c","text":"t","user":{"screen_name":"a"}}'),
     (25, '{"a":1,"a":{"b":1}}'),
     (26, "{'id':26}"),
+    # text that closes the parser's array early, a digit string with a newline, an escaped member name
+    (40, '{"id":40,"timestamp_ms":"1","created_at":"c","text":"t","user":{"screen_name":"a"}}]}'),
+    (41, '{"id":41,"timestamp_ms":"1","created_at":"c","text":"t","user":{"screen_name":"a"}}],[{}'),
+    (42, '{"id":42,"timestamp_ms":"1","created_at":"c","text":"t","user":{"screen_name":"a"}} ] junk }'),
+    (43, '{"id":"43\\n","timestamp_ms":"1","created_at":"c","text":"t","user":{"screen_name":"a"}}'),
+    (44, '{"id":44,"timestamp_ms":"1","created_at":"c","text":"t","user":{"screen_name":"a"},"\\u005fid":7}'),
 ]
 
 
@@ -78,6 +84,9 @@ def test_document_members_replaced(edge_topic):
     doc = json.loads(p.select(R.document_json().alias("d")).first().d)
     assert doc["_id"] == 20 and doc["retweet"] is False and doc["tweet_handle"] == "a"
     assert doc["retweeted_status"] == {"in_reply_to_status_id": 5}
+    escaped = R.parse_records(edge_topic).where(F.col("seq") == 44).select(R.document_json().alias("d")).first().d
+    names = json.loads(escaped, object_pairs_hook=lambda pairs: [k for k, _ in pairs])
+    assert names.count("_id") == 1
 
 
 def test_classification_matches_oracle(spark, root):
