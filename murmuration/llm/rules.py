@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmuration.llm.tables import stored
+
 WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 HOST_LIMIT = 0.5  # a host is rejected if more of its documents than this are expected to fail
@@ -91,7 +93,8 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Documents of a host, however many, stay where they are: hosts are counted where the rows lie
     and their rates joined back, split by Spark if one host holds much of the data.
     """
-    judged = document_rules(docs, id_col, text_col, host_col)
+    # hosts and documents both read the judgements, which cost far more than these narrow rows
+    judged = stored(document_rules(docs, id_col, text_col, host_col), "judged")
     rates = host_rates(judged).select(F.col("host").alias("_host"), F.col("rate").alias("host_rate"))
     return judged.join(rates, F.col("host").eqNullSafe(F.col("_host")), "left").drop("_host").withColumn(
         "kept", ~F.col("base_failed") & (F.col("host_rate") <= host_limit))
