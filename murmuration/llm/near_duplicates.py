@@ -10,9 +10,10 @@ their shingles under *every* global order.  The join uses several orders:
    hashes for each further order.  Passages that very many documents share come last.
 
 Exact copies are joined to one representative first.  Documents that meet are compared
-with two documents of their meeting point, not with each other; only what stays
-unconnected after that is compared pairwise.  So a large group of copies costs a few
-comparisons per document, and no link that connects two groups is missed.
+with the most typical document of their meeting point, not with each other.  Only those
+that stay in different groups are compared pairwise, and their distances to that typical
+document rule out most of these pairs.  So a large group of copies costs a few comparisons
+per document, and no link that connects two groups is missed.
 """
 
 from __future__ import annotations
@@ -124,32 +125,57 @@ def _prefixes(representatives: DataFrame) -> DataFrame:
         F.array(*[prefix(seed) for seed in range(ORDERS)]).alias("orders"))
 
 
-def _linked(pairs: DataFrame, prefixes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``(x, y)`` that pass all orders and whose texts overlap enough."""
+def _compared(pairs: DataFrame, prefixes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(x, y, differ, linked)`` for the pairs that pass all orders: how many shingles only one of them has."""
     side = prefixes.select("id", "orders")
     passing = pairs.join(side.toDF("x", "of_x"), "x").join(side.toDF("y", "of_y"), "y").where(
         F.forall(F.arrays_zip("of_x", "of_y"), lambda o: F.arrays_overlap(o["of_x"], o["of_y"]))).select("x", "y")
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text.slices(batch.column(2)):
                 part = batch.slice(row, end - row)
                 own, first = shingle_sets(data, offsets)
-                linked = []
+                differ, total = [], []
                 other = (s for _, _, d, o in text.slices(part.column(3)) for s in _each(*shingle_sets(d, o)))
                 for mine, theirs in zip(_each(own, first), other):
-                    both = len(np.intersect1d(mine, theirs, assume_unique=True))
-                    linked.append(100 * both >= 80 * (len(mine) + len(theirs) - both))
-                yield pa.RecordBatch.from_arrays(part.columns[:2], ["x", "y"]).filter(pa.array(linked))
+                    total.append(len(mine) + len(theirs))
+                    differ.append(total[-1] - 2 * len(np.intersect1d(mine, theirs, assume_unique=True)))
+                linked = 9 * np.array(differ) <= np.array(total)  # the same as 100 * shared >= 80 * union
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:2], pa.array(differ, pa.int64()), pa.array(linked)], ["x", "y", "differ", "linked"])
 
     return passing.join(texts.toDF("x", "text_x"), "x").join(texts.toDF("y", "text_y"), "y").select(
-        "x", "y", "text_x", "text_y").mapInArrow(verify, "x bigint, y bigint")
+        "x", "y", "text_x", "text_y").mapInArrow(compare, "x bigint, y bigint, differ bigint, linked boolean")
 
 
 def _each(values: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     return np.split(values, first[1:-1])
 
 
+def _open_pairs(members: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs ``(x, y)`` of one centre's members in different groups that may still link.
+
+    Let D(x) be the shingles that only one of x and the centre has.  x and y differ by |D(x)| + |D(y)|
+    less twice what D(x) and D(y) share, and the shingles that y alone has are in D(y) but never shared.
+    So they differ by at least |D(x)| - |D(y)| + 2 * odd(y).  A document too far from its centre is thus
+    too far from the centre's other edited copies as well, and a large group of copies leaves few pairs.
+    """
+    at_most = "size + size_c"
+    at_least = "size + size_c - 2 * least(size - odd, size_c - odd_c)"  # for members not compared
+    known = members.join(compared.select(F.col("x").alias("id"), F.col("y").alias("centre"), "differ"),
+                         ["id", "centre"], "left").select(
+        "id", "centre", "size", "odd", F.expr(f"coalesce(differ, {at_least})").alias("least"),
+        F.expr(f"coalesce(differ, {at_most})").alias("most"))
+    known = known.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).join(
+        groups.toDF("centre", "main"), "centre", "left").withColumn("main", F.coalesce("main", "centre"))
+    x, y = (known.select("centre", *[F.col(c).alias(f"{c}_{s}") for c in known.columns if c != "centre"]) for s in "xy")
+    return x.where("component_x != main_x").join(y, "centre").where(
+        "component_x != component_y and (component_y = main_y or id_x < id_y) and " + _can_link("x", "y") + """
+        and 9 * greatest(least_x - most_y + 2 * odd_y, least_y - most_x + 2 * odd_x) <= size_x + size_y""").select(
+        F.col("id_x").alias("x"), F.col("id_y").alias("y")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)`` per row; ids are integers.
 
@@ -173,35 +199,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     prefixes = stored(_prefixes(close), "prefixes")
     texts = texts.select("id", "text")
 
-    # who meets: one row per document and token of its first prefix
+    # who meets: one row per document and token of its first prefix, then per document and the most
+    # typical document of a meeting point, its centre
     meeting = prefixes.select("id", "size", "odd", F.explode(F.col("orders")[0]).alias("token"))
-    # the most typical document of each meeting point, and one that differs from point to point
-    typical = meeting.groupBy("token").agg(
-        F.min(F.struct("odd", "id", "size")).alias("p"),
-        F.min(F.struct(F.xxhash64("token", "id"), "odd", "id", "size")).alias("q")).select(
-        "token", F.explode(F.array("p", F.struct("q.odd", "q.id", "q.size"))).alias("p")).select(
-        "token", F.col("p.id").alias("id_y"), F.col("p.size").alias("size_y"), F.col("p.odd").alias("odd_y"))
-    pairs = meeting.toDF("id_x", "size_x", "odd_x", "token").join(typical, "token").where(
-        "id_x != id_y and " + _can_link("x", "y")).select(F.col("id_x").alias("x"), F.col("id_y").alias("y")).distinct()
-    links = stored(_linked(pairs, prefixes, texts), "links")
+    centres = meeting.groupBy("token").agg(F.min(F.struct("odd", "id", "size")).alias("c")).select(
+        "token", F.col("c.id").alias("centre"), F.col("c.size").alias("size_c"), F.col("c.odd").alias("odd_c"))
+    members = stored(meeting.join(centres, "token").where("id != centre").drop("token").distinct(), "members")
+    near = members.toDF("x", "size_x", "odd_x", "y", "size_y", "odd_y").where(_can_link("x", "y")).select("x", "y")
+    compared = stored(_compared(near, prefixes, texts), "compared")
+    links = compared.where("linked").select("x", "y")
     groups = stored(connected_components(links, "x", "y"), "groups").select(F.col("node").alias("id"), "component")
 
-    # what still meets in different groups is compared in full
-    grouped = meeting.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("token").agg(
-        F.min(F.struct("odd", "id", "component")).alias("p"), F.min("component").alias("low"),
-        F.max("component").alias("high")).where("low < high").select(
-        "token", F.col("p.component").alias("main"), F.col("p.odd").alias("fewest"))
-    rest = grouped.join(mixed, "token")
-    x, y = (rest.select("token", "main", "fewest", *[F.col(c).alias(f"{c}_{s}") for c in (
-        "id", "size", "odd", "component")]) for s in "xy")
-    # a document that can't link even with the most typical one of its meeting point needs no comparison
-    open_ = x.where("component_x != main and 100 * (size_x - odd_x) >= 80 * (size_x + fewest)").drop("main", "fewest")
-    left = open_.join(y, "token").where(
-        "component_x != component_y and (component_y = main or id_x < id_y) and " + _can_link("x", "y")).select(
-        F.col("id_x").alias("x"), F.col("id_y").alias("y")).distinct().join(pairs, ["x", "y"], "left_anti")
-    late = stored(_linked(left, prefixes, texts), "links")
-    groups = connected_components(stored(links.unionByName(late), "links"), "x", "y").select(
+    # members of one centre that are still in different groups are compared with each other
+    late = stored(_compared(_open_pairs(members, compared, groups), prefixes, texts), "late")
+    groups = connected_components(links.unionByName(late.where("linked").select("x", "y")), "x", "y").select(
         F.col("node").alias("class"), "component")
     classes = same.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
     return profile.join(classes, ["size", "a", "b"], "left").select(
