@@ -18,7 +18,7 @@ per document, and no link that connects two groups is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.llm import text
-from murmuration.llm.tables import stored
+from murmuration.llm.tables import stored, temporary_tables
 from murmuration.operators.graph import connected_components
 
 SHINGLE = 5
@@ -185,18 +185,32 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     docs = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    profile = stored(_profile(docs), "shingles")
-    same = profile.where("size > 0").groupBy("size", "a", "b").agg(F.min("id").alias("class"))
-    one_each = profile.join(same.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    odd = _unshared(one_each.select("id", F.explode("low").alias("token")))
-    close = one_each.join(odd, "id", "left").where(
-        f"size(low) - coalesce(odd, 0) >= {LEAST_IN_LOW}").drop("odd", "a", "b")
-    # few documents are left; only their texts move
-    texts = stored(docs.join(close, "id").dropDuplicates(["id"]), "texts")
+    spark = docs.sparkSession
+    with temporary_tables(spark) as store:
+        with temporary_tables(spark) as store_briefly:
+            shingles = store_briefly(_profile(docs), "shingles")
+            profile = stored(shingles.drop("low"), "sets")
+            same = profile.where("size > 0").groupBy("size", "a", "b").agg(F.min("id").alias("class"))
+            one_each = shingles.drop("a", "b").join(
+                same.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+            odd = _unshared(one_each.select("id", F.explode("low").alias("token")))
+            close = one_each.join(odd, "id", "left").where(
+                f"size(low) - coalesce(odd, 0) >= {LEAST_IN_LOW}").drop("odd")
+            # few documents are left; only their texts are kept
+            texts = store(docs.join(close, "id").dropDuplicates(["id"]), "texts")
+        groups = stored(_group(texts, store), "groups")
+    classes = same.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    return profile.join(classes, ["size", "a", "b"], "left").select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
+        F.coalesce("component", "id").alias("component_id"))
+
+
+def _group(texts: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``(class, component)`` of the linked documents among ``texts``, rows ``(id, text, size, low)``."""
     odd = _unshared(_all_shingles(texts))
     close = texts.drop("text").join(odd, "id", "left").withColumn("odd", F.coalesce("odd", F.lit(0))).where(
         "5 * (size - odd) >= 4 * size")
-    prefixes = stored(_prefixes(close), "prefixes")
+    prefixes = store(_prefixes(close), "prefixes")
     texts = texts.select("id", "text")
 
     # who meets: one row per document and token of its first prefix, then per document and the most
@@ -204,20 +218,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     meeting = prefixes.select("id", "size", "odd", F.explode(F.col("orders")[0]).alias("token"))
     centres = meeting.groupBy("token").agg(F.min(F.struct("odd", "id", "size")).alias("c")).select(
         "token", F.col("c.id").alias("centre"), F.col("c.size").alias("size_c"), F.col("c.odd").alias("odd_c"))
-    members = stored(meeting.join(centres, "token").where("id != centre").drop("token").distinct(), "members")
+    members = store(meeting.join(centres, "token").where("id != centre").drop("token").distinct(), "members")
     near = members.toDF("x", "size_x", "odd_x", "y", "size_y", "odd_y").where(_can_link("x", "y")).select("x", "y")
-    compared = stored(_compared(near, prefixes, texts), "compared")
+    compared = store(_compared(near, prefixes, texts), "compared")
     links = compared.where("linked").select("x", "y")
-    groups = stored(connected_components(links, "x", "y"), "groups").select(F.col("node").alias("id"), "component")
+    groups = store(connected_components(links, "x", "y"), "groups").select(F.col("node").alias("id"), "component")
 
     # members of one centre that are still in different groups are compared with each other
-    late = stored(_compared(_open_pairs(members, compared, groups), prefixes, texts), "late")
-    groups = connected_components(links.unionByName(late.where("linked").select("x", "y")), "x", "y").select(
+    late = store(_compared(_open_pairs(members, compared, groups), prefixes, texts), "late")
+    return connected_components(links.unionByName(late.where("linked").select("x", "y")), "x", "y").select(
         F.col("node").alias("class"), "component")
-    classes = same.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    return profile.join(classes, ["size", "a", "b"], "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-        F.coalesce("component", "id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
