@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # text handled at once; bounds the temporaries, not the documents
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
 _IS_SPACE = np.zeros(256, dtype=bool)
