@@ -17,9 +17,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from murmuration.plans import feed as feed_plans
 from murmuration.sources import replay
 from murmuration.streaming import jobs
 from murmuration.streaming.stores import BatchLog
@@ -55,6 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     rec.add_argument("--checkpoint", required=True)
     rec.add_argument("--lo", type=int, required=True)
     rec.add_argument("--hi", type=int, required=True)
+    com = sub.add_parser("compact", help="write the wide table's current rows to a new folder, in few files per day")
+    com.add_argument("--wide", required=True)
+    com.add_argument("--out", required=True)
     mig = sub.add_parser("migrate", help="rebuild the wide table under the new schema")
     mig.add_argument("--wide", required=True)
     mig.add_argument("--out", required=True)
@@ -83,12 +84,9 @@ def main(argv: list[str] | None = None) -> None:
         )
         if args.user is not None:
             reader = reader.option("user", args.user).option("password", args.password or "")
-        fetched = reader.load()
-        outcomes = feed_plans.fetch_outcomes(fetched)
-        lines = feed_plans.published_lines(fetched, feed_plans.chosen_replay(outcomes))
-        lines.write.mode("append").parquet(f"{args.out}/topic")
-        unserved = outcomes.groupBy(*feed_plans.SLICE).agg(F.bool_or("decodable").alias("served"))
-        unserved.where(~F.col("served")).drop("served").write.mode("append").parquet(f"{args.out}/unserved_slices")
+        # fetched once and kept, so that every later step sees the same responses
+        reader.load().write.mode("append").parquet(f"{args.out}/feed")
+        jobs.IngestRun(spark, args.out).start(f"{args.out}/feed").awaitTermination()
     elif args.job == "consume":
         run = jobs.ConsumeRun(spark, args.out, hourly=args.hourly)
         run.start(args.topic, from_latest=args.from_latest, available_now=args.once,
@@ -97,6 +95,8 @@ def main(argv: list[str] | None = None) -> None:
         wide = jobs.wide_store(spark, args.wide)
         metrics = BatchLog(spark, f"{args.checkpoint}_recovery_counts")
         jobs.start_recover(spark, args.topic, wide, metrics, args.checkpoint, args.lo, args.hi).awaitTermination()
+    elif args.job == "compact":
+        jobs.wide_store(spark, args.wide).compact(args.out)
     elif args.job == "migrate":
         jobs.migrate(spark.read.schema(jobs.tables.WIDE_SCHEMA).parquet(args.wide), args.out, args.rejects)
 

@@ -3,9 +3,7 @@
 Which response of a replay slice counts: the fully decodable 2xx response
 received first (ties by smallest fetch_id); failed attempts and later successes
 are ignored.  Live responses all count.  The selection is computed from a
-narrow status table; bodies are decoded again only for the chosen responses,
-which are picked with a semi-join whose key side is broadcast only below a
-checked size.
+narrow status table; bodies are decoded again only for the chosen responses.
 """
 
 from __future__ import annotations
@@ -23,8 +21,6 @@ from murmuration.sources import tables
 
 SLICE = ["slice_from", "slice_to"]
 BACKFILL_MINUTES = 5
-# above this many chosen responses the semi-join shuffles instead of broadcasting
-BROADCAST_KEYS_LIMIT = 2_000_000
 
 
 def _mode(name: str):
@@ -46,7 +42,7 @@ def fetch_outcomes(feed: DataFrame) -> DataFrame:
     return _meta(feed).join(status, "fetch_id", "left").select(
         *[c for c in feed.columns if c != "body"],
         F.coalesce("decodable", F.lit(False)).alias("decodable"),
-        F.coalesce("nonempty_lines", F.lit(0)).cast("bigint").alias("nonempty_lines"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "nonempty_lines")],
     )
 
 
@@ -57,16 +53,9 @@ def chosen_replay(outcomes: DataFrame) -> DataFrame:
     return first.select(*SLICE, F.col("f.fetch_id").alias("fetch_id"))
 
 
-def _semi_join_checked(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    keys = keys.select(key).distinct()
-    if keys.count() <= BROADCAST_KEYS_LIMIT:
-        return big.join(F.broadcast(keys), key, "left_semi")
-    return big.join(keys, key, "left_semi")
-
-
 def published_lines(feed: DataFrame, chosen_ids: DataFrame) -> DataFrame:
     """Non-empty lines of the chosen responses, in (fetch_id, line_no) order."""
-    lines = FS.lines_of(_semi_join_checked(feed, chosen_ids, "fetch_id"))
+    lines = FS.lines_of(feed.join(chosen_ids, "fetch_id", "left_semi"))
     return lines.where(F.col("value") != "")
 
 

@@ -9,9 +9,9 @@ attempt becomes a row shaped like the stored feed responses (``fetch_id``,
 decodable 2xx response counts.
 
 Requests carry Basic authentication, ask for gzip and JSON, and use a one-hour
-socket timeout (Python's client has one timeout for connecting and reading).  Status 429, 500 and 503 and
-connection errors are retried a bounded number of times with exponential
-back-off; the read ends when every slice has a success or has used its
+socket timeout (Python's client has one timeout for connecting and reading).
+Status 429, 500 and 503, connection errors and answers that were cut off are
+retried a bounded number of times with exponential back-off; the read ends when every slice has a success or has used its
 attempts.  ``file://`` URLs work too, which is how the tests run it.
 
 Usage::
@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import http.client
 import sys
 import time
 import urllib.error
@@ -38,6 +39,8 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from murmuration.sources.feed import decode_body
+
 # The reader runs in Python workers; ship this module with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -87,19 +90,19 @@ def _open(url: str, headers: dict[str, str], timeout: float):
 def fetch_slice(url: str, headers: dict[str, str], attempts: int, backoff_s: float,
                 opener: Callable = _open, sleep: Callable = time.sleep,
                 clock: Callable = lambda: dt.datetime.now(dt.timezone.utc)) -> Iterator[tuple]:
-    """Yield ``(attempt, fetched_at, status, body)`` until a 2xx answer or the attempts run out.
+    """Yield ``(attempt, fetched_at, status, body)`` until a whole 2xx answer or the attempts run out.
 
-    Retries follow 429, 500, 503 and connection errors; other statuses end the slice.
+    Retries follow 429, 500, 503, connection errors and answers that were cut off; other
+    statuses end the slice.
     """
     for attempt in range(attempts):
         try:
             status, body = opener(url, headers, READ_TIMEOUT_S)
-        except (urllib.error.URLError, OSError, TimeoutError):
+        except (http.client.HTTPException, OSError):
             status, body = 0, None
         yield attempt, clock(), status, body
-        if 200 <= status <= 299:
-            return
-        if status not in RETRY_STATUSES and status != 0:
+        cut_off = 200 <= status <= 299 and decode_body(body) is None
+        if status not in RETRY_STATUSES and status != 0 and not cut_off:
             return
         if attempt + 1 < attempts:
             sleep(backoff_s * (2 ** attempt))

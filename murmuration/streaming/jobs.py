@@ -9,8 +9,8 @@
 * **migrate** - wide table -> new schema with ``timestamp`` in place of ``hour``.
 
 Stream jobs use Structured Streaming with a checkpoint and ``foreachBatch``.
-Every write is idempotent (keyed upsert, insert-if-absent, or per-batch
-partition overwrite), so a batch replayed after a failure changes nothing,
+Every write is idempotent (rows that win by their key, insert-if-absent, or
+per-batch partition overwrite), so a batch replayed after a failure changes nothing,
 and no watermark drops late records: tweets of any age are stored.
 """
 
@@ -20,17 +20,17 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmuration.operators import dedupe
 from murmuration.operators import records as R
+from murmuration.operators.scan import running_sum_before
 from murmuration.plans import feed as feed_plans
 from murmuration.plans import stores as store_plans
 from murmuration.plans.tweets import RECOVERY_HI, RECOVERY_LO, recovery_counts_of
 from murmuration.session import run_folder
-from murmuration.sources import feed as FS
 from murmuration.sources import tables
 from murmuration.streaming.stores import BatchLog, InsertOnlyTable, KeyedTable, _exists
 
@@ -42,14 +42,12 @@ FEED_SCHEMA = (
 WIDE_STORE_SCHEMA = tables.WIDE_SCHEMA + ", seq BIGINT"
 DOC_STORE_SCHEMA = tables.DOC_SCHEMA + ", seq BIGINT"
 QUARANTINE_SCHEMA = "seq BIGINT, value STRING, reason STRING"
-PUBLISHED_SCHEMA = (
-    "fetch_id BIGINT, line_no BIGINT, value STRING, slice_from TIMESTAMP, slice_to TIMESTAMP, "
-    "seq BIGINT, arrived_at TIMESTAMP"
+PUBLISHED_SCHEMA = "fetch_id BIGINT, line_no BIGINT, value STRING, seq BIGINT, arrived_at TIMESTAMP"
+# every response handled; last_seq is the topic order of its last line if it was published
+HANDLED_SCHEMA = (
+    "fetch_id BIGINT, stream_mode STRING, slice_from TIMESTAMP, slice_to TIMESTAMP, "
+    "decodable BOOLEAN, last_seq BIGINT"
 )
-# Topic order of a published line: micro-batch, then the fetch's rank in the
-# batch by fetch time, then the line number.  Limits: 2^16 fetches per
-# micro-batch and 2^24 lines per response.
-FETCH_RANK_SHIFT, BATCH_SHIFT = 24, 40
 DAY_PARTITIONS = ["year", "month", "date"]
 MICRO_BATCH = "10 seconds"
 
@@ -88,9 +86,8 @@ HOUR_PARTITIONS = DAY_PARTITIONS + ["hour"]
 def wide_store(spark: SparkSession, path: str, hourly: bool = False) -> KeyedTable:
     """The time-bucketed wide table keyed by (year, month, date, hour, id), partitioned by day.
 
-    With ``hourly``, day partitions are split by hour as well, so a micro-batch
-    rewrites only the hours it touches: the layout for high volumes, where a
-    day of tweets is too large to rewrite every few seconds.
+    With ``hourly``, day partitions are split by hour as well, so that reading an
+    hour doesn't scan its day.
     """
     return KeyedTable(spark, path, WIDE_STORE_SCHEMA, tables.WIDE_KEY, HOUR_PARTITIONS if hourly else DAY_PARTITIONS)
 
@@ -116,12 +113,12 @@ def seed_docs(store: InsertOnlyTable, docs: DataFrame) -> None:
 BATCH_COUNTS_SCHEMA = "records BIGINT, quarantined BIGINT, replies BIGINT, kept BIGINT"
 
 
-def _batch_summary(narrow: DataFrame, kept: DataFrame, wide: KeyedTable, docs: InsertOnlyTable) -> dict:
+def _batch_summary(narrow: DataFrame, kept: DataFrame, docs: InsertOnlyTable) -> dict:
     """Everything the writes of a batch need to know, from one small job.
 
-    The batch's counts by outcome (records are distinct seqs), the wide
-    partitions its kept tweets touch and the document key ranges with their
-    bounds, unioned into one narrow result and collected together.
+    The batch's counts by outcome (records are distinct seqs) and the document
+    key ranges with their bounds, unioned into one narrow result and collected
+    together.
     """
     o = F.col("outcome")
     slots = ["a", "b", "c", "d"]
@@ -136,15 +133,13 @@ def _batch_summary(narrow: DataFrame, kept: DataFrame, wide: KeyedTable, docs: I
         F.count_if(o == R.REPLY).alias("replies"),
         F.count_if(o == R.KEPT).alias("kept"),
     )
-    parts = kept.select(*wide.partition_by).distinct()
     ranges = docs.key_bounds(kept.select(F.col("id").alias(docs.key)))
     summary = (
         per_seq.select(*shaped("counts", [F.col(c) for c in per_seq.columns]))
-        .unionByName(parts.select(*shaped("partition", [F.col(c) for c in wide.partition_by])))
         .unionByName(ranges.select(*shaped("range", [F.col("key_range"), F.col("lo"), F.col("hi")])))
     )
-    out: dict = {"counts": [], "partition": [], "range": []}
-    width = {"counts": 4, "partition": len(wide.partition_by), "range": 3}
+    out: dict = {"counts": [], "range": []}
+    width = {"counts": 4, "range": 3}
     for row in summary.collect():
         out[row["kind"]].append(tuple(row[n] for n in slots[: width[row["kind"]]]))
     return out
@@ -169,14 +164,14 @@ def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog
             )
             quarantine.write(R.distinct_records(bad), batch_id)
             kept = narrow.where(F.col("outcome") == R.KEPT)
-            summary = _batch_summary(narrow, kept, wide, docs)
+            summary = _batch_summary(narrow, kept, docs)
             numbers = summary["counts"][0]
             if counts is not None:
                 counts.write(narrow.sparkSession.createDataFrame([numbers], BATCH_COUNTS_SCHEMA), batch_id)
             if numbers[3] == 0:
                 hook(batch_id, "empty")
                 return
-            wide.upsert(kept.select("seq", *tables.WIDE_COLUMNS), touched=summary["partition"])
+            wide.upsert(kept.select("seq", *tables.WIDE_COLUMNS))
             hook(batch_id, "wide")
             firsts = dedupe.earliest_per_key(
                 kept.select(F.col("id").alias("_id"), "seq", "tweet_handle", "retweet", "doc"), ["_id"]
@@ -282,9 +277,7 @@ def _recover_batch(wide: KeyedTable, metrics: BatchLog, lo: int, hi: int):
             kept = R.kept(R.parse_records(candidates)).where(
                 (F.col("timestamp_ms") > F.lit(lo)) & (F.col("timestamp_ms") < F.lit(hi))
             )
-            rows = kept.select(*R.wide_columns())
-            if not rows.isEmpty():
-                wide.upsert(rows)
+            wide.upsert(kept.select(*R.wide_columns()))
         finally:
             batch.unpersist()
 
@@ -347,57 +340,55 @@ def migrate_wide_table(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
-def _ingest_batch(topic: BatchLog, unserved: BatchLog, hook: Hook, live_since=None):
+def _ingest_batch(topic: BatchLog, handled: BatchLog, hook: Hook, live_since=None):
     def process(batch: DataFrame, batch_id: int) -> None:
         if live_since is not None:
             # live mode from a start time, taking the backfill before it
             since = F.lit(live_since) - F.expr(f"INTERVAL {feed_plans.BACKFILL_MINUTES} MINUTES")
             batch = batch.where((F.lower("stream_mode") != "live") | (F.col("slice_from") >= since))
         feed = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        outcomes = feed_plans.fetch_outcomes(feed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            outcomes = feed_plans.fetch_outcomes(feed).persist(StorageLevel.MEMORY_AND_DISK)
-            live = outcomes.where(F.lower("stream_mode") == "live").where(F.col("decodable"))
-            chosen = feed_plans.chosen_replay(outcomes)
-            if _exists(topic.spark, topic.path):
-                # a slice served by an earlier batch keeps its first response
-                served = topic.read(PUBLISHED_SCHEMA).where(F.col("batch_id") != batch_id).select(
-                    *feed_plans.SLICE).distinct()
-                chosen = chosen.join(served, feed_plans.SLICE, "left_anti")
-            picks = live.select("fetch_id", "fetched_at", F.lit(None).cast("timestamp").alias("slice_from"),
-                                F.lit(None).cast("timestamp").alias("slice_to")).unionByName(
-                chosen.join(outcomes.select("fetch_id", "fetched_at"), "fetch_id"))
-            # one row per chosen response: ranking them orders the batch's lines;
-            # their number bounds the broadcast below and the seq encoding
-            if picks.count() > 2 ** (BATCH_SHIFT - FETCH_RANK_SHIFT):
-                raise ValueError("too many responses in one micro-batch; lower maxFilesPerTrigger")
-            picks = picks.withColumn(
-                "rank", F.row_number().over(Window.orderBy("fetched_at", "fetch_id")) - 1)
-            lines = FS.lines_of(feed.join(picks.select("fetch_id"), "fetch_id", "left_semi"))
-            published = lines.where(F.col("value") != "").join(F.broadcast(picks), "fetch_id").select(
-                "fetch_id", "line_no", "value", *feed_plans.SLICE,
-                (F.lit(batch_id).cast("bigint") * (2 ** BATCH_SHIFT)
-                 + F.col("rank").cast("bigint") * (2 ** FETCH_RANK_SHIFT) + F.col("line_no")).alias("seq"),
-                F.current_timestamp().alias("arrived_at"),
-            )
+            chosen, last_seq = feed_plans.chosen_replay(outcomes), 0
+            if _exists(topic.spark, handled.path):
+                earlier = handled.read(HANDLED_SCHEMA).where(F.col("batch_id") != batch_id)
+                last_seq = earlier.agg(F.coalesce(F.max("last_seq"), F.lit(0))).first()[0]
+                # a slice served by an earlier batch keeps its first response, be it empty
+                chosen = chosen.join(_served(earlier), feed_plans.SLICE, "left_anti")
+            live = outcomes.where((F.lower("stream_mode") == "live") & F.col("decodable")).select("fetch_id")
+            picks = outcomes.join(live.unionByName(chosen.select("fetch_id")), "fetch_id", "left_semi")
+            # lines are numbered on from the last published one, response by response
+            picks = running_sum_before(picks.select("fetch_id", "fetched_at", "lines"),
+                                       ["fetched_at", "fetch_id"], "lines", "before").select(
+                "fetch_id", "lines", (F.col("before") + last_seq).alias("before"))
+            published = feed_plans.published_lines(feed, picks.select("fetch_id")).join(picks, "fetch_id").select(
+                "fetch_id", "line_no", "value", (F.col("before") + F.col("line_no")).alias("seq"),
+                F.current_timestamp().alias("arrived_at"))
             topic.write(published, batch_id)
             hook(batch_id, "published")
-            gaps = outcomes.where(F.lower("stream_mode") == "replay").groupBy(*feed_plans.SLICE).agg(
-                F.bool_or("decodable").alias("served")).where(~F.col("served")).select(*feed_plans.SLICE)
-            unserved.write(gaps, batch_id)
-            outcomes.unpersist()
+            handled.write(outcomes.join(picks.drop("lines"), "fetch_id", "left").select(
+                "fetch_id", "stream_mode", *feed_plans.SLICE, "decodable",
+                (F.col("before") + F.col("lines")).alias("last_seq")), batch_id)
         finally:
+            outcomes.unpersist()
             feed.unpersist()
 
     return process
 
 
+def _served(handled: DataFrame) -> DataFrame:
+    """The replay slices with a decodable response."""
+    return handled.where((F.lower("stream_mode") == "replay") & F.col("decodable")).select(
+        *feed_plans.SLICE).distinct()
+
+
 class IngestRun:
-    """Folders of one ingest run: the topic folder, the unserved-slice report and the checkpoint."""
+    """Folders of one ingest run: the topic folder, the responses handled and the checkpoint."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.topic = BatchLog(spark, f"{folder}/topic")
-        self.unserved = BatchLog(spark, f"{folder}/unserved_slices")
+        self.handled = BatchLog(spark, f"{folder}/responses")
         self.checkpoint = f"{folder}/checkpoint"
 
     def start(self, feed_path: str, available_now: bool = True, max_files_per_trigger: int | None = None,
@@ -405,13 +396,21 @@ class IngestRun:
         """Start ingesting; with ``live_since``, live responses connected before it minus the backfill are skipped."""
         opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
         stream = stream_source(self.spark, feed_path, FEED_SCHEMA, **opts)
-        process = _ingest_batch(self.topic, self.unserved, hook, live_since)
+        process = _ingest_batch(self.topic, self.handled, hook, live_since)
         return _start(stream, process, self.checkpoint, available_now)
 
     def topic_path(self) -> str:
         """The published topic folder; the consume job reads it as its topic."""
         return self.topic.path
 
+    def unserved(self) -> DataFrame:
+        """Replay slices that no response so far has served."""
+        if not _exists(self.spark, self.handled.path):
+            return self.spark.createDataFrame([], "slice_from TIMESTAMP, slice_to TIMESTAMP")
+        handled = self.handled.read(HANDLED_SCHEMA)
+        tried = handled.where(F.lower("stream_mode") == "replay").select(*feed_plans.SLICE).distinct()
+        return tried.join(_served(handled), feed_plans.SLICE, "left_anti")
+
     def published(self) -> DataFrame:
         if not _exists(self.spark, self.topic.path):
             return self.spark.createDataFrame([], "fetch_id BIGINT, line_no BIGINT, value STRING")
@@ -423,3 +422,17 @@ def ingest_feed_to_topic(spark: SparkSession, root: str) -> DataFrame:
     run = IngestRun(spark, run_folder(spark, "ingest"))
     run.start(tables.table_path(root, "feed_slices")).awaitTermination()
     return run.published()
+
+
+# ---------------------------------------------------------------- compact
+
+
+def wide_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The append-only wide table rewritten with one row per key, each day in few files.
+
+    The row written last survives whole.
+    """
+    appended = KeyedTable(spark, tables.table_path(root, "wide_appends"), tables.WIDE_SCHEMA + ", write_id BIGINT",
+                          tables.WIDE_KEY, DAY_PARTITIONS, order="write_id")
+    compacted = appended.compact(f"{run_folder(spark, 'compact')}/wide")
+    return spark.read.schema(compacted.schema).parquet(compacted.path).select(*tables.WIDE_COLUMNS)

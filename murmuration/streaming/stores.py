@@ -1,23 +1,17 @@
 """Parquet-backed stores for the stream jobs.
 
 * **Keyed table** (the wide table, current tweets, running counters): rows
-  carry an ordering column; an upsert keeps, per key, the row with the largest
-  order.  It rewrites only the partitions a batch touches, with dynamic
-  partition overwrite, so replaying a batch rewrites the same rows and changes
-  nothing.  Rows seeded from an existing table have a NULL order and lose to any
-  delivered record.
+  carry an ordering column.  A batch only appends its rows, whatever partitions
+  they fall in; reading keeps, per key, the row with the largest order.  So no
+  batch rewrites stored data, and replaying one changes nothing that is read.
+  Rows seeded from an existing table have a NULL order and lose to any
+  delivered record.  Compaction writes the current rows to a new folder.
 * **Insert-only table** (the document store): a batch adds only keys that are
   not stored yet; stored rows are never updated.  Replaying a batch adds
   nothing.
 * **Batch-partitioned log** (quarantine, published feed lines, job metrics):
   each micro-batch owns partition ``batch_id=N`` and overwrites it, so a
   replayed batch replaces its own output.
-
-Dynamic partition overwrite on plain Parquet is not atomic: a crash during the
-commit of a batch can lose the partitions being replaced.  Production
-deployments should use the wide-column store's connector or a transactional
-table format; this backend keeps the same write semantics for tests and batch
-rebuilds.
 """
 
 from __future__ import annotations
@@ -38,86 +32,46 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class KeyedTable:
-    """A Parquet table with one row per key: the row with the largest ``order`` value."""
+    """An append-only Parquet table; its current rows are, per key, those with the largest ``order``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str],
                  partition_by: Sequence[str], order: str = "seq"):
         self.spark, self.path, self.schema = spark, path, schema
         self.key, self.partition_by, self.order = list(key), list(partition_by), order
+        self.columns = [c.split()[0] for c in schema.split(", ")]
         missing = [c for c in self.partition_by if c not in self.key]
         if missing:
-            # an upsert only rewrites the partitions of incoming keys, so a key
-            # must determine its partition
+            # a filter on partitions must see every version of the keys it keeps
             raise ValueError(f"partition columns {missing} are not part of the key")
 
     def exists(self) -> bool:
         return _exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        """One row per key; filters on partition columns prune the scan."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        appended = self.spark.read.schema(self.schema).parquet(self.path)
+        return dedupe.latest_per_key(appended, self.key, self.order).select(*self.columns)
+
+    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
+        # adaptive execution sizes the write tasks per partition value: a day's
+        # rows are grouped into few files, a skewed day is split
+        rows.select(*self.columns).hint("rebalance", *self.partition_by).write.mode(mode).option(
+            "partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(path)
 
     def seed(self, rows: DataFrame) -> None:
         """Initialize the table from existing rows (one per key), with a NULL order."""
-        cols = [c.split()[0] for c in self.schema.split(", ")]
-        seeded = rows.withColumn(self.order, F.lit(None).cast("bigint")).select(*cols)
-        (
-            seeded.hint("rebalance", *self.partition_by)
-            .write.mode("overwrite").option("partitionOverwriteMode", "static")
-            .partitionBy(*self.partition_by).parquet(self.path)
-        )
+        self._write(rows.withColumn(self.order, F.lit(None).cast("bigint")), self.path, "overwrite")
 
-    def touched(self, incoming: DataFrame) -> list:
-        """The partition values of ``incoming``: one small row per partition it writes.
+    def upsert(self, incoming: DataFrame) -> None:
+        """Append ``incoming``, any number of rows per key."""
+        self._write(incoming, self.path, "append")
 
-        Their number is bounded by the table's partitions (days), not by the
-        number of rows, so they are brought to the driver and turned into a
-        literal partition filter, which Spark applies to the directory listing.
-        """
-        return incoming.select(*self.partition_by).distinct().collect()
-
-    def _stored_in(self, touched: list) -> DataFrame:
-        stored = self.read()
-        types = {f.name: f.dataType for f in stored.schema.fields}
-        key = F.struct(*[F.col(c) for c in self.partition_by])
-        values = [
-            F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(self.partition_by, row)])
-            for row in touched
-        ]
-        return stored.where(key.isin(*values))
-
-    def upsert(self, incoming: DataFrame, touched: list | None = None) -> None:
-        """Merge ``incoming`` (any number of rows per key) into the table.
-
-        ``touched``, the partition values of ``incoming`` when the caller has
-        them already, saves a job.
-        """
-        cols = [c.split()[0] for c in self.schema.split(", ")]
-        incoming = incoming.select(*cols)
-        if not self.exists():
-            merged = dedupe.latest_per_key(incoming, self.key, self.order)
-        else:
-            touched = self.touched(incoming) if touched is None else touched
-            if not touched:
-                return
-            stored = self._stored_in(touched)
-            ranked = stored.unionByName(incoming).withColumn(
-                "_rank", F.coalesce(F.col(self.order), F.lit(-(2**63)))
-            )
-            merged = dedupe.latest_per_key(ranked.drop(self.order), self.key, "_rank").withColumn(
-                self.order, F.when(F.col("_rank") != F.lit(-(2**63)), F.col("_rank"))
-            ).drop("_rank")
-        (
-            merged.select(*cols)
-            # adaptive execution sizes the write tasks per partition value: a
-            # day's rows are grouped into few files, a skewed day is split
-            .hint("rebalance", *self.partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by)
-            .parquet(self.path)
-        )
+    def compact(self, target: str) -> KeyedTable:
+        """Write the current rows to the new folder ``target``, in few files per partition."""
+        self._write(self.read(), target, "errorifexists")
+        return KeyedTable(self.spark, target, self.schema, self.key, self.partition_by, self.order)
 
 
 class InsertOnlyTable:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +82,29 @@ def test_recovery_after_a_gap_equals_an_uninterrupted_run(spark, data_dir):
 
     repaired, expected = rows(outage), rows(steady)
     assert repaired == expected and len(expected) == len(in_range)
+
+
+def test_ingest_result_does_not_depend_on_when_responses_land(spark):
+    """Made-up responses: an empty first success, a success after a failure, and a slice never served."""
+    def at(minute):
+        return dt.datetime(2016, 11, 9, 0, minute, tzinfo=dt.timezone.utc)
+
+    one, two = gzip.compress(b'{"a":1}\n\n{"b":2}\n'), gzip.compress(b'{"c":3}\n')
+    responses = [
+        (1, at(0), at(10), at(30), 200, gzip.compress(b"")), (2, at(10), at(20), at(31), 503, None),
+        (3, at(20), at(30), at(32), 500, None), (4, at(0), at(10), at(33), 200, two),
+        (5, at(10), at(20), at(34), 200, one), (6, at(10), at(20), at(35), 200, two),
+    ]
+    rows = [(i, "replay", *rest) for i, *rest in responses]
+    results = []
+    for files in ([rows], [[r] for r in rows]):
+        folder = run_folder(spark, "feed")
+        for part in files:
+            spark.createDataFrame(part, jobs.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/feed")
+        run = jobs.IngestRun(spark, f"{folder}/run")
+        run.start(f"{folder}/feed", max_files_per_trigger=1).awaitTermination()
+        lines = run.topic.read(jobs.PUBLISHED_SCHEMA).select("seq", "fetch_id", "line_no", "value")
+        results.append((_rows(lines), _rows(run.unserved().select(F.minute("slice_to")))))
+    assert results[0] == results[1]
+    assert [r[1:] for r in results[0][0]] == [(5, 1, '{"a":1}'), (5, 3, '{"b":2}')]
+    assert len(results[0][1]) == 1

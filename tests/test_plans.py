@@ -32,14 +32,13 @@ def test_projection_reaches_the_scan(spark, data_dir):
     assert "ReadSchema: struct<seq:bigint,value:string>" in plan
 
 
-def test_upsert_reads_only_touched_partitions(spark, data_dir):
+def test_reading_one_day_of_a_store_prunes_the_others(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     store = jobs.wide_store(spark, run_folder(spark, "pruned") + "/wide")
     jobs.seed_wide(store, jobs.tables.wide_tweets(spark, root))
-    batch = jobs.tables.wide_tweets(spark, root).where((F.col("month") == 11) & (F.col("date") == 3))
-    plan = _plan(store._stored_in(store.touched(batch)))
+    plan = _plan(store.read().where((F.col("month") == 11) & (F.col("date") == 3)))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "PartitionFilters: [" in scan and " IN (" in scan
+    assert "PartitionFilters: [" in scan and "= 11)" in scan and "= 3)" in scan
 
 
 def test_spread_only_touches_under_partitioned_scans(spark):

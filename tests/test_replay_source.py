@@ -22,12 +22,14 @@ def test_slices_are_half_open_and_cover():
 
 
 def test_retries_until_success_then_stops():
-    answers = iter([(503, None), (429, None), (200, b"ok"), (200, b"never")])
+    whole = gzip.compress(b"{}\n")
+    answers = iter([(503, None), (429, None), (200, whole[:-4]), (200, whole), (200, b"never")])
     waits = []
     got = list(replay.fetch_slice("u", {}, attempts=5, backoff_s=1.0,
                                   opener=lambda url, h, t: next(answers), sleep=waits.append))
-    assert [(a, s, b) for a, _, s, b in got] == [(0, 503, None), (1, 429, None), (2, 200, b"ok")]
-    assert waits == [1.0, 2.0]
+    assert [(a, s, b) for a, _, s, b in got] == [
+        (0, 503, None), (1, 429, None), (2, 200, whole[:-4]), (3, 200, whole)]
+    assert waits == [1.0, 2.0, 4.0]
 
 
 def test_gives_up_after_attempts_and_on_client_errors():

@@ -64,3 +64,12 @@ def test_heavy_hitter_summary_error_bound():
     assert total == len(tags) and len(est) <= k
     for t, n in exact.items():
         assert 0 <= n - est.get(t, 0) <= len(tags) / (k + 1)
+
+
+def test_running_sum_over_chunks(spark):
+    from murmuration.operators.scan import running_sum_before
+
+    rows = [(i // 3, i, (i * 7) % 5) for i in range(50)]
+    df = spark.createDataFrame(rows, "a INT, b INT, v BIGINT").repartition(3)
+    got = {(r.a, r.b): r.s for r in running_sum_before(df, ["a", "b"], "v", "s", chunks=6).collect()}
+    assert got == {(a, b): sum(v for *_, v in rows[:b]) for a, b, _ in rows}

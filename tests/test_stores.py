@@ -157,3 +157,14 @@ def test_hourly_layout_gives_the_same_table(spark, data_dir):
     run.start(f"{root}/topic_log.parquet", available_now=True).awaitTermination()
     assert sorted(tuple(r) for r in run.wide_rows().collect()) == sorted(
         tuple(r) for r in jobs.consume_wide_table(spark, root).collect())
+
+
+def test_compaction_keeps_the_row_written_last(spark, root):
+    last = {}
+    for r in brute.read_rows(root, "wide_appends"):
+        k = (r["year"], r["month"], r["date"], r["hour"], r["id"])
+        if k not in last or r["write_id"] > last[k]["write_id"]:
+            last[k] = r
+    got = [tuple(r) for r in jobs.wide_compaction(spark, root).collect()]
+    assert len(got) == len(last)
+    assert set(got) == {tuple(r[c] for c in WIDE) for r in last.values()}
