@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     con.add_argument("--once", action="store_true")
     con.add_argument("--max-files-per-trigger", type=int, help="cap each micro-batch at this many new files")
     con.add_argument("--hourly", action="store_true", help="partition the wide table by hour within each day")
+    con.add_argument("--fail-fast", action="store_true", help="end the job at the first malformed or invalid record")
     rec = sub.add_parser("recover", help="rewrite wide rows of tweets stamped in (lo, hi)")
     rec.add_argument("--topic", required=True)
     rec.add_argument("--wide", required=True, help="wide-table folder to upsert into")
@@ -89,7 +90,7 @@ def main(argv: list[str] | None = None) -> None:
         jobs.IngestRun(spark, args.out).start(f"{args.out}/feed").awaitTermination()
     elif args.job == "consume":
         run = jobs.ConsumeRun(spark, args.out, hourly=args.hourly)
-        run.start(args.topic, from_latest=args.from_latest, available_now=args.once,
+        run.start(args.topic, from_latest=args.from_latest, available_now=args.once, fail_fast=args.fail_fast,
                   max_files_per_trigger=args.max_files_per_trigger).awaitTermination()
     elif args.job == "recover":
         wide = jobs.wide_store(spark, args.wide)

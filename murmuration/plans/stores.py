@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from murmuration.functions import json as J
 from murmuration.functions.calendar import utc_parts
+from murmuration.operators.scan import running_sum_before
+from murmuration.plans.tweets import current_tweets_with
 from murmuration.sources import tables
 
 MALFORMED = "malformed"
@@ -152,3 +154,20 @@ def store_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         (F.col("wide_rows") > 0) & F.col("in_docs") & F.col("doc_has_text"), F.col("match")
     )
     return per_id.select("id", "wide_rows", "in_docs", text_equal.alias("text_equal"))
+
+
+def recovery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Time ranges ``(lo, hi)``, exclusive, to recover because the wide table lacks their tweets.
+
+    A range spans successive tweet times at each of which a current tweet isn't stored.
+    """
+    current = current_tweets_with(spark, root, fields=["id", "seq", "timestamp_ms"]).select(
+        "id", "timestamp_ms", *[c.alias(n) for n, c in utc_parts(F.col("timestamp_ms")).items()])
+    stored = tables.wide_tweets(spark, root).select(*tables.WIDE_KEY).distinct().withColumn("stored", F.lit(True))
+    times = current.join(stored, tables.WIDE_KEY, "left").groupBy("timestamp_ms").agg(
+        F.count_if(F.col("stored").isNull()).alias("missing")).withColumn(
+        "complete", F.when(F.col("missing") == 0, 1).otherwise(0))
+    # times between the same two complete ones share the number of complete ones before them
+    return running_sum_before(times, ["timestamp_ms"], "complete", "run").where("missing > 0").groupBy("run").agg(
+        (F.min("timestamp_ms") - 1).alias("lo"), (F.max("timestamp_ms") + 1).alias("hi"),
+        F.sum("missing").alias("tweets")).drop("run")

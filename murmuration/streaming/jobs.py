@@ -20,6 +20,7 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -145,8 +146,34 @@ def _batch_summary(narrow: DataFrame, kept: DataFrame, docs: InsertOnlyTable) ->
     return out
 
 
+class BadRecord(ValueError):
+    """A malformed or invalid record reached a consumer that doesn't tolerate any."""
+
+
 def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog, hook: Hook,
-                   counts: BatchLog | None = None):
+                   counts: BatchLog | None = None, fail_fast: bool = False):
+    is_bad = F.col("outcome").isin(R.MALFORMED, R.INVALID)
+    quarantined = ["seq", F.col("raw_tweet").alias("value"), F.col("outcome").alias("reason")]
+
+    def store(narrow: DataFrame, batch_id: int) -> None:
+        if not fail_fast:
+            quarantine.write(R.distinct_records(narrow.where(is_bad).select(*quarantined)), batch_id)
+        kept = narrow.where(F.col("outcome") == R.KEPT)
+        summary = _batch_summary(narrow, kept, docs)
+        numbers = summary["counts"][0]
+        if counts is not None:
+            counts.write(narrow.sparkSession.createDataFrame([numbers], BATCH_COUNTS_SCHEMA), batch_id)
+        if numbers[3] == 0:
+            hook(batch_id, "empty")
+            return
+        wide.upsert(kept.select("seq", *tables.WIDE_COLUMNS))
+        hook(batch_id, "wide")
+        firsts = dedupe.earliest_per_key(
+            kept.select(F.col("id").alias("_id"), "seq", "tweet_handle", "retweet", "doc"), ["_id"]
+        )
+        docs.insert_new(firsts, bounds=summary["range"])
+        hook(batch_id, "docs")
+
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = R.parse_records(tables.spread(batch))
         is_kept = F.col("outcome") == R.KEPT
@@ -156,28 +183,16 @@ def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog
             F.col("retweeted").alias("retweet"),
             F.when(is_kept, R.document_json()).alias("doc"),
         )
-        # parse once, feed three outputs, release
+        # parse once, feed all outputs, release
         narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            bad = narrow.where(F.col("outcome").isin(R.MALFORMED, R.INVALID)).select(
-                "seq", F.col("raw_tweet").alias("value"), F.col("outcome").alias("reason")
-            )
-            quarantine.write(R.distinct_records(bad), batch_id)
-            kept = narrow.where(F.col("outcome") == R.KEPT)
-            summary = _batch_summary(narrow, kept, docs)
-            numbers = summary["counts"][0]
-            if counts is not None:
-                counts.write(narrow.sparkSession.createDataFrame([numbers], BATCH_COUNTS_SCHEMA), batch_id)
-            if numbers[3] == 0:
-                hook(batch_id, "empty")
+            first_bad = narrow.where(is_bad).select(*quarantined).orderBy("seq").first() if fail_fast else None
+            if first_bad is None:
+                store(narrow, batch_id)
                 return
-            wide.upsert(kept.select("seq", *tables.WIDE_COLUMNS))
-            hook(batch_id, "wide")
-            firsts = dedupe.earliest_per_key(
-                kept.select(F.col("id").alias("_id"), "seq", "tweet_handle", "retweet", "doc"), ["_id"]
-            )
-            docs.insert_new(firsts, bounds=summary["range"])
-            hook(batch_id, "docs")
+            store(narrow.where(F.col("seq") < first_bad["seq"]), batch_id)
+            quarantine.write(narrow.sparkSession.createDataFrame([first_bad], QUARANTINE_SCHEMA), batch_id)
+            raise BadRecord(f"record {first_bad['seq']} is {first_bad['reason']}")
         finally:
             narrow.unpersist()
 
@@ -197,20 +212,25 @@ def _saved_start_seq(spark: SparkSession, topic: DataFrame, checkpoint: str) ->
 def start_consume(spark: SparkSession, topic_path: str, wide: KeyedTable, docs: InsertOnlyTable,
                   quarantine: BatchLog, checkpoint: str, *, from_latest: bool = False,
                   available_now: bool = False, max_files_per_trigger: int | None = None,
-                  hook: Hook = _no_hook, counts: BatchLog | None = None) -> StreamingQuery:
+                  hook: Hook = _no_hook, counts: BatchLog | None = None,
+                  fail_fast: bool = False) -> StreamingQuery:
     """Start the consume job on a topic folder.
 
     With ``from_latest``, records present at the first start are skipped; the
     bound is saved in the checkpoint folder so a restart keeps it.  With
     ``counts``, every micro-batch reports its records, quarantined records,
     replies and kept tweets (repeated deliveries counted each time).
+
+    With ``fail_fast``, the first malformed or invalid record ends the job with
+    :class:`BadRecord`.  What precedes it is stored, and the record alone is
+    quarantined.  The topic's files must then hold its records in ``seq`` order.
     """
     opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
     stream = stream_source(spark, topic_path, TOPIC_SCHEMA, **opts)
     if from_latest:
         start_seq = _saved_start_seq(spark, spark.read.schema(TOPIC_SCHEMA).parquet(topic_path), checkpoint)
         stream = stream.where(F.col("seq") > F.lit(start_seq))
-    return _start(stream, _consume_batch(wide, docs, quarantine, hook, counts), checkpoint, available_now)
+    return _start(stream, _consume_batch(wide, docs, quarantine, hook, counts, fail_fast), checkpoint, available_now)
 
 
 class ConsumeRun:
@@ -264,6 +284,20 @@ def consume_documents(spark: SparkSession, root: str) -> DataFrame:
     return consume_topic(spark, root).documents()
 
 
+def consume_fail_fast(spark: SparkSession, root: str) -> DataFrame:
+    """The record that ends a consumer which tolerates no bad record, and how many came before it."""
+    run = ConsumeRun(spark, run_folder(spark, "fail_fast"))
+    try:
+        run.start(tables.table_path(root, "topic_log"), available_now=True, fail_fast=True).awaitTermination()
+    except StreamingQueryException:
+        if not _exists(spark, run.quarantine.path):
+            raise
+    if not _exists(spark, run.quarantine.path):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA + ", records_before BIGINT")
+    before = run.batch_counts().agg(F.sum("records").alias("records_before"))  # one row
+    return run.quarantine.read(QUARANTINE_SCHEMA).drop("batch_id").join(F.broadcast(before), F.lit(True))
+
+
 # ---------------------------------------------------------------- recover
 
 
@@ -424,6 +458,15 @@ def ingest_feed_to_topic(spark: SparkSession, root: str) -> DataFrame:
     return run.published()
 
 
+def feed_to_stores(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table after publishing the feed's lines to a new topic and consuming that topic."""
+    ingest = IngestRun(spark, run_folder(spark, "feed_to_stores"))
+    ingest.start(tables.table_path(root, "feed_slices")).awaitTermination()
+    run = seeded_consume_run(spark, root)
+    run.start(ingest.topic_path(), available_now=True).awaitTermination()
+    return run.wide_rows()
+
+
 # ---------------------------------------------------------------- compact
 
 

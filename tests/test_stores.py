@@ -168,3 +168,42 @@ def test_compaction_keeps_the_row_written_last(spark, root):
     got = [tuple(r) for r in jobs.wide_compaction(spark, root).collect()]
     assert len(got) == len(last)
     assert set(got) == {tuple(r[c] for c in WIDE) for r in last.values()}
+
+
+def test_fail_fast_stops_at_the_first_bad_record(spark, root):
+    recs = sorted(brute.parse_topic(root), key=lambda r: r["seq"])
+    at = next(i for i, r in enumerate(recs) if r["outcome"] in ("malformed", "invalid"))
+    got = [tuple(r) for r in jobs.consume_fail_fast(spark, root).collect()]
+    assert got == [(recs[at]["seq"], recs[at]["value"], recs[at]["outcome"], at)]
+
+
+def test_recovery_gaps(spark, root):
+    stored = {(r["year"], r["month"], r["date"], r["hour"], r["id"]) for r in brute.read_rows(root, "wide_tweets")}
+    missing = {}
+    for i, r in brute.latest_by_id(brute.parse_topic(root)).items():
+        ms = r["timestamp_ms"]
+        missing[ms] = missing.get(ms, 0) + ((*brute.utc_parts(ms), i) not in stored)
+    expected, run = set(), []
+    for ms in [*sorted(missing), None]:
+        if ms is not None and missing[ms]:
+            run.append(ms)
+        elif run:
+            expected.add((run[0] - 1, run[-1] + 1, sum(missing[t] for t in run)))
+            run = []
+    assert {tuple(r) for r in S.recovery_gaps(spark, root).collect()} == expected
+
+
+def test_feed_joins_the_stored_tweets(spark, data_dir):
+    root = f"{data_dir}/odd"
+    ingest = jobs.IngestRun(spark, run_folder(spark, "ingest"))
+    ingest.start(f"{root}/feed_slices.parquet").awaitTermination()
+    expected = {(r["year"], r["month"], r["date"], r["hour"], r["id"]): _norm(r[c] for c in WIDE)
+                for r in brute.read_rows(root, "wide_tweets")}
+    for r in sorted(ingest.topic.read(jobs.PUBLISHED_SCHEMA).collect(), key=lambda r: r.seq):
+        outcome, obj = brute.classify(r.value)
+        if outcome == "kept":
+            row = _wide_row({"value": r.value, "obj": obj, "id": brute.as_id(obj["id"]), "text": obj["text"],
+                             "timestamp_ms": brute.as_id(obj["timestamp_ms"]), "created_at": obj["created_at"],
+                             "screen_name": obj["user"]["screen_name"]})
+            expected[row[:5]] = _norm(row)
+    assert {_norm(r) for r in jobs.feed_to_stores(spark, root).collect()} == set(expected.values())
