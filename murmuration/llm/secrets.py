@@ -2,7 +2,8 @@
 
 Every byte of a text is read once by a minimal deterministic automaton that knows
 all rules and reports where a match ends.  Only there, a small automaton of that
-rule reads backward to the match's first byte.  The scan runs inside tasks over
+rule reads backward to the match's first byte, and for secrets of many lines
+another one reads on to their last.  The scan runs inside tasks over
 Arrow batches and needs no shuffle; the automata are built once from the rules
 and travel with the tasks.
 """
@@ -28,12 +29,16 @@ class SecretRule:
 
     A match that doesn't fit ``keep`` is dropped but still consumes its text.
     Patterns end in an open repetition, so a match ends where its characters do.
+    The secret also takes in the longest text before a match that fits ``before``
+    and the longest behind it that fits one of ``after``.  Matches of one kind never overlap.
     """
 
     kind: str
     pattern: str
     keep: str
     either_case: bool = False
+    before: str = ""
+    after: tuple[str, ...] = ()
 
 
 _ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]"""
@@ -44,13 +49,28 @@ BASE_RULES = (
     SecretRule("hex", "[0-9a-f]{16,}", "[0-9a-f]{16,}"),
 )
 
+_KEY_MARK = r"[A-Z0-9\x20]*PRIVATE KEY(\x20BLOCK)?"
+_KEY_TEXT = "[A-Za-z0-9+/=]"
+# what stands between a key's lines, also when quoted, commented or written in a program
+_KEY_GAP = r"""([\x20\t\r\n"'`>|#*,;]|\\[nrt])"""
+_KEY_HEADER = r"((Proc-Type|DEK-Info):\x20?[^\x20\n]+[\x20\n]|(Version|Comment|Hash|Charset):[^\n]*\n)"
+# up to the closing line, whatever is between but another mark
+_WHOLE_KEY = r"([^-]|-{1,4}[^-])*-{5,}END[A-Z0-9\x20]*-*"
+# Without a closing line, a key goes on for as long as its lines are long; the piece behind them may be
+# a line that was cut, so it goes too, even if it is a word.  The same holds before a lone closing line.
+_KEY_WITHOUT_END = (f"({_KEY_GAP}*{_KEY_HEADER})*{_KEY_GAP}*{_KEY_TEXT}{{16,}}"
+                    f"({_KEY_GAP}+{_KEY_TEXT}{{16,}})*({_KEY_GAP}+{_KEY_TEXT}+)?")
+_KEY_WITHOUT_BEGIN = f"(({_KEY_TEXT}+{_KEY_GAP}+)?({_KEY_TEXT}{{16,}}{_KEY_GAP}+)+({_KEY_TEXT}+{_KEY_GAP}+)?)?"
+
 # published token formats of widely used services
 RULES = BASE_RULES + (
     SecretRule("github", "gh[oprsu]_[A-Za-z0-9]+", "gh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("google", "AIza[A-Za-z0-9_-]+", "AIza[A-Za-z0-9_-]{35,}"),
     SecretRule("slack", "xox[abprs]-[A-Za-z0-9-]+", "xox[abprs]-[A-Za-z0-9-]{20,}"),
     SecretRule("stripe", "[rs]k_live_[A-Za-z0-9]+", "[rs]k_live_[A-Za-z0-9]{20,}"),
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-+", "-----BEGIN [A-Z ]*PRIVATE KEY-{5,}"),
+    SecretRule("private_key", f"-----BEGIN {_KEY_MARK}-+", f"-----BEGIN {_KEY_MARK}-{{5,}}",
+               after=(_WHOLE_KEY, _KEY_WITHOUT_END)),
+    SecretRule("private_key", f"-----END {_KEY_MARK}-+", f"-----END {_KEY_MARK}-{{5,}}", before=_KEY_WITHOUT_BEGIN),
 )
 
 SPANS_TYPE = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -63,9 +83,11 @@ class SecretScanner:
         self.rules = rules
         self.forward = compile_patterns([(r.pattern, r.either_case) for r in rules], anywhere=True)
         self.backward = [
-            compile_patterns([(r.pattern, r.either_case), (r.keep, r.either_case)], anywhere=False, backward=True)
+            compile_patterns([(r.before + r.pattern, r.either_case), (r.before + r.keep, r.either_case)],
+                             anywhere=False, backward=True)
             for r in rules
         ]
+        self.onward = [[compile_patterns([(a, r.either_case)], anywhere=False) for a in r.after] for r in rules]
 
     def find(self, data: bytes) -> list[tuple[int, int, int]]:
         machine = self.forward
@@ -78,7 +100,7 @@ class SecretScanner:
         if not hits:
             return []
         found = []
-        free = [0] * len(self.rules)  # per rule, the end of its last match
+        free = dict.fromkeys((r.kind for r in self.rules), 0)  # the end of each kind's last match
         hits.append((-1, -1))
         for (at, state), (after, following) in zip(hits, hits[1:]):
             live = machine.accepts[following] if after == at + 1 else 0
@@ -86,13 +108,27 @@ class SecretScanner:
             while ended:
                 rule = (ended & -ended).bit_length() - 1
                 ended &= ended - 1
-                start, kept = self._first_byte(rule, data, free[rule], at + 1)
+                kind = self.rules[rule].kind
+                start, kept = self._first_byte(rule, data, free[kind], at + 1)
                 if start >= 0:
-                    free[rule] = at + 1
+                    free[kind] = end = self._end(rule, data, at + 1) if kept else at + 1
                     if kept:
-                        found.append((start, rule, at + 1))
+                        found.append((start, rule, end))
         return sorted(found)
 
+    def _end(self, rule: int, data: bytes, end: int) -> int:
+        """The end of the secret whose pattern matched up to ``end``."""
+        last = end
+        for machine in self.onward[rule]:
+            table, columns, state = machine.table, machine.columns, machine.start
+            for at in range(end, len(data)):
+                state = table[state + columns[data[at]]]
+                if state == machine.dead:
+                    break
+                if state >= machine.accepting:
+                    last = max(last, at + 1)
+        return last
+
     def _first_byte(self, rule: int, data: bytes, low: int, end: int) -> tuple[int, bool]:
         """The leftmost start, from ``low`` on, of a match that ends at ``end``, and whether to keep it."""
         machine = self.backward[rule]
