@@ -2,7 +2,8 @@
 
 A rotation learnt from a sample turns every vector into a balanced binary code, such that
 similar vectors differ in few bits.  Several tables each file the vectors under some of
-the code's bits; similar vectors almost surely agree in one table.  Vectors that meet are
+the code's bits; similar vectors almost surely agree in one table.  How many tables that
+takes is measured on partners made for the sampled vectors.  Vectors that meet are
 compared exactly, in double precision, and a pair counts in the first table it meets in.
 
 Tasks return sums and spanning links, never pairs, and tables' large entries are split
@@ -28,6 +29,7 @@ BITS = 64
 BLOCK = 1000
 PAIRS = 100_000  # compared at once
 MISSED = 0.002  # share of pairs at the threshold that may meet in no table
+TABLES = 64  # if pairs need more to meet, tables file by fewer bits instead
 
 
 def learn_rotation(vectors: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
@@ -43,14 +45,39 @@ def learn_rotation(vectors: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, n
     return mean, axes @ rotation
 
 
-def _table_masks(bits: int, size: int, threshold: float) -> np.ndarray:
-    """Which bits each table files by; as many tables as pairs at the threshold need to meet."""
-    agree = (1 - math.acos(threshold) / math.pi) ** size
-    tables = math.ceil(math.log(MISSED) / math.log(1 - agree))
-    random = np.random.default_rng(11)
-    order = np.concatenate([random.permutation(bits) for _ in range(-(-tables * size // bits) + 1)])
-    picked = [order[i * size: (i + 1) * size] for i in range(tables)]
-    return np.array([np.bitwise_or.reduce(np.uint64(1) << p.astype(np.uint64)) for p in picked], dtype=np.uint64)
+def _codes(unit: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    return ((unit - mean) @ projection >= 0) @ (np.uint64(1) << np.arange(projection.shape[1], dtype=np.uint64))
+
+
+def _differing_bits(unit: np.ndarray, mean: np.ndarray, projection: np.ndarray, threshold: float) -> np.ndarray:
+    """The code bits in which SAMPLE pairs at the threshold differ, each a sampled vector and a made partner.
+
+    Partners lie off in the direction of one sampled vector from another, so they vary as the data does:
+    directions drawn evenly would mostly miss the axes that the codes read.
+    """
+    random = np.random.default_rng(13)
+    own = unit[np.arange(SAMPLE) % len(unit)]
+    off = unit[random.integers(len(unit), size=SAMPLE)] - unit[random.integers(len(unit), size=SAMPLE)]
+    off -= np.einsum("ij,ij->i", off, own)[:, None] * own
+    off /= np.maximum(np.linalg.norm(off, axis=1, keepdims=True), 1e-12)
+    partner = threshold * own + math.sqrt(1 - threshold ** 2) * off
+    return _codes(own, mean, projection) ^ _codes(partner, mean, projection)
+
+
+def _table_masks(bits: int, size: int, differing: np.ndarray) -> np.ndarray:
+    """Which bits each table files by, at most ``size``; as many tables as the pairs need to meet."""
+    for used in range(size, -1, -1):  # without any bit, all vectors meet
+        random = np.random.default_rng(11)
+        order, masks, apart = np.zeros(0, dtype=np.uint64), [], np.ones(len(differing), dtype=bool)
+        while apart.mean() > MISSED and len(masks) < TABLES:
+            if len(order) < used:
+                order = np.concatenate([order, random.permutation(bits).astype(np.uint64)])
+            masks.append(np.bitwise_or.reduce(np.uint64(1) << order[:used]))
+            order = order[used:]
+            apart &= (differing & masks[-1]) != 0
+        if apart.mean() <= MISSED:
+            break
+    return np.array(masks, dtype=np.uint64)
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -74,16 +101,18 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     picked = distinct.orderBy(F.xxhash64("first")).limit(SAMPLE).select("v").toArrow()["v"].to_pylist()
     if picked:
         sample = _padded(picked, width)
-    mean, projection = learn_rotation(sample / np.maximum(np.linalg.norm(sample, axis=1, keepdims=True), 1e-300))
+    sample /= np.maximum(np.linalg.norm(sample, axis=1, keepdims=True), 1e-300)
+    mean, projection = learn_rotation(sample)
     bits = projection.shape[1]
-    masks = _table_masks(bits, min(bits, max(8, int(math.log2(shape["n"] + 1)) - 3)), threshold)
+    masks = _table_masks(bits, min(bits, max(8, int(math.log2(shape["n"] + 1)) - 3)),
+                         _differing_bits(sample, mean, projection, threshold))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unit = _padded(batch.column(0).to_pylist(), width)
             unit = unit / np.abs(unit).max(axis=1, keepdims=True)  # keeps squares in range
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            code = ((unit - mean) @ projection >= 0) @ (np.uint64(1) << np.arange(bits, dtype=np.uint64))
+            code = _codes(unit, mean, projection)
             keys = (code[:, None] & masks).astype(np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 *batch.columns[1:], pa.array([u.tobytes() for u in unit]), pa.array(code.view(np.int64)),

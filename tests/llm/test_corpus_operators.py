@@ -146,3 +146,23 @@ def test_vector_links_match_all_pairs(spark):
     if found == 2 * len(links):
         expected = groups_of(links, range(len(vectors)))
         assert {i: r["component_id"] for i, r in rows.items()} == expected
+
+
+def test_similar_vectors_meet_even_if_all_share_a_direction(spark):
+    rng = np.random.default_rng(3)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    own = rng.normal(size=(1000, 64))
+    own[:, 0] = 0
+    own = unit(own) * math.sqrt(1 - 0.95 ** 2)
+    own[:, 0] = 0.95
+    off = rng.normal(size=own.shape)
+    off = unit(off - (off * own).sum(axis=1, keepdims=True) * own)
+    similar = embeddings.SIMILAR + 1e-6
+    pairs = np.concatenate([own, similar * own + math.sqrt(1 - similar ** 2) * off])
+    frame = spark.createDataFrame([(i, v, 1) for i, v in enumerate(pairs.tolist())],
+                                  "vec_id bigint, embedding array<double>, label int")
+    linked = embeddings.near_duplicate_vectors(frame).where("n_links > 0").count()
+    assert linked >= 0.98 * len(pairs)
