@@ -15,6 +15,8 @@ from murmuration.llm.tables import stored
 
 WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+SYMBOL_LIMIT = 0.1  # symbols per word, as in published rules for web text
+DUP_LINE_LIMIT = 0.3  # share of lines that repeat an earlier one, likewise
 HOST_LIMIT = 0.5  # a host is rejected if more of its documents than this are expected to fail
 
 
@@ -42,9 +44,11 @@ def _repeated_words(runs: str) -> Column:
 
 def document_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    host_col: str = "source") -> DataFrame:
-    """``(id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed)`` per row.
+    """``(id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+    failed)`` per row.
 
-    A null text has no words and fails.  Other columns are ignored; repeated rows are answered each.
+    ``base_failed`` marks short and repetitive texts, ``failed`` also those full of symbols or of
+    repeated lines.  A null text has no words and fails.  Other columns are ignored; repeated rows are answered each.
     """
     measured = docs.select(
         F.col(id_col), F.col(host_col).alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"),
@@ -57,10 +61,13 @@ def document_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.length(F.translate("_text", WHITE, "")).cast("long").alias("word_chars"),
         (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words("_runs").cast("long").alias("n_repeat_words"),
+        _repeated_words("_runs").cast("long").alias("n_repeat_words"), F.size("_lines").alias("_n_lines"),
     )
     return counted.withColumn(
-        "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+        "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    ).withColumn(
+        "failed", F.col("base_failed") | (F.col("n_symbols") > SYMBOL_LIMIT * F.col("n_words"))
+        | (F.col("n_dup_lines") > DUP_LINE_LIMIT * F.col("_n_lines"))).drop("_n_lines")
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def host_rates(judged: DataFrame) -> DataFrame:
     rates differ than chance would make them (method of moments).  Without such a difference the
     weight is that of a million documents.  Null hosts form one host.
     """
-    hosts = judged.groupBy("host").agg(F.count("*").alias("n_docs"), F.count_if("base_failed").alias("n_failed"))
+    hosts = judged.groupBy("host").agg(F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed"))
     rate = F.col("n_failed") / F.col("n_docs")
     prior = hosts.agg(
         F.avg(rate).alias("mean"), F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("spread"),
@@ -88,7 +95,7 @@ def host_rates(judged: DataFrame) -> DataFrame:
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                      host_limit: float = HOST_LIMIT) -> DataFrame:
-    """``document_rules`` with the host's ``host_rate`` and ``kept``: neither the document nor its host fails.
+    """``document_rules`` with the host's ``host_rate`` and ``kept``: not ``base_failed``, and the host passes.
 
     Documents of a host, however many, stay where they are: hosts are counted where the rows lie
     and their rates joined back, split by Spark if one host holds much of the data.
