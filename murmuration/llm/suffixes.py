@@ -3,11 +3,12 @@
 A suffix array sorts every suffix of the corpus; repeats then stand next to each other.
 This one keeps only suffixes that begin at positions chosen by their content, about one in
 eight, so that any repeated passage of ``FOUND`` words holds the same chosen position in
-each of its copies.  Spark sorts them, each suffix is compared with the one before it,
-and matches are extended word by word to both sides.
+each of its copies.  Spark sorts them twice, equal beginnings by the words that follow and
+by those that precede, so that neighbours match farthest to either side.  Each suffix is
+compared with the one before it, and matches are extended word by word to both sides.
 
-A suffix is compared with its neighbour only, so a passage with a million copies costs a
-million comparisons, and no document meets more than two others at one position.
+A suffix is compared with its neighbours only, so a passage with a million copies costs two
+million comparisons, and no document meets more than four others at one position.
 """
 
 from __future__ import annotations
@@ -44,6 +45,20 @@ def chosen_suffixes(words: text.Words) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return kept, text.range_hash(own, kept, kept + HEAD), key[kept]
 
 
+def _words_around(words: text.Words, first: np.ndarray, owner: np.ndarray, step: int) -> pa.Array:
+    """Codes of the words behind each suffix's beginning (``step`` 1) or of those before it (-1), nearest first.
+
+    A repeat of FOUND words reaches no farther beyond the chosen position nearest to its edge.
+    """
+    nearest = first + SHORTEST if step > 0 else first - 1
+    at = nearest[:, None] + step * np.arange(FOUND - SHORTEST)
+    inside = (at >= words.first[owner][:, None]) & (at < words.first[owner + 1][:, None])
+    codes = np.zeros(at.shape, dtype=">u2")
+    codes[inside] = text.mix(words.hashes[at[inside]], 3) >> np.uint64(48)
+    ends = np.arange(len(first) + 1, dtype=np.int32) * (2 * at.shape[1])
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(codes.tobytes())])
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_repeated, passages)`` for every document that repeats a passage or is repeated.
 
@@ -65,10 +80,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     pa.array(head.view(np.int64)), pa.array(key.view(np.int64)),
                     batch.column(0).slice(row, end - row).take(pa.array(owner)),
                     pa.array((first - words.first[owner]).astype(np.int32)),
-                ], ["head", "key", "id", "at"])
+                    _words_around(words, first, owner, 1), _words_around(words, first, owner, -1),
+                ], ["head", "key", "id", "at", "behind", "before"])
 
-    suffixes = stored(docs.mapInArrow(keep, "head bigint, key bigint, id bigint, at int"), "suffixes")
-    order = ["head", "key", "id", "at"]
+    suffixes = stored(docs.mapInArrow(keep, "head bigint, key bigint, id bigint, at int, behind binary, before binary"),
+                      "suffixes")
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each suffix that begins like the one before it, and the partition's first and last suffix."""
@@ -89,15 +105,24 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         if last is not None:
             yield _pairs([last[1]], [last[2]], [None], [None], [last[0]], 2 * part + 1)
 
-    found = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        neighbours, "x bigint, at_x int, y bigint, at_y int, key bigint, edge int"), "neighbours")
-    # two rows per partition: equal suffixes may stand on both sides of a border
-    edges = Window.orderBy("edge")
-    across = found.where("edge >= 0").select(
-        "x", "at_x", F.lag("x").over(edges).alias("y"), F.lag("at_x").over(edges).alias("at_y"),
-        (F.lag("key").over(edges) == F.col("key")).alias("same"), "edge").where("same and edge % 2 = 0")
-    pairs = found.where("edge < 0").select("x", "at_x", "y", "at_y").unionByName(
-        across.select("x", "at_x", "y", "at_y")).where("x != y or at_x != at_y")
+    def pairs_by(side: str) -> DataFrame:
+        order = ["head", "key", side, "id", "at"]
+        found = stored(suffixes.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).drop(
+            side).mapInArrow(neighbours, "x bigint, at_x int, y bigint, at_y int, key bigint, edge int"), "neighbours")
+        # two rows per partition: equal suffixes may stand on both sides of a border
+        edges = Window.orderBy("edge")
+        across = found.where("edge >= 0").select(
+            "x", "at_x", F.lag("x").over(edges).alias("y"), F.lag("at_x").over(edges).alias("at_y"),
+            (F.lag("key").over(edges) == F.col("key")).alias("same"), "edge").where("same and edge % 2 = 0")
+        return found.where("edge < 0").select("x", "at_x", "y", "at_y").unionByName(
+            across.select("x", "at_x", "y", "at_y")).where("x != y or at_x != at_y")
+
+    # both orders often find the same two suffixes, in either direction
+    one, other = F.struct(F.col("x").alias("d"), F.col("at_x").alias("at")), F.struct(
+        F.col("y").alias("d"), F.col("at_y").alias("at"))
+    pairs = pairs_by("behind").unionByName(pairs_by("before")).select(
+        F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).select(
+        F.col("a.d").alias("x"), F.col("a.at").alias("at_x"), F.col("b.d").alias("y"), F.col("b.at").alias("at_y"))
     meetings = pairs.groupBy("x", "y").agg(F.collect_set(F.struct("at_x", "at_y")).alias("seeds"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -93,6 +93,23 @@ def test_suffix_array_finds_every_long_repeat_and_no_false_one(spark):
     assert all(found and found <= short[i] for i, found in rows.items())
 
 
+def test_repeats_around_a_very_common_passage_are_found_to_their_edges(spark):
+    rng = random.Random(7)
+    fresh = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    texts = []
+    for _ in range(8):
+        common = fresh(40)
+        texts += [fresh(20) + common + fresh(20) for _ in range(30)]
+        texts += [fresh(20) + b + common + fresh(20) for b in [fresh(12) for _ in range(10)] * 2]
+        texts += [fresh(20) + common + b + fresh(20) for b in [fresh(12) for _ in range(10)] * 2]
+    rng.shuffle(texts)
+    texts = [" ".join(t) for t in texts]
+    rows = {r["doc_id"]: {k for p in r["passages"] for k in range(p["first"], p["last"] + 1)}
+            for r in suffixes.repeated_passages(frame(spark, texts)).collect()}
+    for i, expected in enumerate(repeated_words(texts, suffixes.FOUND)[1]):
+        assert expected <= rows.get(i, set())
+
+
 def test_word_baseline_and_text_probability(spark):
     texts = corpus(4)
     words = [WORD.findall((t or "").lower()) + ["\n"] for t in texts]
