@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 from murmuration.sources import replay
 from murmuration.streaming import jobs
 from murmuration.streaming.stores import BatchLog
+from murmuration.streaming.topic import Topic
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,9 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     rec.add_argument("--checkpoint", required=True)
     rec.add_argument("--lo", type=int, required=True)
     rec.add_argument("--hi", type=int, required=True)
-    com = sub.add_parser("compact", help="write the wide table's current rows to a new folder, in few files per day")
+    com = sub.add_parser("compact", help="merge what many batches appended to the wide table, while it is in use")
     com.add_argument("--wide", required=True)
-    com.add_argument("--out", required=True)
     mig = sub.add_parser("migrate", help="rebuild the wide table under the new schema")
     mig.add_argument("--wide", required=True)
     mig.add_argument("--out", required=True)
@@ -90,16 +90,21 @@ def main(argv: list[str] | None = None) -> None:
         jobs.IngestRun(spark, args.out).start(f"{args.out}/feed").awaitTermination()
     elif args.job == "consume":
         run = jobs.ConsumeRun(spark, args.out, hourly=args.hourly)
-        run.start(args.topic, from_latest=args.from_latest, available_now=args.once, fail_fast=args.fail_fast,
+        topic = Topic(spark, args.topic)
+        run.start(topic if topic.exists() else args.topic, from_latest=args.from_latest, available_now=args.once, fail_fast=args.fail_fast,
                   max_files_per_trigger=args.max_files_per_trigger).awaitTermination()
     elif args.job == "recover":
         wide = jobs.wide_store(spark, args.wide)
         metrics = BatchLog(spark, f"{args.checkpoint}_recovery_counts")
-        jobs.start_recover(spark, args.topic, wide, metrics, args.checkpoint, args.lo, args.hi).awaitTermination()
+        topic = Topic(spark, args.topic)
+        source = jobs.positioned(topic.stream()) if topic.exists() else args.topic
+        jobs.start_recover(spark, source, wide, metrics, args.checkpoint, args.lo, args.hi).awaitTermination()
     elif args.job == "compact":
-        jobs.wide_store(spark, args.wide).compact(args.out)
+        jobs.wide_store(spark, args.wide).compact()
     elif args.job == "migrate":
-        jobs.migrate(spark.read.schema(jobs.tables.WIDE_SCHEMA).parquet(args.wide), args.out, args.rejects)
+        wide = jobs.wide_store(spark, args.wide)
+        rows = wide.read() if wide.exists() else spark.read.schema(jobs.tables.WIDE_SCHEMA).parquet(args.wide)
+        jobs.migrate(rows, args.out, args.rejects)
 
 
 if __name__ == "__main__":

@@ -14,6 +14,8 @@ generation on the executors; no Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -161,3 +163,12 @@ def set_members(values: dict[str, Column]) -> Column:
     for k, col in values.items():
         pairs += [F.lit(k), col.cast("variant")]
     return F.to_json(F.map_concat(kept, F.create_map(*pairs)))
+
+
+def null_members(names: Sequence[str]) -> Column:
+    """The record object as compact JSON with those of the top-level members that it has set to JSON null."""
+    listed = ", ".join(f"'{name}'" for name in names)
+    return F.expr(
+        f"to_json(transform_values(try_cast(variant_get({PARSED}, '$[0]') as map<string,variant>), "
+        f"(k, v) -> CASE WHEN k IN ({listed}) THEN parse_json('null') ELSE v END))"
+    )

@@ -59,6 +59,16 @@ def published_lines(feed: DataFrame, chosen_ids: DataFrame) -> DataFrame:
     return lines.where(F.col("value") != "")
 
 
+def one_per_fetch(feed: DataFrame) -> DataFrame:
+    """The feed with one row per ``fetch_id``, the earliest: a repeated replay lands the same fetches again.
+
+    Repeats are rare, so only their responses are shuffled.
+    """
+    repeated = feed.groupBy("fetch_id").count().where(F.col("count") > 1).select("fetch_id")
+    copies = dedupe.earliest_per_key(feed.join(repeated, "fetch_id", "left_semi"), ["fetch_id"], "fetched_at")
+    return feed.join(repeated, "fetch_id", "left_anti").unionByName(copies)
+
+
 def ingest_selection(feed: DataFrame) -> DataFrame:
     """fetch_id of every response the ingest job publishes: all live ones, one per replay slice."""
     outcomes = fetch_outcomes(feed)

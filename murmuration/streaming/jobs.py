@@ -33,17 +33,20 @@ from murmuration.plans import stores as store_plans
 from murmuration.plans.tweets import RECOVERY_HI, RECOVERY_LO, recovery_counts_of
 from murmuration.session import run_folder
 from murmuration.sources import tables
-from murmuration.streaming.stores import BatchLog, InsertOnlyTable, KeyedTable, _exists
+from murmuration.streaming.notices import NoticeBook
+from murmuration.streaming.stores import BatchLog, ConnectorTopic, KeyedTable, _exists
+from murmuration.streaming.topic import Topic
 
 TOPIC_SCHEMA = "seq BIGINT, value STRING, arrived_at TIMESTAMP"
 FEED_SCHEMA = (
     "fetch_id BIGINT, stream_mode STRING, slice_from TIMESTAMP, slice_to TIMESTAMP, "
     "fetched_at TIMESTAMP, http_status INT, body BINARY"
 )
-WIDE_STORE_SCHEMA = tables.WIDE_SCHEMA + ", seq BIGINT"
-DOC_STORE_SCHEMA = tables.DOC_SCHEMA + ", seq BIGINT"
+# a record's place in arrival order: a number where the topic has one order, and where it has
+# several partitions its time of arrival, with ties broken by the offset within a partition
+SEQ = "BIGINT"
+POSITION = "STRUCT<arrived_at: TIMESTAMP, partition: INT, offset: BIGINT>"
 QUARANTINE_SCHEMA = "seq BIGINT, value STRING, reason STRING"
-PUBLISHED_SCHEMA = "fetch_id BIGINT, line_no BIGINT, value STRING, seq BIGINT, arrived_at TIMESTAMP"
 # every response handled; last_seq is the topic order of its last line if it was published
 HANDLED_SCHEMA = (
     "fetch_id BIGINT, stream_mode STRING, slice_from TIMESTAMP, slice_to TIMESTAMP, "
@@ -84,18 +87,20 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool) ->
 HOUR_PARTITIONS = DAY_PARTITIONS + ["hour"]
 
 
-def wide_store(spark: SparkSession, path: str, hourly: bool = False) -> KeyedTable:
+def wide_store(spark: SparkSession, path: str, hourly: bool = False, seq: str = SEQ,
+               fmt: str = "parquet") -> KeyedTable:
     """The time-bucketed wide table keyed by (year, month, date, hour, id), partitioned by day.
 
     With ``hourly``, day partitions are split by hour as well, so that reading an
     hour doesn't scan its day.
     """
-    return KeyedTable(spark, path, WIDE_STORE_SCHEMA, tables.WIDE_KEY, HOUR_PARTITIONS if hourly else DAY_PARTITIONS)
+    return KeyedTable(spark, path, f"{tables.WIDE_SCHEMA}, seq {seq}", tables.WIDE_KEY,
+                      HOUR_PARTITIONS if hourly else DAY_PARTITIONS, fmt=fmt)
 
 
-def doc_store(spark: SparkSession, path: str) -> InsertOnlyTable:
-    """The document store keyed by ``_id``: a stored document is never replaced."""
-    return InsertOnlyTable(spark, path, DOC_STORE_SCHEMA, "_id")
+def doc_store(spark: SparkSession, path: str, seq: str = SEQ, fmt: str = "parquet") -> KeyedTable:
+    """The document store keyed by ``_id``: the document that arrived first is never replaced."""
+    return KeyedTable(spark, path, f"{tables.DOC_SCHEMA}, seq {seq}", ["_id"], first_wins=True, fmt=fmt)
 
 
 def seed_wide(store: KeyedTable, wide: DataFrame) -> None:
@@ -103,9 +108,9 @@ def seed_wide(store: KeyedTable, wide: DataFrame) -> None:
     store.seed(wide.dropDuplicates(tables.WIDE_KEY))
 
 
-def seed_docs(store: InsertOnlyTable, docs: DataFrame) -> None:
+def seed_docs(store: KeyedTable, docs: DataFrame) -> None:
     """Start the document store from stored documents."""
-    store.seed(docs.withColumn("seq", F.lit(None).cast("bigint")))
+    store.seed(docs)
 
 
 # ---------------------------------------------------------------- consume
@@ -114,43 +119,19 @@ def seed_docs(store: InsertOnlyTable, docs: DataFrame) -> None:
 BATCH_COUNTS_SCHEMA = "records BIGINT, quarantined BIGINT, replies BIGINT, kept BIGINT"
 
 
-def _batch_summary(narrow: DataFrame, kept: DataFrame, docs: InsertOnlyTable) -> dict:
-    """Everything the writes of a batch need to know, from one small job.
-
-    The batch's counts by outcome (records are distinct seqs) and the document
-    key ranges with their bounds, unioned into one narrow result and collected
-    together.
-    """
+def _outcome_counts(narrow: DataFrame) -> tuple:
+    """The batch's distinct records by outcome, in the order of BATCH_COUNTS_SCHEMA."""
     o = F.col("outcome")
-    slots = ["a", "b", "c", "d"]
-
-    def shaped(kind: str, cols: list) -> DataFrame:
-        padded = cols + [F.lit(None)] * (len(slots) - len(cols))
-        return [F.lit(kind).alias("kind")] + [c.cast("bigint").alias(n) for c, n in zip(padded, slots)]
-
-    per_seq = narrow.select("seq", "outcome").distinct().agg(
-        F.count("*").alias("records"),
-        F.count_if(o.isin(R.MALFORMED, R.INVALID)).alias("quarantined"),
-        F.count_if(o == R.REPLY).alias("replies"),
-        F.count_if(o == R.KEPT).alias("kept"),
-    )
-    ranges = docs.key_bounds(kept.select(F.col("id").alias(docs.key)))
-    summary = (
-        per_seq.select(*shaped("counts", [F.col(c) for c in per_seq.columns]))
-        .unionByName(ranges.select(*shaped("range", [F.col("key_range"), F.col("lo"), F.col("hi")])))
-    )
-    out: dict = {"counts": [], "range": []}
-    width = {"counts": 4, "range": 3}
-    for row in summary.collect():
-        out[row["kind"]].append(tuple(row[n] for n in slots[: width[row["kind"]]]))
-    return out
+    return tuple(narrow.select("seq", "outcome").distinct().agg(
+        F.count("*"), F.count_if(o.isin(R.MALFORMED, R.INVALID)), F.count_if(o == R.REPLY), F.count_if(o == R.KEPT),
+    ).first())
 
 
 class BadRecord(ValueError):
     """A malformed or invalid record reached a consumer that doesn't tolerate any."""
 
 
-def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog, hook: Hook,
+def _consume_batch(wide: KeyedTable, docs: KeyedTable, quarantine: BatchLog, hook: Hook,
                    counts: BatchLog | None = None, fail_fast: bool = False):
     is_bad = F.col("outcome").isin(R.MALFORMED, R.INVALID)
     quarantined = ["seq", F.col("raw_tweet").alias("value"), F.col("outcome").alias("reason")]
@@ -159,8 +140,7 @@ def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog
         if not fail_fast:
             quarantine.write(R.distinct_records(narrow.where(is_bad).select(*quarantined)), batch_id)
         kept = narrow.where(F.col("outcome") == R.KEPT)
-        summary = _batch_summary(narrow, kept, docs)
-        numbers = summary["counts"][0]
+        numbers = _outcome_counts(narrow)
         if counts is not None:
             counts.write(narrow.sparkSession.createDataFrame([numbers], BATCH_COUNTS_SCHEMA), batch_id)
         if numbers[3] == 0:
@@ -168,10 +148,7 @@ def _consume_batch(wide: KeyedTable, docs: InsertOnlyTable, quarantine: BatchLog
             return
         wide.upsert(kept.select("seq", *tables.WIDE_COLUMNS))
         hook(batch_id, "wide")
-        firsts = dedupe.earliest_per_key(
-            kept.select(F.col("id").alias("_id"), "seq", "tweet_handle", "retweet", "doc"), ["_id"]
-        )
-        docs.insert_new(firsts, bounds=summary["range"])
+        docs.upsert(kept.select(F.col("id").alias("_id"), "seq", "tweet_handle", "retweet", "doc"))
         hook(batch_id, "docs")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -209,12 +186,18 @@ def _saved_start_seq(spark: SparkSession, topic: DataFrame, checkpoint: str) ->
     return spark.read.parquet(path).first()[0]
 
 
-def start_consume(spark: SparkSession, topic_path: str, wide: KeyedTable, docs: InsertOnlyTable,
+def positioned(records: DataFrame, seq: str = SEQ) -> DataFrame:
+    """Records of a published topic with their place in arrival order as ``seq``."""
+    place = F.col("offset") if seq == SEQ else F.struct("arrived_at", "partition", "offset")
+    return records.select(place.alias("seq"), "value", "arrived_at")
+
+
+def start_consume(spark: SparkSession, topic: str | DataFrame, wide: KeyedTable, docs: KeyedTable,
                   quarantine: BatchLog, checkpoint: str, *, from_latest: bool = False,
                   available_now: bool = False, max_files_per_trigger: int | None = None,
                   hook: Hook = _no_hook, counts: BatchLog | None = None,
                   fail_fast: bool = False) -> StreamingQuery:
-    """Start the consume job on a topic folder.
+    """Start the consume job on a folder of Parquet files, or on a stream of ``(seq, value, arrived_at)``.
 
     With ``from_latest``, records present at the first start are skipped; the
     bound is saved in the checkpoint folder so a restart keeps it.  With
@@ -225,43 +208,64 @@ def start_consume(spark: SparkSession, topic_path: str, wide: KeyedTable, docs:
     :class:`BadRecord`.  What precedes it is stored, and the record alone is
     quarantined.  The topic's files must then hold its records in ``seq`` order.
     """
-    opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
-    stream = stream_source(spark, topic_path, TOPIC_SCHEMA, **opts)
-    if from_latest:
-        start_seq = _saved_start_seq(spark, spark.read.schema(TOPIC_SCHEMA).parquet(topic_path), checkpoint)
-        stream = stream.where(F.col("seq") > F.lit(start_seq))
+    if isinstance(topic, str):
+        opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+        stream = stream_source(spark, topic, TOPIC_SCHEMA, **opts)
+        if from_latest:
+            start_seq = _saved_start_seq(spark, spark.read.schema(TOPIC_SCHEMA).parquet(topic), checkpoint)
+            stream = stream.where(F.col("seq") > F.lit(start_seq))
+    else:
+        stream = topic
     return _start(stream, _consume_batch(wide, docs, quarantine, hook, counts, fail_fast), checkpoint, available_now)
 
 
 class ConsumeRun:
-    """Folders of one consume run: stores, quarantine and checkpoint."""
+    """Folders of one consume run: stores, quarantine and checkpoint.
+
+    ``seq`` is ``POSITION`` for a published topic with several partitions; ``fmt`` is the file format of
+    both stores.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, hourly: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, hourly: bool = False, seq: str = SEQ, fmt: str = "parquet"):
         self.spark = spark
         self.folder = folder
-        self.wide = wide_store(spark, f"{folder}/wide", hourly)
-        self.docs = doc_store(spark, f"{folder}/docs")
+        self.seq = seq
+        self.wide = wide_store(spark, f"{folder}/wide", hourly, seq, fmt)
+        self.docs = doc_store(spark, f"{folder}/docs", seq, fmt)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine")
         self.counts = BatchLog(spark, f"{folder}/batch_counts")
+        self.notices = NoticeBook(spark, f"{folder}/notices")
         self.checkpoint = f"{folder}/checkpoint"
 
-    def start(self, topic_path: str, **kwargs) -> StreamingQuery:
-        return start_consume(self.spark, topic_path, self.wide, self.docs, self.quarantine,
+    def start(self, topic: str | Topic, **kwargs) -> StreamingQuery:
+        """Start consuming a folder of Parquet files or a published topic."""
+        if isinstance(topic, Topic):
+            topic = positioned(topic.stream(kwargs.pop("from_latest", False)), self.seq)
+        return start_consume(self.spark, topic, self.wide, self.docs, self.quarantine,
                              self.checkpoint, counts=self.counts, **kwargs)
 
     def batch_counts(self) -> DataFrame:
         return self.counts.read(BATCH_COUNTS_SCHEMA)
 
+    def honour_notices(self, records: DataFrame) -> None:
+        """Carry out the delete and scrub_geo notices among topic records on both stores.
+
+        They are remembered, and apply to whatever the consumer stores later.
+        """
+        self.notices.add(records)
+        self.wide.rewrite(lambda rows: self.notices.applied(rows, "id", "raw_tweet"))
+        self.docs.rewrite(lambda rows: self.notices.applied(rows, "_id", "doc"))
+
     def wide_rows(self) -> DataFrame:
-        return self.wide.read().select(*tables.WIDE_COLUMNS)
+        return self.notices.applied(self.wide.read().select(*tables.WIDE_COLUMNS), "id", "raw_tweet")
 
     def documents(self) -> DataFrame:
-        return self.docs.read().select(*tables.DOC_COLUMNS)
+        return self.notices.applied(self.docs.read().select(*tables.DOC_COLUMNS), "_id", "doc")
 
 
-def seeded_consume_run(spark: SparkSession, root: str) -> ConsumeRun:
+def seeded_consume_run(spark: SparkSession, root: str, **kwargs) -> ConsumeRun:
     """A consume run in a fresh folder whose stores start from the stored tables under ``root``."""
-    run = ConsumeRun(spark, run_folder(spark, "consume"))
+    run = ConsumeRun(spark, run_folder(spark, "consume"), **kwargs)
     seed_wide(run.wide, tables.wide_tweets(spark, root))
     seed_docs(run.docs, tables.tweet_docs(spark, root))
     return run
@@ -318,10 +322,13 @@ def _recover_batch(wide: KeyedTable, metrics: BatchLog, lo: int, hi: int):
     return process
 
 
-def start_recover(spark: SparkSession, topic_path: str, wide: KeyedTable, metrics: BatchLog,
+def start_recover(spark: SparkSession, topic: str | DataFrame, wide: KeyedTable, metrics: BatchLog,
                   checkpoint: str, lo: int, hi: int) -> StreamingQuery:
-    """Rewind the topic, rewrite wide rows of tweets stamped in (lo, hi), stop once caught up."""
-    stream = stream_source(spark, topic_path, TOPIC_SCHEMA)
+    """Rewind the topic, rewrite wide rows of tweets stamped in (lo, hi), stop once caught up.
+
+    ``topic`` is a folder of Parquet files or a stream of ``(seq, value, arrived_at)`` from its earliest record.
+    """
+    stream = stream_source(spark, topic, TOPIC_SCHEMA) if isinstance(topic, str) else topic
     return _start(stream, _recover_batch(wide, metrics, lo, hi), checkpoint, available_now=True)
 
 
@@ -374,18 +381,21 @@ def migrate_wide_table(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
-def _ingest_batch(topic: BatchLog, handled: BatchLog, hook: Hook, live_since=None):
+def _ingest_batch(topic: Topic, handled: BatchLog, hook: Hook, live_since=None, also_to: ConnectorTopic | None = None):
     def process(batch: DataFrame, batch_id: int) -> None:
         if live_since is not None:
             # live mode from a start time, taking the backfill before it
             since = F.lit(live_since) - F.expr(f"INTERVAL {feed_plans.BACKFILL_MINUTES} MINUTES")
             batch = batch.where((F.lower("stream_mode") != "live") | (F.col("slice_from") >= since))
-        feed = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        earlier = None
+        if _exists(topic.spark, handled.path):
+            earlier = handled.read(HANDLED_SCHEMA).where(F.col("batch_id") != batch_id)
+            batch = batch.join(earlier.select("fetch_id"), "fetch_id", "left_anti")
+        feed = feed_plans.one_per_fetch(batch).persist(StorageLevel.MEMORY_AND_DISK)
         outcomes = feed_plans.fetch_outcomes(feed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             chosen, last_seq = feed_plans.chosen_replay(outcomes), 0
-            if _exists(topic.spark, handled.path):
-                earlier = handled.read(HANDLED_SCHEMA).where(F.col("batch_id") != batch_id)
+            if earlier is not None:
                 last_seq = earlier.agg(F.coalesce(F.max("last_seq"), F.lit(0))).first()[0]
                 # a slice served by an earlier batch keeps its first response, be it empty
                 chosen = chosen.join(_served(earlier), feed_plans.SLICE, "left_anti")
@@ -396,9 +406,11 @@ def _ingest_batch(topic: BatchLog, handled: BatchLog, hook: Hook, live_since=Non
                                        ["fetched_at", "fetch_id"], "lines", "before").select(
                 "fetch_id", "lines", (F.col("before") + last_seq).alias("before"))
             published = feed_plans.published_lines(feed, picks.select("fetch_id")).join(picks, "fetch_id").select(
-                "fetch_id", "line_no", "value", (F.col("before") + F.col("line_no")).alias("seq"),
-                F.current_timestamp().alias("arrived_at"))
-            topic.write(published, batch_id)
+                F.lit(0).alias("partition"), (F.col("before") + F.col("line_no")).alias("offset"), "value",
+                F.current_timestamp().alias("arrived_at"), "fetch_id", "line_no")
+            if also_to is not None and not topic.published(batch_id):
+                also_to.write(published)
+            topic.publish(published, batch_id)
             hook(batch_id, "published")
             handled.write(outcomes.join(picks.drop("lines"), "fetch_id", "left").select(
                 "fetch_id", "stream_mode", *feed_plans.SLICE, "decodable",
@@ -417,11 +429,14 @@ def _served(handled: DataFrame) -> DataFrame:
 
 
 class IngestRun:
-    """Folders of one ingest run: the topic folder, the responses handled and the checkpoint."""
+    """Folders of one ingest run: the published topic, the responses handled and the checkpoint.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.topic = BatchLog(spark, f"{folder}/topic")
+    ``also_to`` publishes the lines through a connector as well, such as to a message broker.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, also_to: ConnectorTopic | None = None):
+        self.spark, self.also_to = spark, also_to
+        self.topic = Topic(spark, f"{folder}/topic", "fetch_id BIGINT, line_no BIGINT")
         self.handled = BatchLog(spark, f"{folder}/responses")
         self.checkpoint = f"{folder}/checkpoint"
 
@@ -430,13 +445,9 @@ class IngestRun:
         """Start ingesting; with ``live_since``, live responses connected before it minus the backfill are skipped."""
         opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
         stream = stream_source(self.spark, feed_path, FEED_SCHEMA, **opts)
-        process = _ingest_batch(self.topic, self.handled, hook, live_since)
+        process = _ingest_batch(self.topic, self.handled, hook, live_since, self.also_to)
         return _start(stream, process, self.checkpoint, available_now)
 
-    def topic_path(self) -> str:
-        """The published topic folder; the consume job reads it as its topic."""
-        return self.topic.path
-
     def unserved(self) -> DataFrame:
         """Replay slices that no response so far has served."""
         if not _exists(self.spark, self.handled.path):
@@ -446,9 +457,7 @@ class IngestRun:
         return tried.join(_served(handled), feed_plans.SLICE, "left_anti")
 
     def published(self) -> DataFrame:
-        if not _exists(self.spark, self.topic.path):
-            return self.spark.createDataFrame([], "fetch_id BIGINT, line_no BIGINT, value STRING")
-        return self.topic.read(PUBLISHED_SCHEMA).select("fetch_id", "line_no", "value")
+        return self.topic.read().select("fetch_id", "line_no", "value")
 
 
 def ingest_feed_to_topic(spark: SparkSession, root: str) -> DataFrame:
@@ -463,7 +472,7 @@ def feed_to_stores(spark: SparkSession, root: str) -> DataFrame:
     ingest = IngestRun(spark, run_folder(spark, "feed_to_stores"))
     ingest.start(tables.table_path(root, "feed_slices")).awaitTermination()
     run = seeded_consume_run(spark, root)
-    run.start(ingest.topic_path(), available_now=True).awaitTermination()
+    run.start(ingest.topic, available_now=True).awaitTermination()
     return run.wide_rows()
 
 
@@ -475,7 +484,7 @@ def wide_compaction(spark: SparkSession, root: str) -> DataFrame:
 
     The row written last survives whole.
     """
-    appended = KeyedTable(spark, tables.table_path(root, "wide_appends"), tables.WIDE_SCHEMA + ", write_id BIGINT",
-                          tables.WIDE_KEY, DAY_PARTITIONS, order="write_id")
-    compacted = appended.compact(f"{run_folder(spark, 'compact')}/wide")
-    return spark.read.schema(compacted.schema).parquet(compacted.path).select(*tables.WIDE_COLUMNS)
+    table = wide_store(spark, f"{run_folder(spark, 'compact')}/wide")
+    appended = tables.read_table(spark, root, "wide_appends").select(*tables.WIDE_COLUMNS, "write_id")
+    table.seed(dedupe.latest_per_key(appended, tables.WIDE_KEY, "write_id"))
+    return table.read().select(*tables.WIDE_COLUMNS)

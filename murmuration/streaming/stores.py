@@ -1,27 +1,31 @@
-"""Parquet-backed stores for the stream jobs.
-
-* **Keyed table** (the wide table, current tweets, running counters): rows
-  carry an ordering column.  A batch only appends its rows, whatever partitions
-  they fall in; reading keeps, per key, the row with the largest order.  So no
-  batch rewrites stored data, and replaying one changes nothing that is read.
-  Rows seeded from an existing table have a NULL order and lose to any
-  delivered record.  Compaction writes the current rows to a new folder.
-* **Insert-only table** (the document store): a batch adds only keys that are
-  not stored yet; stored rows are never updated.  Replaying a batch adds
-  nothing.
-* **Batch-partitioned log** (quarantine, published feed lines, job metrics):
-  each micro-batch owns partition ``batch_id=N`` and overwrites it, so a
-  replayed batch replaces its own output.
+"""Stores of the stream jobs, in any file format that Spark writes.
+
+* **Keyed table** (the wide table, the document store, running counters): rows carry an
+  ordering column.  A batch only appends its rows, whatever partitions they fall in; reading
+  keeps one row per key, the last in order or the first.  So no batch rewrites stored data,
+  and replaying one changes nothing that is read.  Rows seeded from an existing table have a
+  NULL order: they lose to any delivered record where the last one wins, and beat it where
+  the first one does.
+* **Batch-partitioned log** (quarantine, job metrics): each micro-batch owns partition
+  ``batch_id=N`` and overwrites it, so a replayed batch replaces its own output.
+
+A keyed table's files belong to writes.  A numbered record (:mod:`murmuration.streaming.versions`)
+says which writes are live, so every reader sees the table as some finished write left it,
+and compaction replaces many writes by one while consumers go on writing.  Files that are no
+longer live stay until somebody removes them: a reader may still need them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from murmuration.operators import dedupe
+from murmuration.streaming.versions import VersionLog
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -32,110 +36,99 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class KeyedTable:
-    """An append-only Parquet table; its current rows are, per key, those with the largest ``order``."""
+    """An append-only table; its current rows are, per key, those with the largest ``order``.
+
+    With ``first_wins``, those with the smallest.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str],
-                 partition_by: Sequence[str], order: str = "seq"):
-        self.spark, self.path, self.schema = spark, path, schema
+                 partition_by: Sequence[str] = (), order: str = "seq", first_wins: bool = False,
+                 fmt: str = "parquet"):
+        self.spark, self.path, self.schema, self.fmt = spark, path.rstrip("/"), schema, fmt
         self.key, self.partition_by, self.order = list(key), list(partition_by), order
-        self.columns = [c.split()[0] for c in schema.split(", ")]
+        self.first_wins = first_wins
+        self.columns = StructType.fromDDL(schema).names
+        self.versions = VersionLog(spark, f"{self.path}/versions")
         missing = [c for c in self.partition_by if c not in self.key]
         if missing:
             # a filter on partitions must see every version of the keys it keeps
             raise ValueError(f"partition columns {missing} are not part of the key")
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        return self.versions.last() >= 0
+
+    def _live(self) -> tuple[int, dict]:
+        """The last version: ``whole``, a write with one row per key, if any, and ``appended`` ones."""
+        number = self.versions.last()
+        return number, self.versions.read(number) if number >= 0 else {"whole": None, "appended": []}
+
+    def _switch(self, change: Callable[[dict], dict]) -> None:
+        """Make ``change`` to the last version, or to the one that another job has made meanwhile."""
+        while True:
+            number, live = self._live()
+            if self.versions.add(number + 1, change(live)):
+                return
 
-    def read(self) -> DataFrame:
-        """One row per key; filters on partition columns prune the scan."""
-        if not self.exists():
+    def _rows_of(self, live: dict) -> DataFrame:
+        writes = [*([live["whole"]] if live["whole"] else []), *live["appended"]]
+        if not writes:
             return self.spark.createDataFrame([], self.schema)
-        appended = self.spark.read.schema(self.schema).parquet(self.path)
-        return dedupe.latest_per_key(appended, self.key, self.order).select(*self.columns)
+        rows = self.spark.read.format(self.fmt).schema(self.schema).option("basePath", f"{self.path}/data").load(
+            [f"{self.path}/data/write={w}" for w in writes]).select(*self.columns)
+        if not live["appended"]:
+            return rows
+        pick = dedupe.earliest_per_key if self.first_wins else dedupe.latest_per_key
+        return pick(rows, self.key, self.order).select(*self.columns)
+
+    def read(self) -> DataFrame:
+        """One row per key; filters on partition columns prune the scan.
+
+        Right after seeding or compaction this is a plain scan, without a shuffle.
+        """
+        return self._rows_of(self._live()[1])
 
-    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
+    def _write(self, rows: DataFrame) -> str:
+        write = uuid.uuid4().hex
         # adaptive execution sizes the write tasks per partition value: a day's
         # rows are grouped into few files, a skewed day is split
-        rows.select(*self.columns).hint("rebalance", *self.partition_by).write.mode(mode).option(
-            "partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(path)
+        rows.select(*self.columns).hint("rebalance", *self.partition_by).write.format(self.fmt).partitionBy(
+            *self.partition_by).save(f"{self.path}/data/write={write}")
+        return write
 
     def seed(self, rows: DataFrame) -> None:
-        """Initialize the table from existing rows (one per key), with a NULL order."""
-        self._write(rows.withColumn(self.order, F.lit(None).cast("bigint")), self.path, "overwrite")
+        """Make existing rows, one per key, the whole table; their order is NULL."""
+        order = StructType.fromDDL(self.schema)[self.order].dataType
+        write = self._write(rows.withColumn(self.order, F.lit(None).cast(order)))
+        self._switch(lambda live: {"whole": write, "appended": []})
 
     def upsert(self, incoming: DataFrame) -> None:
         """Append ``incoming``, any number of rows per key."""
-        self._write(incoming, self.path, "append")
-
-    def compact(self, target: str) -> KeyedTable:
-        """Write the current rows to the new folder ``target``, in few files per partition."""
-        self._write(self.read(), target, "errorifexists")
-        return KeyedTable(self.spark, target, self.schema, self.key, self.partition_by, self.order)
-
-
-class InsertOnlyTable:
-    """A Parquet table where the first stored row of a key is never replaced.
-
-    Rows are partitioned by a range of the key (``key >> range_bits``).  Tweet
-    ids grow with time, so a micro-batch's ids fall in a few ranges and the
-    insert reads only the stored keys of those ranges, not the whole store.
-    Any other key still maps to a fixed range, so the result stays exact.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, range_bits: int = 48):
-        self.spark, self.path, self.schema, self.key = spark, path, schema, key
-        self.range_bits = range_bits
-        self.columns = [c.split()[0] for c in schema.split(", ")]
+        write = self._write(incoming)
+        self._switch(lambda live: {**live, "appended": [*live["appended"], write]})
 
-    def exists(self) -> bool:
-        return _exists(self.spark, self.path)
-
-    def _with_range(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("key_range", F.shiftright(F.col(self.key), self.range_bits))
+    def compact(self) -> bool:
+        """Merge all that is live now into one write with one row per key, in few files per partition.
 
-    def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema + ", key_range BIGINT").parquet(self.path).select(*self.columns)
-
-    def seed(self, rows: DataFrame) -> None:
-        (
-            self._with_range(rows.select(*self.columns)).hint("rebalance", "key_range")
-            .write.mode("overwrite").option("partitionOverwriteMode", "static")
-            .partitionBy("key_range").parquet(self.path)
-        )
+        What others append meanwhile stays appended.  False, changing nothing, if somebody else
+        has replaced the same writes meanwhile.
+        """
+        return self.rewrite(lambda rows: rows)
 
-    def key_bounds(self, incoming: DataFrame) -> DataFrame:
-        """Per key range of ``incoming``: ``(key_range, lo, hi)``, its smallest and largest key."""
-        return incoming.groupBy(F.shiftright(F.col(self.key), self.range_bits).alias("key_range")).agg(
-            F.min(self.key).alias("lo"), F.max(self.key).alias("hi"))
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> bool:
+        """Like :meth:`compact`, with ``change`` made to the current rows; it keeps one row per key."""
+        _, before = self._live()
+        if before["whole"] is None and not before["appended"]:
+            return True
+        write = self._write(change(self._rows_of(before)))
+        replaced = []
 
-    def insert_new(self, incoming: DataFrame, bounds: list | None = None) -> None:
-        """Append rows whose key is not stored yet (``incoming`` must hold one row per key).
+        def swap(live: dict) -> dict:
+            same = live["whole"] == before["whole"] and live["appended"][: len(before["appended"])] == before["appended"]
+            replaced.append(same)
+            return {"whole": write, "appended": live["appended"][len(before["appended"]):]} if same else live
 
-        ``bounds``, the rows of :meth:`key_bounds` when the caller has them
-        already, saves a job.
-        """
-        new = self._with_range(incoming.select(*self.columns))
-        if self.exists():
-            # few rows, bounded by the key space, not by the data
-            bounds = self.key_bounds(incoming).collect() if bounds is None else bounds
-            if not bounds:
-                return
-            # the range column prunes partitions; the key bounds let Parquet
-            # statistics skip files and row groups inside them
-            wanted = None
-            for key_range, lo, hi in bounds:
-                term = (F.col("key_range") == key_range) & F.col(self.key).between(lo, hi)
-                wanted = term if wanted is None else wanted | term
-            stored = (
-                self.spark.read.schema(self.schema + ", key_range BIGINT").parquet(self.path)
-                .where(wanted)
-                .select(self.key)
-            )
-            new = dedupe.absent_keys(new, stored, self.key)
-        new.hint("rebalance", "key_range").write.mode("append").partitionBy("key_range").parquet(self.path)
+        self._switch(swap)
+        return replaced[-1]
 
 
 class ConnectorTable:
@@ -184,22 +177,16 @@ class BatchLog:
         return reader.parquet(self.path)
 
 
-class KafkaTopicSink:
-    """Publishes each batch's ``value`` column, unkeyed, to a Kafka topic.
+class ConnectorTopic:
+    """Publishes each batch's ``value`` column, unkeyed, through any format that Spark writes, such as ``kafka``.
 
-    Delivery is at least once: a replayed batch is published again, and the
-    consumer's keyed stores absorb the repeats.  Needs the Kafka connector on
-    the classpath; not exercised by the tests.
+    Delivery is at least once: a replayed batch is published again, and the consumer's keyed
+    stores absorb the repeats.  ``options`` are the format's, such as the brokers and the topic.
     """
 
-    def __init__(self, servers: str, topic: str):
-        self.servers, self.topic = servers, topic
+    def __init__(self, fmt: str, options: dict[str, str]):
+        self.fmt, self.options = fmt, dict(options)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        (
-            rows.select(F.col("value").cast("string").alias("value"))
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("topic", self.topic)
-            .save()
-        )
+    def write(self, rows: DataFrame) -> None:
+        rows.select(F.col("value").cast("string").alias("value")).write.format(self.fmt).options(
+            **self.options).mode("append").save()

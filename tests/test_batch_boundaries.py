@@ -103,7 +103,7 @@ def test_ingest_result_does_not_depend_on_when_responses_land(spark):
             spark.createDataFrame(part, jobs.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/feed")
         run = jobs.IngestRun(spark, f"{folder}/run")
         run.start(f"{folder}/feed", max_files_per_trigger=1).awaitTermination()
-        lines = run.topic.read(jobs.PUBLISHED_SCHEMA).select("seq", "fetch_id", "line_no", "value")
+        lines = run.topic.read().select("offset", "fetch_id", "line_no", "value")
         results.append((_rows(lines), _rows(run.unserved().select(F.minute("slice_to")))))
     assert results[0] == results[1]
     assert [r[1:] for r in results[0][0]] == [(5, 1, '{"a":1}'), (5, 3, '{"b":2}')]

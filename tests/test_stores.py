@@ -130,12 +130,12 @@ def test_feed_reaches_both_stores(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     ingest = jobs.IngestRun(spark, run_folder(spark, "e2e-ingest"))
     ingest.start(f"{root}/feed_slices.parquet").awaitTermination()
-    topic = ingest.topic.read(jobs.PUBLISHED_SCHEMA).select("seq", "value", "fetch_id", "line_no").collect()
-    assert len({r.seq for r in topic}) == len(topic)
+    topic = ingest.topic.read().select("offset", "value", "fetch_id", "line_no").collect()
+    assert len({r.offset for r in topic}) == len(topic)
     run = jobs.ConsumeRun(spark, run_folder(spark, "e2e-consume"))
-    run.start(ingest.topic_path(), available_now=True).awaitTermination()
+    run.start(ingest.topic, available_now=True).awaitTermination()
     best, first = {}, {}
-    for r in sorted(topic, key=lambda r: r.seq):
+    for r in sorted(topic, key=lambda r: r.offset):
         outcome, obj = brute.classify(r.value)
         if outcome != "kept":
             continue
@@ -199,7 +199,7 @@ def test_feed_joins_the_stored_tweets(spark, data_dir):
     ingest.start(f"{root}/feed_slices.parquet").awaitTermination()
     expected = {(r["year"], r["month"], r["date"], r["hour"], r["id"]): _norm(r[c] for c in WIDE)
                 for r in brute.read_rows(root, "wide_tweets")}
-    for r in sorted(ingest.topic.read(jobs.PUBLISHED_SCHEMA).collect(), key=lambda r: r.seq):
+    for r in sorted(ingest.topic.read().collect(), key=lambda r: r.offset):
         outcome, obj = brute.classify(r.value)
         if outcome == "kept":
             row = _wide_row({"value": r.value, "obj": obj, "id": brute.as_id(obj["id"]), "text": obj["text"],
