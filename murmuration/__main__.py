@@ -78,16 +78,10 @@ def main(argv: list[str] | None = None) -> None:
         run.start(args.feed, available_now=args.once, live_since=since,
                   max_files_per_trigger=args.max_files_per_trigger).awaitTermination()
     elif args.job == "replay":
-        replay.register(spark)
-        reader = (
-            spark.read.format("feed_replay").option("url", args.url)
-            .option("from", args.start).option("to", args.end).option("sliceMinutes", args.slice_minutes)
-        )
+        options = {"url": args.url, "from": args.start, "to": args.end, "sliceMinutes": args.slice_minutes}
         if args.user is not None:
-            reader = reader.option("user", args.user).option("password", args.password or "")
-        # fetched once and kept, so that every later step sees the same responses
-        reader.load().write.mode("append").parquet(f"{args.out}/feed")
-        jobs.IngestRun(spark, args.out).start(f"{args.out}/feed").awaitTermination()
+            options |= {"user": args.user, "password": args.password or ""}
+        jobs.IngestRun(spark, args.out).replay(options, f"{args.out}/feed")
     elif args.job == "consume":
         run = jobs.ConsumeRun(spark, args.out, hourly=args.hourly)
         topic = Topic(spark, args.topic)

@@ -54,8 +54,8 @@ def chosen_replay(outcomes: DataFrame) -> DataFrame:
 
 
 def published_lines(feed: DataFrame, chosen_ids: DataFrame) -> DataFrame:
-    """Non-empty lines of the chosen responses, in (fetch_id, line_no) order."""
-    lines = FS.lines_of(feed.join(chosen_ids, "fetch_id", "left_semi"))
+    """Non-empty lines of the chosen responses, all of them known to be decodable."""
+    lines = FS.lines_of(feed.join(chosen_ids, "fetch_id", "left_semi"), checked=True)
     return lines.where(F.col("value") != "")
 
 

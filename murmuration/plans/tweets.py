@@ -112,27 +112,6 @@ def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stream_batch_outcomes_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Per 10-second arrival bucket: records and their split by outcome."""
-    recs = R.distinct_records(parsed_topic(spark, root).select("seq", "arrived_at", "outcome"))
-    return outcome_counts(recs)
-
-
-def outcome_counts(recs: DataFrame) -> DataFrame:
-    """Records per 10-second arrival bucket, split by outcome (``recs`` one row per seq)."""
-    o = F.col("outcome")
-    return (
-        recs.groupBy(bucket_start(epoch_ms(F.col("arrived_at")), BATCH_MS).alias("batch_start"))
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(o == R.MALFORMED).alias("malformed"),
-            F.count_if(o == R.INVALID).alias("invalid"),
-            F.count_if(o == R.REPLY).alias("replies"),
-            F.count_if(o == R.KEPT).alias("kept"),
-        )
-    )
-
-
 def recovery_counts_of(records: DataFrame, lo: int, hi: int) -> DataFrame:
     """Records read and records whose top-level timestamp lies strictly between lo and hi.
 

@@ -21,6 +21,8 @@ Usage::
         .option("url", "https://host/replay.json?fromDate={from}&toDate={to}")
         .option("from", "201611090000").option("to", "201611100000")
         .option("sliceMinutes", "10").option("user", u).option("password", p)
+        .option("starts", "201611090000,201611090120")   # only these slices; default: all
+        .option("run", "2")   # gives later fetches of a slice other fetch_ids
         .load()
 """
 
@@ -28,6 +30,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import hashlib
 import http.client
 import sys
 import time
@@ -39,12 +42,13 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from murmuration.sources.feed import decode_body
+from murmuration.sources.feed import is_complete
 
 # The reader runs in Python workers; ship this module with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIME_FORMAT = "%Y%m%d%H%M"
+SLICE_MINUTES = "10"
 READ_TIMEOUT_S = 3600
 RETRY_STATUSES = (429, 500, 503)
 SCHEMA = (
@@ -101,7 +105,7 @@ def fetch_slice(url: str, headers: dict[str, str], attempts: int, backoff_s: flo
         except (http.client.HTTPException, OSError):
             status, body = 0, None
         yield attempt, clock(), status, body
-        cut_off = 200 <= status <= 299 and decode_body(body) is None
+        cut_off = 200 <= status <= 299 and not is_complete(body)
         if status not in RETRY_STATUSES and status != 0 and not cut_off:
             return
         if attempt + 1 < attempts:
@@ -119,7 +123,10 @@ class _ReplayReader(DataSourceReader):
         self.url = options["url"]
         self.start = parse_time(options["from"])
         self.end = parse_time(options["to"])
-        self.minutes = int(options.get("sliceMinutes", "10"))
+        self.minutes = int(options.get("sliceMinutes", SLICE_MINUTES))
+        self.run = options.get("run", "")
+        starts = options.get("starts")
+        self.starts = None if starts is None else {parse_time(t) for t in starts.split(",")}
         self.attempts = int(options.get("attempts", "5"))
         self.backoff_s = float(options.get("backoffSeconds", "1"))
         self.headers = {"Accept": "application/json", "Accept-Encoding": "gzip"}
@@ -128,14 +135,15 @@ class _ReplayReader(DataSourceReader):
             self.headers["Authorization"] = "Basic " + base64.b64encode(token).decode()
 
     def partitions(self):
-        return [_Slice(i, a, b) for i, (a, b) in enumerate(slices(self.start, self.end, self.minutes))]
+        return [_Slice(i, a, b) for i, (a, b) in enumerate(slices(self.start, self.end, self.minutes))
+                if self.starts is None or a in self.starts]
 
     def read(self, partition: _Slice):
         url = self.url.replace("{from}", partition.start.strftime(TIME_FORMAT)).replace(
             "{to}", partition.end.strftime(TIME_FORMAT))
         for attempt, fetched_at, status, body in fetch_slice(url, self.headers, self.attempts, self.backoff_s):
-            # fetch ids: slice start in seconds, times 100, plus the attempt number
-            fetch_id = int(partition.start.timestamp()) * 100 + attempt
+            digest = hashlib.blake2b(f"{partition.start} {attempt} {self.run}".encode(), digest_size=8).digest()
+            fetch_id = int.from_bytes(digest) >> 1
             yield (fetch_id, "replay", partition.start, partition.end, fetched_at, status, body)
 
 

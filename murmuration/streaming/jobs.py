@@ -17,6 +17,7 @@ and no watermark drops late records: tweets of any age are stored.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -32,7 +33,7 @@ from murmuration.plans import feed as feed_plans
 from murmuration.plans import stores as store_plans
 from murmuration.plans.tweets import RECOVERY_HI, RECOVERY_LO, recovery_counts_of
 from murmuration.session import run_folder
-from murmuration.sources import tables
+from murmuration.sources import replay, tables
 from murmuration.streaming.notices import NoticeBook
 from murmuration.streaming.stores import BatchLog, ConnectorTopic, KeyedTable, _exists
 from murmuration.streaming.topic import Topic
@@ -448,6 +449,27 @@ class IngestRun:
         process = _ingest_batch(self.topic, self.handled, hook, live_since, self.also_to)
         return _start(stream, process, self.checkpoint, available_now)
 
+    def replay(self, options: dict[str, str], feed_path: str, at_once: int = 144) -> None:
+        """Fetch a past interval and publish it, ``at_once`` slices after another.
+
+        ``options`` are those of the replay source (:mod:`murmuration.sources.replay`).  Responses are kept
+        under ``feed_path``.  A replay that was stopped, or left slices unserved, fetches only these when it
+        is run again.
+        """
+        replay.register(self.spark)
+        if _exists(self.spark, feed_path):
+            self.start(feed_path).awaitTermination()
+        wanted = replay.slices(replay.parse_time(options["from"]), replay.parse_time(options["to"]),
+                               int(options.get("sliceMinutes", replay.SLICE_MINUTES)))
+        served = set()
+        if _exists(self.spark, self.handled.path):  # a row per slice
+            served = {r[0] for r in _served(self.handled.read(HANDLED_SCHEMA)).select(F.unix_seconds("slice_from")).collect()}
+        starts = [a.strftime(replay.TIME_FORMAT) for a, _ in wanted if int(a.timestamp()) not in served]
+        for i in range(0, len(starts), at_once):
+            self.spark.read.format("feed_replay").options(**options).option(
+                "starts", ",".join(starts[i: i + at_once])).option("run", uuid.uuid4().hex).load().write.mode("append").parquet(feed_path)
+            self.start(feed_path).awaitTermination()
+
     def unserved(self) -> DataFrame:
         """Replay slices that no response so far has served."""
         if not _exists(self.spark, self.handled.path):

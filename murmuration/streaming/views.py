@@ -2,11 +2,9 @@
 
 Two shapes:
 
-* **Stateful aggregations** (hourly event-time counts, per-micro-batch
-  outcomes): Structured Streaming keeps the state; each trigger emits updated
-  rows (``update`` mode), which ``foreachBatch`` upserts into a keyed table.
-  Event-time counts use no watermark, so late records of any age still count;
-  arrival-time buckets use a watermark on ``arrived_at``, which only grows.
+* **Counts per period** (hourly event-time counts, outcomes per arrival bucket): the stream
+  notes a few bytes per record in a keyed table and holds no state; counts are taken on
+  reading, so late and repeated records of any age count right.
 * **Views of the current-tweets table**: a stream keeps one row per tweet id
   (the latest kept delivery) in a keyed table partitioned by id range; sliding hashtag
   windows, handle sessions and first-seen accounts are computed from that
@@ -15,7 +13,7 @@ Two shapes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.functions import entities as E
@@ -39,55 +37,44 @@ def _trigger_opts(max_files_per_trigger: int | None) -> dict[str, str]:
     return {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
 
 
-def _upsert_updates(table: KeyedTable):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.withColumn(table.order, F.lit(batch_id).cast("bigint")))
+def _record_table(spark: SparkSession, topic_path: str, folder: str, columns: dict[str, Column], kept: bool,
+                  max_files_per_trigger: int | None) -> DataFrame:
+    """Run a stream that notes ``columns``, two whole numbers, of every record; return them, a row per record.
 
-    return process
+    Nothing stays in the stream's state: each batch appends a few bytes per record, and records that come
+    twice, in one batch or in different ones, are told apart by their seq on reading.  The rows are
+    partitioned by the UTC day of the first column, a time in milliseconds.
+    """
+    at, what = columns
+    table = KeyedTable(spark, f"{folder}/records", f"day DATE, seq BIGINT, {at} BIGINT, {what} BIGINT",
+                       key=["day", "seq"], partition_by=["day"], order=at)
 
+    def note(batch: DataFrame, batch_id: int) -> None:
+        parsed = R.parse_records(tables.spread(batch))
+        rows = (R.kept(parsed) if kept else parsed).select("seq", *[c.cast("bigint").alias(n) for n, c in columns.items()])
+        table.upsert(rows.withColumn("day", utc_day(F.col(at))))
 
-def _run_update_stream(stream: DataFrame, table: KeyedTable, checkpoint: str) -> None:
-    (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(_upsert_updates(table))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    stream = stream_source(spark, topic_path, TOPIC_SCHEMA, **_trigger_opts(max_files_per_trigger))
+    stream.writeStream.foreachBatch(note).option("checkpointLocation", f"{folder}/checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
+    return table.read()
 
 
-# ------------------------------------------------------------ stateful aggregations
+def _bucket(ms: Column, size: int) -> Column:
+    return ms - F.pmod(ms, F.lit(size))
 
 
-def hourly_counts_stream(topic_stream: DataFrame) -> DataFrame:
-    """Per (one-hour event-time window, tweet id): kept records, as a streaming aggregation."""
-    kept = R.kept(R.parse_records(topic_stream)).select("seq", "arrived_at", "id", "timestamp_ms")
-    return (
-        # files may land in any order of arrival times, so no watermark may forget or drop a record
-        kept.dropDuplicates(["seq", "arrived_at"])
-        .groupBy(F.window(_event_time(), "1 hour").alias("w"), "id")
-        .agg(F.count("*").alias("records"))
-        .select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            utc_day(epoch_ms(F.col("w.start"))).alias("day"), "id", "records",
-        )
-    )
+# ------------------------------------------------------------ counts per period
 
 
 def hourly_counts(spark: SparkSession, topic_path: str, folder: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the hourly-count stream over a topic folder; return records and tweets per window."""
-    table = KeyedTable(
-        spark, f"{folder}/state",
-        "window_start TIMESTAMP, window_end TIMESTAMP, day DATE, id BIGINT, records BIGINT, batch BIGINT",
-        key=["day", "window_start", "id"], partition_by=["day"], order="batch",
-    )
-    stream = stream_source(spark, topic_path, TOPIC_SCHEMA, **_trigger_opts(max_files_per_trigger))
-    _run_update_stream(hourly_counts_stream(stream), table, f"{folder}/checkpoint")
-    return table.read().groupBy("window_start", "window_end").agg(
-        F.sum("records").cast("bigint").alias("records"), F.count("*").alias("tweets")
-    )
+    """Run the hourly-count stream over a topic folder; return records and tweets per event-time window."""
+    rows = _record_table(spark, topic_path, folder, {
+        "hour_ms": _bucket(F.col("timestamp_ms"), MS_PER_HOUR), "id": F.col("id")}, True, max_files_per_trigger)
+    return rows.groupBy("hour_ms").agg(F.count("*").alias("records"), F.count_distinct("id").alias("tweets")).select(
+        F.timestamp_millis("hour_ms").alias("window_start"),
+        F.timestamp_millis(F.col("hour_ms") + MS_PER_HOUR).alias("window_end"), "records", "tweets")
 
 
 def stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -95,39 +82,19 @@ def stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     return hourly_counts(spark, tables.table_path(root, "topic_log"), run_folder(spark, "hourly_counts"))
 
 
-def batch_outcomes_stream(topic_stream: DataFrame) -> DataFrame:
-    """Per 10-second arrival bucket: records by outcome, as a streaming aggregation."""
-    recs = R.parse_records(topic_stream).select("seq", "arrived_at", "outcome")
-    o = F.col("outcome")
-    return (
-        recs.dropDuplicates(["seq", "arrived_at"])
-        .groupBy(F.window("arrived_at", f"{BATCH_MS // 1000} seconds").alias("w"))
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(o == R.MALFORMED).alias("malformed"),
-            F.count_if(o == R.INVALID).alias("invalid"),
-            F.count_if(o == R.REPLY).alias("replies"),
-            F.count_if(o == R.KEPT).alias("kept"),
-        )
-        .select(
-            F.col("w.start").alias("batch_start"), utc_day(epoch_ms(F.col("w.start"))).alias("day"),
-            "records", "malformed", "invalid", "replies", "kept",
-        )
-    )
+OUTCOMES = (R.MALFORMED, R.INVALID, R.REPLY, R.KEPT)
 
 
 def batch_outcomes(spark: SparkSession, topic_path: str, folder: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the per-arrival-bucket outcome stream over a topic folder; return its final counts."""
-    table = KeyedTable(
-        spark, f"{folder}/state",
-        "batch_start TIMESTAMP, day DATE, records BIGINT, malformed BIGINT, invalid BIGINT, "
-        "replies BIGINT, kept BIGINT, batch BIGINT",
-        key=["day", "batch_start"], partition_by=["day"], order="batch",
-    )
-    stream = stream_source(spark, topic_path, TOPIC_SCHEMA, **_trigger_opts(max_files_per_trigger))
-    _run_update_stream(batch_outcomes_stream(stream), table, f"{folder}/checkpoint")
-    return table.read().select("batch_start", "records", "malformed", "invalid", "replies", "kept")
+    """Run the outcome stream over a topic folder; return records by outcome per arrival bucket."""
+    rows = _record_table(spark, topic_path, folder, {
+        "bucket_ms": _bucket(epoch_ms(F.col("arrived_at")), BATCH_MS),
+        "outcome": F.array_position(F.lit(list(OUTCOMES)), F.col("outcome"))}, False, max_files_per_trigger)
+    return rows.groupBy("bucket_ms").agg(F.count("*").alias("records"), *[
+        F.count_if(F.col("outcome") == i + 1).alias(name)
+        for i, name in enumerate(("malformed", "invalid", "replies", "kept"))
+    ]).select(F.timestamp_millis("bucket_ms").alias("batch_start"), "records", "malformed", "invalid", "replies", "kept")
 
 
 def stream_batch_outcomes(spark: SparkSession, root: str) -> DataFrame:

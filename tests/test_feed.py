@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 import brute
 from murmuration.plans import feed as P
-from murmuration.sources.feed import decode_body
+from murmuration.sources.feed import is_complete, line_batches
 from murmuration.streaming import jobs
 
 
+def decode_body(body):
+    return [line for some in line_batches(body) for line in some] if is_complete(body) else None
+
+
 def test_line_endings():
     assert decode_body(gzip.compress(b"a\nb\r\nc\rd")) == ["a", "b", "c", "d"]
     assert decode_body(gzip.compress(b"a\n")) == ["a"]

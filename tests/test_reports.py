@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import brute
 from murmuration.plans import approx, engagement, quality
 from murmuration.plans import tweets as T
+from murmuration.streaming import views
 
 
 def _rows(df):
@@ -45,7 +46,7 @@ def test_batch_counts_and_outcomes(spark, root):
     split = defaultdict(Counter)
     for r in recs:
         split[r["arrived_ms"] // 10_000 * 10_000][r["outcome"]] += 1
-    got = _rows(T.stream_batch_outcomes_batch(spark, root).withColumn("batch_start", F.unix_millis("batch_start")))
+    got = _rows(views.stream_batch_outcomes(spark, root).withColumn("batch_start", F.unix_millis("batch_start")))
     assert got == {(b, sum(c.values()), c["malformed"], c["invalid"], c["reply"], c["kept"]) for b, c in split.items()}
 
 
