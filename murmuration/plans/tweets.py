@@ -30,7 +30,7 @@ def parsed_topic(spark: SparkSession, root: str) -> DataFrame:
 
 def unique_topic(spark: SparkSession, root: str) -> DataFrame:
     """The topic with one row per seq (copies of a record removed)."""
-    return tables.spread(R.unique_records(tables.topic_log(spark, root, balanced=False)))
+    return R.unique_records(tables.topic_log(spark, root))
 
 
 def topic_rewind(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +124,12 @@ def recovery_counts_of(records: DataFrame, lo: int, hi: int) -> DataFrame:
         & F.coalesce(J.is_single_object(), F.lit(False))
         & F.coalesce((ts > F.lit(lo)) & (ts < F.lit(hi)), F.lit(False))
     )
-    narrow = R.distinct_records(J.parse_once(records).select("seq", in_range.alias("in_range")))
-    return narrow.agg(
+    return selected_counts(J.parse_once(records).select("seq", in_range.alias("in_range")))
+
+
+def selected_counts(records: DataFrame) -> DataFrame:
+    """Distinct records ``(seq, in_range)`` and how many of them are in range."""
+    return R.distinct_records(records.select("seq", "in_range")).agg(
         F.count("*").alias("records_read"),
         F.count_if("in_range").alias("records_in_range"),
     )

@@ -31,7 +31,7 @@ from murmuration.operators import records as R
 from murmuration.operators.scan import running_sum_before
 from murmuration.plans import feed as feed_plans
 from murmuration.plans import stores as store_plans
-from murmuration.plans.tweets import RECOVERY_HI, RECOVERY_LO, recovery_counts_of
+from murmuration.plans.tweets import RECOVERY_HI, RECOVERY_LO, selected_counts
 from murmuration.session import run_folder
 from murmuration.sources import replay, tables
 from murmuration.streaming.notices import NoticeBook
@@ -308,17 +308,18 @@ def consume_fail_fast(spark: SparkSession, root: str) -> DataFrame:
 
 def _recover_batch(wide: KeyedTable, metrics: BatchLog, lo: int, hi: int):
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = tables.spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        in_range = F.coalesce(
+            F.col("value").contains("timestamp_ms") & (F.col("outcome") != R.MALFORMED)
+            & (F.col("timestamp_ms") > F.lit(lo)) & (F.col("timestamp_ms") < F.lit(hi)), F.lit(False))
+        # parsed once; only rows to be stored keep more than two columns
+        parsed = R.parse_records(tables.spread(batch)).select("seq", in_range.alias("in_range"), F.when(
+            in_range & (F.col("outcome") == R.KEPT), F.struct(*R.wide_columns())).alias("row")).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
-            metrics.write(recovery_counts_of(batch, lo, hi), batch_id)
-            # the cheap substring test runs before the parse
-            candidates = batch.where(F.col("value").contains("timestamp_ms"))
-            kept = R.kept(R.parse_records(candidates)).where(
-                (F.col("timestamp_ms") > F.lit(lo)) & (F.col("timestamp_ms") < F.lit(hi))
-            )
-            wide.upsert(kept.select(*R.wide_columns()))
+            metrics.write(selected_counts(parsed), batch_id)
+            wide.upsert(parsed.where("row is not null").select("row.*"))
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     return process
 

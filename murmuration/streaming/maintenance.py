@@ -7,14 +7,16 @@ Running one again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from murmuration.functions import json as J
 from murmuration.operators import dedupe
 from murmuration.operators import records as R
 from murmuration.session import run_folder
 from murmuration.sources import tables
 from murmuration.streaming import jobs
+from murmuration.streaming.topic import Topic
 
 BEFORE_TOPIC = -(2**62)  # added to write numbers, it orders them before every seq of a topic
 AFTER_TOPIC = 2**63 - 1
@@ -66,6 +68,87 @@ def repaired_rows(wide: DataFrame) -> DataFrame:
     return dedupe.earliest_per_key(ranked, tables.WIDE_KEY, "_rank").select(*wide.columns)
 
 
+def reported_counters(records: DataFrame) -> DataFrame:
+    """``(id, favourite_count, retweet_count)``: what the latest retweet among topic records says of a tweet.
+
+    Later is larger by timestamp, then seq.  Counts beyond a SMALLINT are its largest value.
+    """
+    original = J.extract_once(R.valid(R.parse_records(records)).select("seq", "timestamp_ms", J.PARSED), {
+        "id": J.id_member("retweeted_status.id"), "favourites": J.id_member("retweeted_status.favorite_count"),
+        "retweets": J.id_member("retweeted_status.retweet_count")})
+    reports = original.where("id is not null and favourites is not null and retweets is not null").select(
+        "id", F.struct("timestamp_ms", "seq").alias("_at"), *[
+            F.least(F.col(c), F.lit(32767)).cast("smallint").alias(n)
+            for c, n in (("favourites", "favourite_count"), ("retweets", "retweet_count"))])
+    return dedupe.latest_per_key(reports, ["id"], "_at").drop("_at")
+
+
+def with_counters(wide: DataFrame, reports: DataFrame) -> DataFrame:
+    """Wide rows with the reported counters of their tweet, where there are any."""
+    told = reports.toDF("_id", "_favourites", "_retweets")
+    return wide.join(told, F.col("id") == F.col("_id"), "left").withColumns({
+        "favourite_count": F.coalesce("_favourites", "favourite_count"),
+        "retweet_count": F.coalesce("_retweets", "retweet_count")}).select(*wide.columns)
+
+
+def refresh_counters(spark: SparkSession, root: str) -> DataFrame:
+    """The stored wide table with the counters that the topic's retweets report."""
+    table = jobs.wide_store(spark, f"{run_folder(spark, 'refresh')}/wide")
+    jobs.seed_wide(table, tables.wide_tweets(spark, root))
+    reports = reported_counters(tables.topic_log(spark, root))
+    table.rewrite(lambda rows: with_counters(rows, reports))
+    return table.read().select(*tables.WIDE_COLUMNS)
+
+
+def wide_changes(writes: DataFrame, after: int | None = None) -> DataFrame:
+    """Of writes to the wide table, by ``write_id``, those that changed it, as ``insert`` or ``update``.
+
+    A write equal to the key's previous one changes nothing.  With ``after``, only later writes are judged,
+    and earlier ones only read where they share a key.  Rows are compared by a digest, so only narrow rows
+    are shuffled and sorted by key; the rows themselves follow for the changes.
+    """
+    content = [c for c in tables.WIDE_COLUMNS if c not in tables.WIDE_KEY]
+    # to_json leaves nulls out and quotes text, so different rows give different texts
+    narrow = writes.select("write_id", *tables.WIDE_KEY, F.sha2(F.to_json(F.struct(*content)), 256).alias("digest"))
+    if after is not None:
+        writes = writes.where(F.col("write_id") > after)
+        narrow = narrow.join(writes.select(*tables.WIDE_KEY).distinct(), tables.WIDE_KEY, "left_semi")
+    by_key = Window.partitionBy(*tables.WIDE_KEY).orderBy("write_id")
+    changes = narrow.withColumn("before", F.lag("digest").over(by_key)).where(
+        "before is null or before != digest").select(
+        "write_id", F.when(F.col("before").isNull(), "insert").otherwise("update").alias("change"))
+    return writes.join(changes, "write_id").select("write_id", "change", *tables.WIDE_COLUMNS)
+
+
+CHANGE_SCHEMA = f"change STRING, {tables.WIDE_SCHEMA}"
+
+
+def publish_changes(writes: DataFrame, feed: Topic) -> None:
+    """Publish the changes that came after the last published one, as JSON messages with ``write_id`` as offset.
+
+    Copies of the table follow the topic as a stream and resume where they stopped.
+    """
+    last = feed.ends().get("0")
+    changes = wide_changes(writes, None if last is None else last - 1)
+    feed.publish(changes.select(
+        F.lit(0).alias("partition"), F.col("write_id").alias("offset"),
+        F.to_json(F.struct("change", *tables.WIDE_COLUMNS)).alias("value"), F.current_timestamp().alias("arrived_at"),
+    ), feed.versions.last() + 1)
+
+
+def read_changes(feed: Topic) -> DataFrame:
+    """All published changes: ``write_id``, ``change`` and the row as written."""
+    return feed.read().select(F.col("offset").alias("write_id"), F.from_json("value", CHANGE_SCHEMA).alias("c")).select(
+        "write_id", "c.*")
+
+
+def wide_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Which rows of the wide table each write changed, published to a topic and read back."""
+    feed = Topic(spark, f"{run_folder(spark, 'changes')}/feed")
+    publish_changes(tables.read_table(spark, root, "wide_appends"), feed)
+    return read_changes(feed)
+
+
 def repair_wide_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored wide table after rebuilding its rows from their own raw tweets."""
     table = jobs.wide_store(spark, f"{run_folder(spark, 'repair')}/wide")

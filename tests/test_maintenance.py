@@ -10,6 +10,7 @@ import pytest
 from murmuration.session import run_folder
 from murmuration.streaming import jobs, maintenance
 from murmuration.streaming.stores import KeyedTable
+from murmuration.streaming.topic import Topic
 from test_stores import WIDE, _norm, _wide_row
 
 
@@ -140,3 +141,36 @@ def test_backfill(spark, root):
             own = {"_id": record["id"], "tweet_handle": record["screen_name"], "retweet": record["retweeted"]}
             expected[record["id"]] = (own["tweet_handle"], own["retweet"], {**record["obj"], **own})
     assert _documents(maintenance.backfill_documents(spark, root)) == expected
+
+
+def test_counters_follow_the_latest_retweet(spark, root):
+    latest = {}
+    for r in brute.parse_topic(root):
+        original = r["obj"].get("retweeted_status") if r["outcome"] in ("kept", "reply") else None
+        if isinstance(original, dict):
+            told = [brute.as_id(original.get(k)) for k in ("id", "favorite_count", "retweet_count")]
+            at = (r["timestamp_ms"], r["seq"])
+            if None not in told and (told[0] not in latest or at > latest[told[0]][0]):
+                latest[told[0]] = (at, min(told[1], 32767), min(told[2], 32767))
+    expected = set()
+    for r in brute.read_rows(root, "wide_tweets"):
+        _, r["favourite_count"], r["retweet_count"] = latest.get(r["id"], (0, r["favourite_count"], r["retweet_count"]))
+        expected.add(_norm(r[c] for c in WIDE))
+    assert {_norm(r) for r in maintenance.refresh_counters(spark, root).collect()} == expected
+
+
+def test_change_feed(spark, root):
+    held, expected = {}, {}
+    for r in sorted(brute.read_rows(root, "wide_appends"), key=lambda r: r["write_id"]):
+        row = tuple(r[c] for c in WIDE)
+        if held.get(row[:5]) != row:
+            expected[r["write_id"]] = ("update" if row[:5] in held else "insert", *row)
+        held[row[:5]] = row
+    # in two runs, the second with only what came after the first
+    writes, feed = spark.read.parquet(f"{root}/wide_appends.parquet"), Topic(spark, run_folder(spark, "changes"))
+    half = sorted(expected)[len(expected) // 2]
+    for part in (writes.where(f"write_id <= {half}"), writes, writes):
+        maintenance.publish_changes(part, feed)
+    got = maintenance.read_changes(feed).collect()
+    assert len(got) == len(expected) and {r["write_id"]: tuple(r)[1:] for r in got} == expected
+    assert max(feed.ends(0).values()) == half + 1
