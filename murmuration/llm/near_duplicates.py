@@ -68,7 +68,8 @@ def _profile(docs: DataFrame) -> DataFrame:
             for row, end, data, offsets in text.slices(batch.column(1)):
                 hashes, first = shingle_sets(data, offsets)
                 size = np.diff(first)
-                sums = [np.concatenate(([0], np.cumsum(text.mix(hashes, seed)))).astype(np.uint64) for seed in (1, 2)]
+                none = np.zeros(1, dtype=np.uint64)  # a plain 0 would turn the sums into rounded floats
+                sums = [np.concatenate((none, np.cumsum(text.mix(hashes, seed)))) for seed in (1, 2)]
                 marks = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
                 many = np.minimum(size, size - _least_shared(size) + 1 + size // 10)
                 rank = np.arange(len(hashes)) - np.repeat(first[:-1], size)
@@ -105,6 +106,7 @@ def _can_link(x: str, y: str) -> str:
     return f"100 * {most} >= 80 * (size_{x} + size_{y} - {most})"
 
 
+IN_LOW = "least(size, size - floor((4 * size + 4) / 5) + 1 + floor(size / 10))"  # length of ``low``, see _profile
 LEAST_IN_LOW = "1 + floor(floor((4 * size + 4) / 5) / 10)"  # what partners share within ``low``, see _profile
 
 
@@ -191,11 +193,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             shingles = store_briefly(_profile(docs), "shingles")
             profile = stored(shingles.drop("low"), "sets")
             same = profile.where("size > 0").groupBy("size", "a", "b").agg(F.min("id").alias("class"))
-            one_each = shingles.drop("a", "b").join(
-                same.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-            odd = _unshared(one_each.select("id", F.explode("low").alias("token")))
-            close = one_each.join(odd, "id", "left").where(
-                f"size(low) - coalesce(odd, 0) >= {LEAST_IN_LOW}").drop("odd")
+            # shingles that a single set has, told by what identifies it: no need to pick a document for it first
+            odd = shingles.select("a", F.explode("low").alias("token")).groupBy("token").agg(
+                F.min("a").alias("a"), F.max("a").alias("other")).where("a = other").groupBy("a").agg(
+                F.count("*").alias("odd"))
+            close = same.join(odd, "a", "left").where(
+                f"{IN_LOW} - coalesce(odd, 0) >= {LEAST_IN_LOW}").select(F.col("class").alias("id"))
             # few documents are left; only their texts are kept
             texts = store(docs.join(close, "id").dropDuplicates(["id"]), "texts")
         groups = stored(_group(texts, store), "groups")
@@ -206,12 +209,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _group(texts: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """``(class, component)`` of the linked documents among ``texts``, rows ``(id, text, size, low)``."""
+    """``(class, component)`` of the linked documents among ``texts``, rows ``(id, text)``."""
     odd = _unshared(_all_shingles(texts))
-    close = texts.drop("text").join(odd, "id", "left").withColumn("odd", F.coalesce("odd", F.lit(0))).where(
+    close = _profile(texts).drop("a", "b").join(odd, "id", "left").withColumn("odd", F.coalesce("odd", F.lit(0))).where(
         "5 * (size - odd) >= 4 * size")
     prefixes = store(_prefixes(close), "prefixes")
-    texts = texts.select("id", "text")
 
     # who meets: one row per document and token of its first prefix, then per document and the most
     # typical document of a meeting point, its centre
