@@ -23,26 +23,25 @@ from pyspark.sql import functions as F
 
 from murmuration.llm import text
 from murmuration.llm.repeats import sliding_min
-from murmuration.llm.tables import stored, temporary_tables
+from murmuration.llm.tables import stored
 
 SHORTEST = 35  # words of the shortest repeat that is reported
 FOUND = 50  # repeats of so many words are always found
-HEAD = 8  # words that suffixes are sorted by first
 
 _INDEX_BITS = np.uint64((1 << 28) - 1)
 
 
-def chosen_suffixes(words: text.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first word, hash of the first HEAD words, hash of the first SHORTEST words) of each kept suffix."""
+def chosen_suffixes(words: text.Words) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, hash of the first SHORTEST words) of each kept suffix."""
     starts, windows = words.windows(FOUND)
     if not len(starts):
-        return starts, windows, windows
+        return starts, windows
     at = np.arange(len(words.hashes) - SHORTEST + 1)
     own = text.mix(words.hashes)
     key = text.range_hash(own, at, at + SHORTEST)
     least = sliding_min(text.mix(key, 5) & ~_INDEX_BITS | at.astype(np.uint64), FOUND - SHORTEST + 1)
     kept = np.unique((least[starts] & _INDEX_BITS).astype(np.int64))
-    return kept, text.range_hash(own, kept, kept + HEAD), key[kept]
+    return kept, key[kept]
 
 
 def _words_around(words: text.Words, first: np.ndarray, owner: np.ndarray, step: int) -> pa.Array:
@@ -74,72 +73,56 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch in batches:
             for row, end, data, offsets in text.slices(batch.column(1)):
                 words = text.find_words(data, offsets)
-                first, head, key = chosen_suffixes(words)
+                first, key = chosen_suffixes(words)
                 owner = np.searchsorted(words.first, first, side="right") - 1
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(head.view(np.int64)), pa.array(key.view(np.int64)),
+                    pa.array(key.view(np.int64)),
                     batch.column(0).slice(row, end - row).take(pa.array(owner)),
                     pa.array((first - words.first[owner]).astype(np.int32)),
                     _words_around(words, first, owner, 1), _words_around(words, first, owner, -1),
-                ], ["head", "key", "id", "at", "behind", "before"])
+                ], ["key", "id", "at", "behind", "before"])
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each suffix that begins like the one before it, and the partition's first and last suffix.
+    suffixes = stored(docs.mapInArrow(keep, "key bigint, id bigint, at int, behind binary, before binary"),
+                      "suffixes")
 
-        Suffixes that begin like the one after them follow too, on their own, so that the rows
-        with an edge below 0 hold all that have an equal neighbour.
-        """
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each suffix that begins like the one before it, and the partition's first and last suffix."""
         part = TaskContext.get().partitionId()
         last = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            head, key, doc, at = (c.to_numpy() for c in batch.columns[:4])
-            entering = last is None
-            if entering:
+            key, doc, at = (c.to_numpy() for c in batch.columns)
+            if last is None:
                 yield _pairs([doc[0]], [at[0]], [None], [None], [key[0]], 2 * part)
                 last = (key[0], None, None)
             before = [np.concatenate(([x if x is not None else 0], c[:-1])) for x, c in zip(last, (key, doc, at))]
             same = before[0] == key
             same[0] &= last[1] is not None
-            yield _pairs(doc[same], at[same], before[1][same], before[2][same], key[same], -1,
-                         head[same], batch.column(4).filter(pa.array(same)))
-            begins = ~same & np.append(same[1:], True)  # what follows the last one is not known yet
-            begins[0] |= entering and not same[0]
-            nothing = [None] * int(begins.sum())
-            yield _pairs(doc[begins], at[begins], nothing, nothing, key[begins], -2,
-                         head[begins], batch.column(4).filter(pa.array(begins)))
+            yield _pairs(doc[same], at[same], before[1][same], before[2][same], key[same], -1)
             last = (key[-1], doc[-1], at[-1])
         if last is not None:
             yield _pairs([last[1]], [last[2]], [None], [None], [last[0]], 2 * part + 1)
 
-    with temporary_tables(docs.sparkSession) as store:
-        def pairs_by(suffixes: DataFrame, side: str, other: str) -> tuple[DataFrame, DataFrame]:
-            """The equal neighbours in the order of ``side``, and all suffixes among them, with their ``other`` side."""
-            order = ["head", "key", side, "id", "at"]
-            found = store(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).select(
-                "head", "key", "id", "at", other).mapInArrow(
-                neighbours, "x bigint, at_x int, y bigint, at_y int, key bigint, edge int, head bigint, other binary"), side)
-            # two rows per partition: equal suffixes may stand on both sides of a border
-            edges = Window.orderBy("edge")
-            across = found.where("edge >= 0").select(
-                "x", "at_x", F.lag("x").over(edges).alias("y"), F.lag("at_x").over(edges).alias("at_y"),
-                (F.lag("key").over(edges) == F.col("key")).alias("same"), "edge").where("same and edge % 2 = 0")
-            pairs = found.where("edge = -1").select("x", "at_x", "y", "at_y").unionByName(
-                across.select("x", "at_x", "y", "at_y")).where("x != y or at_x != at_y")
-            return pairs, found.where("edge < 0").select(
-                "head", "key", F.col("x").alias("id"), F.col("at_x").alias("at"), F.col("other").alias(other))
-
-        suffixes = docs.mapInArrow(keep, "head bigint, key bigint, id bigint, at int, behind binary, before binary")
-        by_behind, repeated = pairs_by(store(suffixes, "suffixes"), "behind", "before")
-        by_before, _ = pairs_by(repeated.withColumn("behind", F.lit(None).cast("binary")), "before", "behind")
-        # both orders often find the same two suffixes, in either direction
-        one, other = F.struct(F.col("x").alias("d"), F.col("at_x").alias("at")), F.struct(
-            F.col("y").alias("d"), F.col("at_y").alias("at"))
-        pairs = by_behind.unionByName(by_before).select(
-            F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).select(
-            F.col("a.d").alias("x"), F.col("a.at").alias("at_x"), F.col("b.d").alias("y"), F.col("b.at").alias("at_y"))
-        meetings = stored(pairs.groupBy("x", "y").agg(F.collect_set(F.struct("at_x", "at_y")).alias("seeds")), "meetings")
+    def pairs_by(side: str) -> DataFrame:
+        order = ["key", side, "id", "at"]
+        found = stored(suffixes.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).drop(
+            side).mapInArrow(neighbours, "x bigint, at_x int, y bigint, at_y int, key bigint, edge int"), "neighbours")
+        # two rows per partition: equal suffixes may stand on both sides of a border
+        edges = Window.orderBy("edge")
+        across = found.where("edge >= 0").select(
+            "x", "at_x", F.lag("x").over(edges).alias("y"), F.lag("at_x").over(edges).alias("at_y"),
+            (F.lag("key").over(edges) == F.col("key")).alias("same"), "edge").where("same and edge % 2 = 0")
+        return found.where("edge < 0").select("x", "at_x", "y", "at_y").unionByName(
+            across.select("x", "at_x", "y", "at_y")).where("x != y or at_x != at_y")
+
+    # both orders often find the same two suffixes, in either direction
+    one, other = F.struct(F.col("x").alias("d"), F.col("at_x").alias("at")), F.struct(
+        F.col("y").alias("d"), F.col("at_y").alias("at"))
+    pairs = pairs_by("behind").unionByName(pairs_by("before")).select(
+        F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).select(
+        F.col("a.d").alias("x"), F.col("a.at").alias("at_x"), F.col("b.d").alias("y"), F.col("b.at").alias("at_y"))
+    meetings = pairs.groupBy("x", "y").agg(F.collect_set(F.struct("at_x", "at_y")).alias("seeds"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,13 +162,11 @@ def _merge_next(done, span):
     ).otherwise(F.concat(done, F.array(span)))
 
 
-def _pairs(x, at_x, y, at_y, key, edge: int, head=None, other=None) -> pa.RecordBatch:
+def _pairs(x, at_x, y, at_y, key, edge: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([
         pa.array(x, pa.int64()), pa.array(at_x, pa.int32()), pa.array(y, pa.int64()), pa.array(at_y, pa.int32()),
         pa.array(key, pa.int64()), pa.array([edge] * len(x), pa.int32()),
-        pa.nulls(len(x), pa.int64()) if head is None else pa.array(head, pa.int64()),
-        pa.nulls(len(x), pa.binary()) if other is None else other,
-    ], ["x", "at_x", "y", "at_y", "key", "edge", "head", "other"])
+    ], ["x", "at_x", "y", "at_y", "key", "edge"])
 
 
 def _extended(mine: np.ndarray, other: np.ndarray, seeds: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
