@@ -6,9 +6,12 @@ import math
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from functools import cache
+from itertools import combinations, product
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from murmuration.llm import embeddings, language_model, near_duplicates, repeats, suffixes
 
@@ -110,34 +113,73 @@ def test_repeats_around_a_very_common_passage_are_found_to_their_edges(spark):
         assert expected <= rows.get(i, set())
 
 
-def test_word_baseline_and_text_probability(spark):
-    texts = corpus(4)
+def tree_of(texts):
+    """The suffix tree by its definition: a function giving the next byte's probability behind a context."""
+    depth = language_model.DEPTH
+    follows = {}
+    for body in texts:
+        stream = b"\n" * depth + body
+        for at in range(depth, len(stream)):
+            for length in range(depth + 1):
+                follows.setdefault(stream[at - length: at], Counter())[stream[at]] += 1
+
+    @cache
+    def share(context):
+        shorter = share(context[1:]) if context else [1 / 256] * 256
+        own = follows.get(context)
+        if not own:
+            return shorter
+        weight = own.total() + len(own)
+        mixed = [(own[b] + len(own) * shorter[b]) / weight for b in range(256)]
+        gain = own.total() * sum(m * math.log(m / s) for m, s in zip(mixed, shorter))
+        return mixed if not context or (
+            own.total() >= language_model.SEEN and gain >= language_model.GAIN) else shorter
+
+    def score(body):
+        stream = b"\n" * depth + body
+        return sum(math.log10(share(stream[at - depth: at])[stream[at]]) for at in range(depth, len(stream)))
+
+    return score
+
+
+def as_read(text):
+    """A text as the model reads it: lower-case words, single spaces, an end mark."""
+    return (" ".join(WORD.findall((text or "").lower())) + "\n").encode()
+
+
+@pytest.mark.parametrize("common", [0.0, 1e-3, 2.0])
+def test_text_probability_equals_the_definition(spark, monkeypatch, common):
+    # all, some or none of the words and runs are common enough to travel with the tasks
+    monkeypatch.setattr(language_model, "FREQUENT_RUN", common)
+    monkeypatch.setattr(language_model, "FREQUENT_WORD", common)
+    texts = corpus(4) + ["\u00e9t\u00e9 \u4f60\u597d unseen", "unseen twice twice"]
     words = [WORD.findall((t or "").lower()) + ["\n"] for t in texts]
-    train = frame(spark, texts).where("doc_id % 4 != 0")
     times = Counter(w for i, own in enumerate(words) if i % 4 for w in own)
     total, kinds = sum(times.values()), len(times)
-    rows = {r["doc_id"]: r for r in language_model.score_texts(frame(spark, texts), train).collect()}
+    tree = tree_of([as_read(t) for i, t in enumerate(texts) if i % 4])
+    rows = {r["doc_id"]: r for r in language_model.score_texts(frame(spark, texts), F.expr("doc_id % 4 != 0")).collect()}
+    assert len(rows) == len(texts)
     for i, own in enumerate(words):
         base = sum(math.log10((times[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in own)
         assert (rows[i]["n_tokens"], rows[i]["n_known"], rows[i]["train_tokens"]) == (
             len(own), sum(times[w] > 0 for w in own), total)
-        assert abs(rows[i]["base_score"] - base) < 1e-6 * abs(base) + 1e-9
-        assert rows[i]["score"] <= 0
-    assert sum(r["score"] for r in rows.values()) > sum(r["base_score"] for r in rows.values())
-    untrained = language_model.score_texts(frame(spark, texts), train.limit(0)).collect()
-    assert all(r["n_known"] == 0 and math.isfinite(r["score"]) for r in untrained)
-
-
-def test_suffix_tree_distributions_add_up():
-    rng = np.random.default_rng(1)
-    text = rng.choice(list(b"aab \n"), 5000).astype(np.uint64)
-    grams = np.zeros(len(text) - language_model.DEPTH, dtype=np.uint64)
-    for i in range(language_model.DEPTH + 1):
-        grams = grams << np.uint64(8) | text[i: len(grams) + i]
-    tree = language_model.grow_tree(*np.unique(grams, return_counts=True))
-    share = 10.0 ** tree.logp.astype(float)
-    seen = share.shape[1] - 1
-    assert np.allclose(share[:, :-1].sum(axis=1) + share[:, -1] * (256 - seen), 1, atol=1e-5)
+        assert math.isclose(rows[i]["base_score"], base, rel_tol=1e-9)
+        assert math.isclose(rows[i]["score"], tree(as_read(texts[i])), rel_tol=1e-9)
+
+
+def test_probabilities_of_all_texts_stay_below_one(spark):
+    learnt = ["ab a", "a", "b ab", "", "a b", "aa"] * 40
+    every = [t for n in range(7) for t in map("".join, product("ab ", repeat=n)) if t == " ".join(t.split())]
+    rows = language_model.score_texts(frame(spark, learnt + every), F.col("doc_id") < len(learnt)).collect()
+    total = sum(10 ** r["score"] for r in rows if r["doc_id"] >= len(learnt))
+    assert 0.8 < total <= 1
+
+
+def test_text_probability_without_training_text_or_rows(spark):
+    rows = language_model.score_texts(frame(spark, ["a b", None]), F.lit(None).cast("boolean")).orderBy("doc_id").collect()
+    assert [r["n_known"] for r in rows] == [0, 0]
+    assert [round(r["score"] / math.log10(1 / 256), 9) for r in rows] == [4, 1]
+    assert language_model.score_texts(frame(spark, ["a"]).limit(0), F.lit(True)).count() == 0
 
 
 def test_vector_links_match_all_pairs(spark):
