@@ -181,12 +181,16 @@ def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFra
         *kept, F.col("_at.sequence_id").alias("sequence_id"), F.col("_at.offset").alias("offset"))
 
 
-def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Each piece of every document with a checksum of its ids and its place in a training sequence."""
-    pieces = cut_documents(docs, vocabulary)
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def pack_documents(docs: DataFrame, vocabulary: str, with_ids: bool = True) -> DataFrame:
+    """Each piece of every document with its ids, their checksum and its place in a training sequence.
+
+    To fill a sequence, put its pieces' ``ids`` one behind the other by ``offset``.  A list of places alone needs
+    no ids; leaving them out saves moving them.
+    """
+    pieces = cut_documents(docs, vocabulary).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_best_fit(pieces if with_ids else pieces.drop("ids"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens."""
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), read_vocabulary())
+    """Where each piece of every document lies in sequences of 1,024 tokens."""
+    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), read_vocabulary(), with_ids=False)

@@ -127,7 +127,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.drop("n_words", "n_removed")
     source = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    spans = repeated_spans(source, window).select(F.col("id").alias("_id"), F.col("spans").alias("_spans"))
+    longest = max(map(len, docs.columns))
+    key, held = "k" * (longest + 1), "s" * (longest + 1)  # longer than any column's name, so they clash with none
+    spans = repeated_spans(source, window).select(F.col("id").alias(key), F.col("spans").alias(held))
     position = docs.columns.index(text_col)
     names = [*docs.columns, "n_words", "n_removed"]
 
@@ -157,7 +159,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.join(spans, F.col(id_col) == F.col("_id"), "left").drop("_id").mapInArrow(
+    return docs.join(spans, F.col(id_col) == F.col(key), "left").drop(key).mapInArrow(
         cut, f"{schema}, n_words bigint, n_removed bigint")
 
 

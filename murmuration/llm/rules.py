@@ -39,7 +39,8 @@ def _repeated_words(runs: str) -> Column:
     twice = F.filter(runs, lambda r, k: F.coalesce(r["h"] == F.get(runs, k - 1)["h"], F.lit(False))
                      | F.coalesce(r["h"] == F.get(runs, k + 1)["h"], F.lit(False)))
     covered = F.flatten(F.transform(twice, lambda r: F.array(r["i"], r["i"] + 1, r["i"] + 2)))
-    return F.coalesce(F.size(F.array_distinct(covered)), F.lit(0))
+    # texts under three words have no runs; depending on the session, the size of null is null or -1
+    return F.greatest(F.size(F.array_distinct(covered)), F.lit(0))
 
 
 def document_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -54,12 +54,12 @@ _KEY_TEXT = "[A-Za-z0-9+/=]"
 # what stands between a key's lines, also when quoted, commented or written in a program
 _KEY_GAP = r"""([\x20\t\r\n"'`>|#*,;]|\\[nrt])"""
 _KEY_HEADER = r"((Proc-Type|DEK-Info):\x20?[^\x20\n]+[\x20\n]|(Version|Comment|Hash|Charset):[^\n]*\n)"
-# up to the closing line, whatever is between but another mark
-_WHOLE_KEY = r"([^-]|-{1,4}[^-])*-{5,}END[A-Z0-9\x20]*-*"
-# Without a closing line, a key goes on for as long as its lines are long; the piece behind them may be
-# a line that was cut, so it goes too, even if it is a word.  The same holds before a lone closing line.
+# A key goes on for as long as its lines are long, so prose between two marks stays.  The piece behind them may
+# be a line that was cut, so it goes too, even if it is a word.  The same holds before a lone closing line.
 _KEY_WITHOUT_END = (f"({_KEY_GAP}*{_KEY_HEADER})*{_KEY_GAP}*{_KEY_TEXT}{{16,}}"
                     f"({_KEY_GAP}+{_KEY_TEXT}{{16,}})*({_KEY_GAP}+{_KEY_TEXT}+)?")
+# the closing line; a checksum may stand before it on a line of its own
+_WHOLE_KEY = f"{_KEY_WITHOUT_END}({_KEY_GAP}+{_KEY_TEXT}+)?{_KEY_GAP}*-{{5,}}END[A-Z0-9\\x20]*-*"
 _KEY_WITHOUT_BEGIN = f"(({_KEY_TEXT}+{_KEY_GAP}+)?({_KEY_TEXT}{{16,}}{_KEY_GAP}+)+({_KEY_TEXT}+{_KEY_GAP}+)?)?"
 
 # published token formats of widely used services
