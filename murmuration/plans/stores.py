@@ -92,17 +92,21 @@ def migration_outcomes(wide: DataFrame) -> DataFrame:
     return p.withColumn("_status", status)
 
 
-def migrated_rows(outcomes: DataFrame) -> DataFrame:
-    """The migrated schema: ``timestamp`` in ``hour``'s place, counters reset, rest copied."""
-    rows = outcomes.where(F.col("_status") == "migrate").select(
+def converted_rows(outcomes: DataFrame) -> DataFrame:
+    """Rows in the migrated schema, still with their ``hour``: two of them may share a new key."""
+    return outcomes.where(F.col("_status") == "migrate").select(
         "year", "month", "date", F.col("_raw_ms").alias("timestamp"), "id", "id_str",
         "created_at", "tweet_handle", "text",
         F.lit(0).cast("smallint").alias("favourite_count"),
         F.lit(0).cast("smallint").alias("retweet_count"),
-        "entities", "user", "raw_tweet",
+        "entities", "user", "raw_tweet", "hour",
     )
+
+
+def migrated_rows(outcomes: DataFrame) -> DataFrame:
+    """The migrated schema: ``timestamp`` in ``hour``'s place, counters reset, rest copied."""
     # two stored rows may collapse onto one new key; keep exactly one of them
-    return rows.dropDuplicates(tables.MIGRATED_KEY)
+    return converted_rows(outcomes).drop("hour").dropDuplicates(tables.MIGRATED_KEY)
 
 
 def rejected_rows(outcomes: DataFrame) -> DataFrame:

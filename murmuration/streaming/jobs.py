@@ -135,6 +135,8 @@ class BadRecord(ValueError):
 def _consume_batch(wide: KeyedTable, docs: KeyedTable, quarantine: BatchLog, hook: Hook,
                    counts: BatchLog | None = None, fail_fast: bool = False):
     is_bad = F.col("outcome").isin(R.MALFORMED, R.INVALID)
+    # a table under the migrated schema takes its rows straight from the topic
+    wide_columns = tables.MIGRATED_COLUMNS if "timestamp" in (wide.columns or ()) else tables.WIDE_COLUMNS
     quarantined = ["seq", F.col("raw_tweet").alias("value"), F.col("outcome").alias("reason")]
 
     def store(narrow: DataFrame, batch_id: int) -> None:
@@ -147,7 +149,7 @@ def _consume_batch(wide: KeyedTable, docs: KeyedTable, quarantine: BatchLog, hoo
         if numbers[3] == 0:
             hook(batch_id, "empty")
             return
-        wide.upsert(kept.select("seq", *tables.WIDE_COLUMNS))
+        wide.upsert(kept.select("seq", *wide_columns))
         hook(batch_id, "wide")
         docs.upsert(kept.select(F.col("id").alias("_id"), "seq", "tweet_handle", "retweet", "doc"))
         hook(batch_id, "docs")
@@ -158,6 +160,7 @@ def _consume_batch(wide: KeyedTable, docs: KeyedTable, quarantine: BatchLog, hoo
         narrow = parsed.select(
             "outcome",
             *R.wide_columns(),
+            F.col("timestamp_ms").alias("timestamp"),
             F.col("retweeted").alias("retweet"),
             F.when(is_kept, R.document_json()).alias("doc"),
         )
@@ -373,6 +376,11 @@ MIGRATED_SCHEMA = (
 )
 
 
+def migrated_store(spark: SparkSession, path: str) -> KeyedTable:
+    """A wide table under the migrated schema that a consumer can write to."""
+    return KeyedTable(spark, path, f"{MIGRATED_SCHEMA}, seq BIGINT", tables.MIGRATED_KEY, DAY_PARTITIONS)
+
+
 def migrate_wide_table(spark: SparkSession, root: str) -> DataFrame:
     """Run the migration of the stored wide table and read the new table back."""
     folder = run_folder(spark, "migrate")

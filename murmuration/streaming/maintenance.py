@@ -7,15 +7,18 @@ Running one again changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.functions import json as J
 from murmuration.operators import dedupe
 from murmuration.operators import records as R
+from murmuration.plans import stores as store_plans
 from murmuration.session import run_folder
 from murmuration.sources import tables
 from murmuration.streaming import jobs
+from murmuration.streaming.stores import KeyedTable
 from murmuration.streaming.topic import Topic
 
 BEFORE_TOPIC = -(2**62)  # added to write numbers, it orders them before every seq of a topic
@@ -37,6 +40,31 @@ def compact_live_table(spark: SparkSession, root: str) -> DataFrame:
     return run.wide_rows()
 
 
+def migrate_into(target: KeyedTable, wide: DataFrame, rejects_path: str) -> None:
+    """Add the stored rows of ``wide`` to a table under the migrated schema that a consumer writes to.
+
+    Whichever is written first, a row from the topic beats a stored one, and of stored rows that meet at a key
+    the one with the smallest hour stays.  So the job may start at any time, stop and be repeated.  Rows that can't
+    be converted go to ``rejects_path``.
+    """
+    outcomes = store_plans.migration_outcomes(wide).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        target.upsert(store_plans.converted_rows(outcomes).withColumn("seq", F.lit(BEFORE_TOPIC) - F.col("hour")))
+        store_plans.rejected_rows(outcomes).write.mode("overwrite").parquet(rejects_path)
+    finally:
+        outcomes.unpersist()
+
+
+def migrate_live_table(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table under its new schema, migrated while a consumer stored the topic's tweets in it."""
+    run = jobs.ConsumeRun(spark, run_folder(spark, "migrate_live"))
+    run.wide = jobs.migrated_store(spark, f"{run.folder}/wide_v2")
+    consumer = run.start(tables.table_path(root, "topic_log"), available_now=True)
+    migrate_into(run.wide, tables.wide_tweets(spark, root), f"{run.folder}/rejects")
+    consumer.awaitTermination()
+    return run.wide.read().select(*tables.MIGRATED_COLUMNS)
+
+
 def honour_notices(spark: SparkSession, root: str) -> DataFrame:
     """The document store after carrying out the topic's notices on both stores."""
     run = jobs.seeded_consume_run(spark, root)

@@ -8,6 +8,7 @@ import brute
 import pytest
 
 from murmuration.session import run_folder
+from murmuration.sources import tables
 from murmuration.streaming import jobs, maintenance
 from murmuration.streaming.stores import KeyedTable
 from murmuration.streaming.topic import Topic
@@ -44,6 +45,39 @@ def test_compaction_beside_a_consumer(spark, root):
     assert len(got) == len(expected) and set(got) == set(expected.values())
 
 
+def test_migration_beside_a_consumer(spark, root):
+    stored, expected = {}, {}
+    for r in brute.read_rows(root, "wide_tweets"):
+        obj = brute.strict_object(r["raw_tweet"])
+        ms = brute.as_id(obj.get("timestamp_ms"), brute.MAX_EPOCH_MS) if obj else None
+        if ms is not None and obj.get("in_reply_to_status_id") is None:
+            stored.setdefault((r["year"], r["month"], r["date"], ms, r["id"]), []).append(r)
+    for r in sorted(brute.parse_topic(root), key=lambda r: r["seq"]):
+        if r["outcome"] == "kept":
+            row = _wide_row(r)
+            expected[(*row[:3], r["timestamp_ms"], row[4])] = r["value"]
+    rows = maintenance.migrate_live_table(spark, root).collect()
+    got = {(r.year, r.month, r.date, r.timestamp, r.id): r for r in rows}
+    assert len(got) == len(rows) and got.keys() == stored.keys() | expected.keys()
+    for key, row in got.items():
+        assert row.favourite_count == row.retweet_count == 0
+        if key in expected:
+            assert row.raw_tweet == expected[key]
+        else:
+            first = min(r["hour"] for r in stored[key])
+            assert (row.text, row.raw_tweet) in {(r["text"], r["raw_tweet"]) for r in stored[key] if r["hour"] == first}
+
+
+def test_a_repeated_migration_changes_nothing(spark, data_dir):
+    wide = tables.wide_tweets(spark, f"{data_dir}/odd")
+    folder = run_folder(spark, "again")
+    target = jobs.migrated_store(spark, f"{folder}/wide")
+    maintenance.migrate_into(target, wide, f"{folder}/rejects")
+    before = sorted(map(str, target.read().collect()))
+    maintenance.migrate_into(target, wide, f"{folder}/rejects")
+    assert before and sorted(map(str, target.read().collect())) == before
+
+
 @pytest.mark.parametrize("first_wins", [False, True])
 def test_table_keeps_what_others_write_during_a_compaction(spark, first_wins):
     table = KeyedTable(spark, run_folder(spark, "table"), "k INT, v STRING, seq BIGINT", ["k"], first_wins=first_wins)
