@@ -10,6 +10,7 @@ averaged with weights that fall off steeply with distance.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -89,20 +90,26 @@ def fit_quality_vote(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text.slices(batch.column(1)):
-                rows = [c.tobytes() for c in describe(data, offsets)]
+                rows = [zlib.compress(c.tobytes(), 1) for c in describe(data, offsets)]  # nearly all counts are 0
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array(rows)],
                                                  ["label", "counts"])
 
     # never more than ``references`` ids and labels
     found = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(picked), id_col).select(
         "label", "_text").mapInArrow(count, "label double, counts binary").collect()
-    found = sorted((r["counts"], r["label"]) for r in found)[:references]  # the same model whatever the row order
-    counts = np.frombuffer(b"".join(c for c, _ in found), dtype=np.float32).reshape(-1, TERMS)
-    seen = (counts > 0).sum(axis=0)
-    weights = np.where(seen > 0, np.log((len(counts) + 1) / (seen + 1)) + 1, 0).astype(np.float32)
-    rows = _unit(np.sqrt(counts) * weights)
-    axes = np.linalg.eigh(rows.T @ rows)[1][:, -LATENT:].astype(np.float32)  # right singular vectors
-    return QualityVote(weights, axes, _unit(rows @ axes), np.array([y for _, y in found], dtype=np.float32))
+    found = sorted(found, key=lambda r: (r["counts"], r["label"]))[:references]  # the same model whatever the row order
+    seen = np.zeros(TERMS, dtype=np.int64)
+    for r in found:
+        seen += np.frombuffer(zlib.decompress(r["counts"]), dtype=np.float32) > 0
+    weights = np.where(seen > 0, np.log((len(found) + 1) / (seen + 1)) + 1, 0).astype(np.float32)
+    used = np.flatnonzero(seen)  # about a hundred shapes occur at all; the rest weigh nothing
+    rows = np.empty((len(found), len(used)), dtype=np.float32)
+    for row, r in zip(rows, found):
+        row[:] = _unit((np.sqrt(np.frombuffer(zlib.decompress(r["counts"]), dtype=np.float32)) * weights)[None])[0, used]
+    main = np.linalg.eigh(rows.T @ rows)[1][:, -LATENT:].astype(np.float32)  # right singular vectors
+    axes = np.zeros((TERMS, main.shape[1]), dtype=np.float32)
+    axes[used] = main
+    return QualityVote(weights, axes, _unit(rows @ main), np.array([r["label"] for r in found], dtype=np.float32))
 
 
 def score_quality(docs: DataFrame, vote: QualityVote, text_col: str = "text", out: str = "score") -> DataFrame:
