@@ -100,7 +100,9 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     so the result is within about ``6 * tol`` (L1) of the unique fixed point.
     An iteration reads the previous ranks three times (flow, dangling mass and
     the update itself), so each iteration's ranks are checkpointed: the plan
-    stays one iteration deep, and a lost executor costs one iteration.
+    stays one iteration deep, and a lost executor costs one iteration.  The joins
+    of an iteration are merge joins, since a broadcast would send the ranks
+    through the driver each time.
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("wt"))
     out_w = e.groupBy("u").agg(F.sum("wt").alias("out_wt"))
@@ -124,11 +126,11 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             F.lit(0).alias("_k"), F.coalesce(F.sum("r"), F.lit(0.0)).alias("d")
         )
         flow = (
-            trans.join(ranks.select(F.col("n").alias("u"), "r"), "u")
+            trans.join(ranks.select(F.col("n").alias("u"), "r").hint("merge"), "u")
             .groupBy(F.col("v").alias("n")).agg(F.sum(F.col("r") * F.col("p")).alias("in_r"))
         )
         new = (
-            ranks.join(flow, "n", "left")
+            ranks.join(flow.hint("merge"), "n", "left")
             .withColumn("_k", F.lit(0))
             # one row: the total rank of nodes without out-edges
             .join(F.broadcast(dangling), "_k")

@@ -11,6 +11,7 @@ import brute
 from murmuration.operators import graph
 from murmuration.operators.sessions import sessionize
 from murmuration.plans import engagement, graphs
+from murmuration.session import reliable_checkpoint
 from murmuration.streaming import views
 
 
@@ -157,3 +158,18 @@ def test_stream_views_on_tables(spark, root):
             firsts[r["user_id"]] = min(firsts.get(r["user_id"], r["timestamp_ms"]), r["timestamp_ms"])
     days = Counter(brute.utc_day(t) for t in firsts.values())
     assert {tuple(r) for r in views.first_seen_users_daily(spark, root).collect()} == set(days.items())
+
+
+def test_pagerank_sends_no_ranks_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def checkpoint(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return reliable_checkpoint(df)
+
+    monkeypatch.setattr(graph, "reliable_checkpoint", checkpoint)
+    edges = spark.createDataFrame([(i, i * 7 % 50, 1) for i in range(40)], "src BIGINT, dst BIGINT, weight BIGINT")
+    graph.pagerank(edges, max_iter=2)
+    # an iteration broadcasts one row, the total rank of nodes without out-edges
+    assert [p.count("BroadcastExchange") for p in plans[3:]] == [1, 1]
