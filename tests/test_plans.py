@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from murmuration.operators import records
 from murmuration.plans import engagement, quality, tweets
 from murmuration.session import run_folder
 from murmuration.streaming import jobs
@@ -49,3 +50,11 @@ def test_spread_only_touches_under_partitioned_scans(spark):
     assert spread(wide) is wide
     narrow = spark.range(0, 1000, numPartitions=1)
     assert spread(narrow).rdd.getNumPartitions() == cores
+
+
+def test_unique_records_sort_no_whole_records(spark):
+    topic = spark.range(50).selectExpr("id % 40 AS seq", "repeat('x', 9) AS value")
+    unique = records.unique_records(topic)
+    assert unique.count() == 40
+    plan = _plan(unique)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
