@@ -17,13 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.llm import text
 from murmuration.llm.repeats import sliding_min
-from murmuration.llm.tables import stored
+from murmuration.llm.tables import stored, temporary_tables
 
 SHORTEST = 35  # words of the shortest repeat that is reported
 FOUND = 50  # repeats of so many words are always found
@@ -82,32 +83,41 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     _words_around(words, first, owner, 1), _words_around(words, first, owner, -1),
                 ], ["key", "id", "at", "behind", "before"])
 
-    suffixes = stored(docs.mapInArrow(keep, "key bigint, id bigint, at int, behind binary, before binary"),
-                      "suffixes")
+    suffixes = docs.mapInArrow(keep, "key bigint, id bigint, at int, behind binary, before binary")
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each suffix that begins like the one before it, and the partition's first and last suffix."""
+        """Each suffix that begins like the one before it, and the partition's first and last suffix.
+
+        ``other_x`` is the other side's words; ``other_y`` too, where no earlier row has them.
+        """
         part = TaskContext.get().partitionId()
-        last = None
+        last, repeats = None, False
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, doc, at = (c.to_numpy() for c in batch.columns)
+            key, doc, at = (c.to_numpy() for c in batch.columns[:3])
+            other = batch.column(3)
             if last is None:
-                yield _pairs([doc[0]], [at[0]], [None], [None], [key[0]], 2 * part)
-                last = (key[0], None, None)
+                yield _pairs([doc[0]], [at[0]], [None], [None], [key[0]], 2 * part, other[:1], [None])
+                last = (key[0], None, None, None)
             before = [np.concatenate(([x if x is not None else 0], c[:-1])) for x, c in zip(last, (key, doc, at))]
             same = before[0] == key
             same[0] &= last[1] is not None
-            yield _pairs(doc[same], at[same], before[1][same], before[2][same], key[same], -1)
-            last = (key[-1], doc[-1], at[-1])
+            first = same & ~np.concatenate(([repeats], same[:-1]))  # the suffix before it is the first of its kind
+            other_y = pc.if_else(pa.array(first), pa.concat_arrays([pa.array([last[3]], other.type), other[:-1]]), None)
+            yield _pairs(doc[same], at[same], before[1][same], before[2][same], key[same], -1,
+                         other.filter(pa.array(same)), other_y.filter(pa.array(same)))
+            last, repeats = (key[-1], doc[-1], at[-1], other[-1].as_py()), same[-1]
         if last is not None:
-            yield _pairs([last[1]], [last[2]], [None], [None], [last[0]], 2 * part + 1)
+            yield _pairs([last[1]], [last[2]], [None], [None], [last[0]], 2 * part + 1, [last[3]], [None])
 
-    def pairs_by(side: str) -> DataFrame:
+    def sorted_by(suffixes: DataFrame, side: str, other: str) -> DataFrame:
         order = ["key", side, "id", "at"]
-        found = stored(suffixes.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).drop(
-            side).mapInArrow(neighbours, "x bigint, at_x int, y bigint, at_y int, key bigint, edge int"), "neighbours")
+        return suffixes.repartitionByRange(*order).sortWithinPartitions(*order).select(
+            "key", "id", "at", other).mapInArrow(
+            neighbours, "x bigint, at_x int, y bigint, at_y int, key bigint, edge int, other_x binary, other_y binary")
+
+    def pairs_of(found: DataFrame) -> DataFrame:
         # two rows per partition: equal suffixes may stand on both sides of a border
         edges = Window.orderBy("edge")
         across = found.where("edge >= 0").select(
@@ -119,10 +129,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # both orders often find the same two suffixes, in either direction
     one, other = F.struct(F.col("x").alias("d"), F.col("at_x").alias("at")), F.struct(
         F.col("y").alias("d"), F.col("at_y").alias("at"))
-    pairs = pairs_by("behind").unionByName(pairs_by("before")).select(
-        F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).select(
-        F.col("a.d").alias("x"), F.col("a.at").alias("at_x"), F.col("b.d").alias("y"), F.col("b.at").alias("at_y"))
-    meetings = pairs.groupBy("x", "y").agg(F.collect_set(F.struct("at_x", "at_y")).alias("seeds"))
+    with temporary_tables(docs.sparkSession) as store:
+        behind = store(sorted_by(suffixes, "behind", "before"), "behind")
+        # most suffixes begin like no other; only the rest are sorted again
+        again = behind.select("key", F.col("x").alias("id"), F.col("at_x").alias("at"), F.col("other_x").alias("before"))
+        again = again.unionByName(behind.where("other_y is not null").select(
+            "key", F.col("y").alias("id"), F.col("at_y").alias("at"), F.col("other_y").alias("before")))
+        before = store(sorted_by(again.withColumn("none", F.lit(None).cast("binary")), "before", "none"), "before")
+        pairs = pairs_of(behind).unionByName(pairs_of(before)).select(
+            F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).select(
+            F.col("a.d").alias("x"), F.col("a.at").alias("at_x"), F.col("b.d").alias("y"), F.col("b.at").alias("at_y"))
+        meetings = stored(pairs.groupBy("x", "y").agg(F.collect_set(F.struct("at_x", "at_y")).alias("seeds")), "meetings")
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,11 +179,12 @@ def _merge_next(done, span):
     ).otherwise(F.concat(done, F.array(span)))
 
 
-def _pairs(x, at_x, y, at_y, key, edge: int) -> pa.RecordBatch:
+def _pairs(x, at_x, y, at_y, key, edge: int, other_x, other_y) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([
         pa.array(x, pa.int64()), pa.array(at_x, pa.int32()), pa.array(y, pa.int64()), pa.array(at_y, pa.int32()),
         pa.array(key, pa.int64()), pa.array([edge] * len(x), pa.int32()),
-    ], ["x", "at_x", "y", "at_y", "key", "edge"])
+        *(o if isinstance(o, pa.Array) else pa.array(o, pa.binary()) for o in (other_x, other_y)),
+    ], ["x", "at_x", "y", "at_y", "key", "edge", "other_x", "other_y"])
 
 
 def _extended(mine: np.ndarray, other: np.ndarray, seeds: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -14,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from murmuration.llm import embeddings, language_model, near_duplicates, repeats, suffixes
+from murmuration.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, size string, x string"
@@ -225,3 +227,16 @@ def test_similar_vectors_meet_even_if_all_share_a_direction(spark):
                                   "vec_id bigint, embedding array<double>, label int")
     linked = embeddings.near_duplicate_vectors(frame).where("n_links > 0").count()
     assert linked >= 0.98 * len(pairs)
+
+
+def test_passages_leave_no_table_of_all_suffixes(spark):
+    rng = random.Random(3)
+    texts = [(i, " ".join(str(rng.random()) for _ in range(400))) for i in range(100)]
+    folder = checkpoint_root(spark).removeprefix("file:")
+
+    def kept() -> int:
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+
+    before = kept()
+    assert suffixes.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).count() == 0
+    assert kept() - before < 100_000
