@@ -57,6 +57,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(counts), dtype=np.float32)
+
+
 @dataclass(frozen=True)
 class QualityVote:
     """The labelled vectors and the way into their latent space; at most a few megabytes."""
@@ -97,19 +101,25 @@ def fit_quality_vote(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     # never more than ``references`` ids and labels
     found = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(picked), id_col).select(
         "label", "_text").mapInArrow(count, "label double, counts binary").collect()
-    found = sorted(found, key=lambda r: (r["counts"], r["label"]))[:references]  # the same model whatever the row order
-    seen = np.zeros(TERMS, dtype=np.int64)
+    seen = np.zeros(TERMS, dtype=bool)
     for r in found:
-        seen += np.frombuffer(zlib.decompress(r["counts"]), dtype=np.float32) > 0
-    weights = np.where(seen > 0, np.log((len(found) + 1) / (seen + 1)) + 1, 0).astype(np.float32)
+        seen |= _unpacked(r["counts"]) > 0
     used = np.flatnonzero(seen)  # about a hundred shapes occur at all; the rest weigh nothing
-    rows = np.empty((len(found), len(used)), dtype=np.float32)
-    for row, r in zip(rows, found):
-        row[:] = _unit((np.sqrt(np.frombuffer(zlib.decompress(r["counts"]), dtype=np.float32)) * weights)[None])[0, used]
+    # the same model whatever the row order
+    found = sorted((_unpacked(r["counts"])[used].tobytes(), r["label"]) for r in found)[:references]
+    counts = np.frombuffer(b"".join(c for c, _ in found), dtype=np.float32).reshape(len(found), len(used))
+    weights = np.zeros(TERMS, dtype=np.float32)
+    often = (counts > 0).sum(axis=0)
+    weights[used] = np.where(often > 0, np.log((len(counts) + 1) / (often + 1)) + 1, 0)
+    rows = np.empty_like(counts)
+    for row, own in zip(rows, counts):
+        whole = np.zeros((1, TERMS), dtype=np.float32)  # rounded like the documents that are scored
+        whole[0, used] = own
+        row[:] = _unit(np.sqrt(whole) * weights)[0, used]
     main = np.linalg.eigh(rows.T @ rows)[1][:, -LATENT:].astype(np.float32)  # right singular vectors
     axes = np.zeros((TERMS, main.shape[1]), dtype=np.float32)
     axes[used] = main
-    return QualityVote(weights, axes, _unit(rows @ main), np.array([r["label"] for r in found], dtype=np.float32))
+    return QualityVote(weights, axes, _unit(rows @ main), np.array([y for _, y in found], dtype=np.float32))
 
 
 def score_quality(docs: DataFrame, vote: QualityVote, text_col: str = "text", out: str = "score") -> DataFrame:
