@@ -10,7 +10,7 @@ one in a single global pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -101,16 +101,15 @@ def best_fit_runs(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(runs), dtype=np.int64).reshape(-1, 4)
 
 
-def cut_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
-                  capacity: int = SEQUENCE_LENGTH, end_id: int = END_OF_DOCUMENT) -> DataFrame:
-    """``(id, piece, start, length, ids)``: token ids of each text and a final ``end_id``, in pieces.
+Batches = Iterator[pa.RecordBatch]
 
-    Texts of up to ``capacity`` ids stay whole.  Longer ones are cut so that only the first
-    piece may be shorter.  ``ids`` is binary: unsigned 32-bit, little-endian.  A null or empty
-    text is a piece of the end id alone.
-    """
+_NUMBERS = "_part int, _rank bigint"  # what _numbering adds
+
+
+def _cutting(vocabulary: str, capacity: int, end_id: int) -> Callable[[Batches], Batches]:
+    """From batches of ``(id, text)`` to those of ``cut_documents``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         own = rank_encoder(vocabulary)
         for batch in batches:
             for row, end, _, _ in text.slices(batch.column(1)):
@@ -130,22 +129,13 @@ def cut_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text
                     pa.Array.from_buffers(pa.binary(), len(document), [None, ends.buffers()[1], pa.py_buffer(ids)]),
                 ], ["id", "piece", "start", "length", "ids"])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, f"id {id_type}, piece int, start bigint, length bigint, ids binary").withColumnRenamed("id", id_col)
-
+    return run
 
-def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``, packed by their column ``length``.
 
-    Lengths lie between 1 and ``capacity``.  Pieces of a sequence follow each other without
-    gaps from offset 0.  Columns named ``sequence_id`` or ``offset`` are replaced; an empty
-    table stays empty.
-    """
-    place = pieces.columns.index("length")
+def _numbering(place: int, capacity: int) -> Callable[[Batches], Batches]:
+    """Count along: which piece of its length, column ``place``, each one is within its partition."""
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count along: which piece of its length each one is within its partition."""
+    def number(batches: Batches) -> Batches:
         seen = np.zeros(capacity + 1, dtype=np.int64)
         part = TaskContext.get().partitionId()
         for batch in batches:
@@ -159,9 +149,43 @@ def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFra
                 [*batch.schema.names, "_part", "_rank"])
             seen += many
 
+    return number
+
+
+def _cut(docs: DataFrame, id_col: str, text_col: str, run: Callable[[Batches], Batches], more: str = "") -> DataFrame:
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        run, f"id {id_type}, piece int, start bigint, length bigint, ids binary{more}").withColumnRenamed("id", id_col)
+
+
+def cut_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
+                  capacity: int = SEQUENCE_LENGTH, end_id: int = END_OF_DOCUMENT) -> DataFrame:
+    """``(id, piece, start, length, ids)``: token ids of each text and a final ``end_id``, in pieces.
+
+    Texts of up to ``capacity`` ids stay whole.  Longer ones are cut so that only the first
+    piece may be shorter.  ``ids`` is binary: unsigned 32-bit, little-endian.  A null or empty
+    text is a piece of the end id alone.
+    """
+    return _cut(docs, id_col, text_col, _cutting(vocabulary, capacity, end_id))
+
+
+def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``, packed by their column ``length``.
+
+    Lengths lie between 1 and ``capacity``.  Pieces of a sequence follow each other without
+    gaps from offset 0.  Columns named ``sequence_id`` or ``offset`` are replaced; an empty
+    table stays empty.
+    """
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    number = _numbering(pieces.columns.index("length"), capacity)
+    return _placed(pieces.mapInArrow(number, f"{schema}, {_NUMBERS}"), capacity)
+
+
+def _placed(numbered: DataFrame, capacity: int) -> DataFrame:
+    """Numbered pieces with their places instead of their numbers."""
+    kept = [c for c in numbered.columns if c not in ("sequence_id", "offset", "_part", "_rank")]
     # The numbers hold only for the partitions as they are, so they are written before use.
-    numbered = reliable_checkpoint(pieces.mapInArrow(number, schema + ", _part int, _rank bigint"))
+    numbered = reliable_checkpoint(numbered)
     per_part = numbered.groupBy("length", "_part").agg(F.count("*").alias("_many"))
     totals = {r["length"]: r["n"] for r in per_part.groupBy("length").agg(F.sum("_many").alias("n")).collect()}
     runs = best_fit_runs(totals, capacity)
@@ -175,7 +199,6 @@ def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFra
         row = runs[np.searchsorted(keys, length.to_numpy() << 48 | nth.to_numpy(), side="right") - 1]
         return pd.DataFrame({"sequence_id": row[:, 2] + nth.to_numpy() - row[:, 1], "offset": row[:, 3]})
 
-    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     return numbered.join(first, ["length", "_part"]).withColumn(
         "_at", find("length", F.col("_rank") + F.col("_first"))).select(
         *kept, F.col("_at.sequence_id").alias("sequence_id"), F.col("_at.offset").alias("offset"))
@@ -187,8 +210,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, with_ids: bool = True) -> D
     To fill a sequence, put its pieces' ``ids`` one behind the other by ``offset``.  A list of places alone needs
     no ids; leaving them out saves moving them.
     """
-    pieces = cut_documents(docs, vocabulary).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_best_fit(pieces if with_ids else pieces.drop("ids"))
+    cut, number = _cutting(vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT), _numbering(3, SEQUENCE_LENGTH)
+    # in one pass: two passes keep two Python processes for each task, with the executor's memory for both
+    pieces = _cut(docs, "doc_id", "text", lambda batches: number(cut(batches)), f", {_NUMBERS}").withColumn(
+        "ids_crc32", F.crc32("ids"))
+    return _placed(pieces if with_ids else pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

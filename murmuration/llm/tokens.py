@@ -114,10 +114,11 @@ class RankEncoder:
                  if size and i not in special}
         self.encoding = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.other = encoder(vocabulary)
+        self.vocabulary = vocabulary
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self.other.encode([t])[0] if self.LONG_SPACE.search(t)
+        # the other encoder is large and few texts need it, so most workers never load it
+        ids = [encoder(self.vocabulary).encode([t])[0] if self.LONG_SPACE.search(t)
                else self.encoding.encode_to_numpy(t, disallowed_special=()) for t in texts]
         return np.concatenate(ids).astype("<u4"), np.cumsum([0, *map(len, ids)])
 
